@@ -7,7 +7,9 @@ from tripwright.functions.calendar import (
     iso_week,
     iso_week_year,
     month_text,
+    seconds_between,
     to_date_ntz,
+    week_start,
 )
 from tripwright.functions.money import cents, exact_sum
 from tripwright.functions.vendor import vendor_name
@@ -21,6 +23,8 @@ __all__ = [
     "iso_week",
     "iso_week_year",
     "month_text",
+    "seconds_between",
+    "week_start",
     "to_date_ntz",
     "vendor_name",
 ]

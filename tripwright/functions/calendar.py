@@ -46,5 +46,23 @@ def day_of_week(ts: Column | str) -> Column:
 
 
 def hour_start(ts: Column | str) -> Column:
-    """The time truncated to its hour, as timestamp_ntz."""
-    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")
+    """The wall-clock time truncated to its hour, as timestamp_ntz.
+
+    Built from the fields rather than with ``date_trunc``, which passes
+    through the session time zone and would move times in a skipped hour.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )
+
+
+def week_start(ts: Column | str) -> Column:
+    """Date of the Monday starting the ISO week of a wall-clock time."""
+    c = _col(ts)
+    return F.date_sub(F.to_date(c), day_of_week(c) - 1)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole wall-clock seconds from ``start`` to ``end`` (negative if earlier)."""
+    return F.timestamp_diff("SECOND", _col(start), _col(end))

@@ -9,9 +9,16 @@ read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwright.operators import analytics as A
+from tripwright.operators import graph as G
+from tripwright.operators import models as M
+from tripwright.operators import quality as Q
 from tripwright.operators import reports as R
+from tripwright.operators import sketches as K
 from tripwright.operators.cleaning import rejected_trips
 from tripwright.operators.enrichment import enrich_zones
 from tripwright.plans.etl import REPORT_NAMES, run_etl
@@ -28,6 +35,7 @@ from tripwright.sinks.curated import read_curated, restate_days, write_curated
 from tripwright.sinks.reports import read_report_counts
 from tripwright.sources.trips import read_drifted_trips, read_months, schema_drift_report
 from tripwright.operators.cleaning import clean_trips
+from tripwright.schema import CURATED_NAMES, TRIP_NAMES
 from tripwright.workspace import new_run_dir
 
 SOURCE = "source_month"
@@ -170,4 +178,206 @@ def curated_date_range_read(spark: SparkSession, root: str) -> DataFrame:
     return read_curated(spark, f"{out}/curated", first="2023-02-10", last="2023-02-16")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["DEFAULT_MONTHS"]
+# Data quality -------------------------------------------------------------------
+
+
+def trip_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return Q.trip_quality_profile(converted_trips(spark, root, source_column=SOURCE), zone_lookup(spark, root))
+
+
+def stray_pickup_trips(spark: SparkSession, root: str) -> DataFrame:
+    return Q.stray_pickup_trips(converted_trips(spark, root, source_column=SOURCE))
+
+
+def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
+    dup = Q.duplicate_trip_rows(converted_trips(spark, root, source_column=SOURCE))
+    return dup.select(SOURCE, *TRIP_NAMES, "copies")
+
+
+def voided_trip_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return Q.voided_trip_pairs(converted_trips(spark, root, source_column=SOURCE))
+
+
+def deduplicated_clean_trips(spark: SparkSession, root: str) -> DataFrame:
+    return Q.deduplicate_trips(clean(spark, root))
+
+
+def unknown_location_trips(spark: SparkSession, root: str) -> DataFrame:
+    return Q.unknown_location_trips(clean(spark, root), zone_lookup(spark, root))
+
+
+def zones_without_pickups(spark: SparkSession, root: str) -> DataFrame:
+    return Q.zones_without_pickups(clean(spark, root), zone_lookup(spark, root), DEFAULT_MONTHS)
+
+
+def implausible_trips(spark: SparkSession, root: str) -> DataFrame:
+    return Q.implausible_trips(clean(spark, root))
+
+
+def store_and_forward_share(spark: SparkSession, root: str) -> DataFrame:
+    return Q.store_and_forward_share(clean(spark, root))
+
+
+def restated_days_diff(spark: SparkSession, root: str) -> DataFrame:
+    first = read_drifted_trips(spark, [month_files(root, ["2023-02"])["2023-02"]])
+    reissue = read_drifted_trips(spark, [redelivery_path(root, "2023-02")])
+    return Q.restated_days_diff(first, reissue, RESTATED_DAYS)
+
+
+def passenger_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return Q.passenger_count_distribution(converted_trips(spark, root, source_column=SOURCE))
+
+
+# Flows, shares and trends -----------------------------------------------------------
+
+
+def od_borough_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return A.od_borough_matrix(enriched(spark, root))
+
+
+def top_od_pairs_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.top_od_pairs_daily(enriched(spark, root), k=5)
+
+
+def zone_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    return A.zone_daily_share(daily_zone_trips(spark, root))
+
+
+def rolling_7day_zone_trips(spark: SparkSession, root: str) -> DataFrame:
+    return A.rolling_zone_trips(daily_zone_trips(spark, root), days=7)
+
+
+def week_over_week_vendor_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return A.week_over_week_vendor_revenue(clean(spark, root))
+
+
+def month_to_date_revenue_vendor(spark: SparkSession, root: str) -> DataFrame:
+    return A.month_to_date_revenue_vendor(clean(spark, root))
+
+
+def busiest_hour_per_zone_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.busiest_hour_per_zone_daily(enriched(spark, root, dropoff=False))
+
+
+QUARTER_FIRST, QUARTER_LAST = dt.date(2023, 1, 1), dt.date(2023, 3, 31)
+
+
+def hourly_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_demand_profile(enriched(spark, root, dropoff=False), QUARTER_FIRST, QUARTER_LAST)
+
+
+def revenue_rollup_borough_zone(spark: SparkSession, root: str) -> DataFrame:
+    return A.revenue_rollup_borough_zone(enriched(spark, root, dropoff=False))
+
+
+def payment_type_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return A.payment_type_revenue_monthly(clean(spark, root))
+
+
+def tip_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return A.tip_rate_by_hour(clean(spark, root))
+
+
+def airport_trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.airport_trip_summary(clean(spark, root), zone_lookup(spark, root))
+
+
+def congestion_surcharge_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.congestion_surcharge_daily(clean(spark, root))
+
+
+def trip_duration_percentiles_zone(spark: SparkSession, root: str) -> DataFrame:
+    return A.exact_duration_percentiles(enriched(spark, root, dropoff=False))
+
+
+def fare_per_mile_vendor_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return A.fare_per_mile_vendor_monthly(clean(spark, root))
+
+
+def distinct_active_zones_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.distinct_active_zones_daily(enriched(spark, root, dropoff=False))
+
+
+def monthly_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.monthly_kpi_summary(clean(spark, root))
+
+
+def zone_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    return A.zone_month_over_month(enriched(spark, root, dropoff=False), DEFAULT_MONTHS)
+
+
+def vendor_market_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.vendor_market_share_daily(clean(spark, root))
+
+
+def hourly_dropoffs(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_dropoffs(enriched(spark, root, pickup=False))
+
+
+def hourly_pickups_dense(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_pickups_dense(enriched(spark, root, dropoff=False), QUARTER_FIRST, QUARTER_LAST)
+
+
+def trip_distance_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return A.trip_distance_histogram(clean(spark, root))
+
+
+def borough_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return A.borough_daily_revenue(enriched(spark, root, dropoff=False))
+
+
+# Sketches and sampling ----------------------------------------------------------------
+
+
+def approx_distinct_od_pairs_daily(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_distinct_od_pairs_daily(clean(spark, root))
+
+
+def approx_duration_quantiles_zone(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_duration_quantiles(enriched(spark, root, dropoff=False))
+
+
+def heavy_hitter_od_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return K.heavy_hitter_pairs(clean(spark, root), share=0.005)
+
+
+def stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
+    return K.stratified_sample(enriched(spark, root), fraction=0.01, seed=17).select(*CURATED_NAMES)
+
+
+# Graphs ---------------------------------------------------------------------------------
+
+
+def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return G.pagerank(clean(spark, root))
+
+
+def zone_flow_components(spark: SparkSession, root: str) -> DataFrame:
+    return G.connected_components(clean(spark, root), min_share=0.0001)
+
+
+# Models -----------------------------------------------------------------------------------
+
+
+def fare_amount_regression(spark: SparkSession, root: str) -> DataFrame:
+    return M.fare_amount_regression(clean(spark, root))
+
+
+def tip_given_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return M.tip_given_classifier(clean(spark, root))
+
+
+def trip_duration_regression(spark: SparkSession, root: str) -> DataFrame:
+    return M.trip_duration_regression(clean(spark, root))
+
+
+def zone_hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return M.demand_forecast(clean(spark, root), dt.datetime(2023, 3, 20), hours=168, weeks=4)
+
+
+def trip_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return M.kmeans_segments(clean(spark, root), k=6)
+
+
+def fare_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return M.fare_anomaly_scores(clean(spark, root))
