@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions import month_text, seconds_between
+from tripwright.functions import month_text, seconds_between, wall_clock_micros
 from tripwright.operators.enrichment import zone_roles
 from tripwright.schema import DROPOFF_TS, PICKUP_TS, TRIP_NAMES
 
@@ -189,12 +189,12 @@ def zones_without_pickups(clean: DataFrame, lookup: DataFrame, months: Sequence[
 def implausible_trips(clean: DataFrame) -> DataFrame:
     """Clean trips with impossible timing or speed, with the first issue found."""
     pickup, dropoff = F.col(PICKUP_TS), F.col(DROPOFF_TS)
-    micros = F.timestamp_diff("MICROSECOND", pickup, dropoff)
+    micros = wall_clock_micros(dropoff) - wall_clock_micros(pickup)
     hours = micros / F.lit(3_600_000_000.0)
     issue = (
         F.when(pickup.isNull() | dropoff.isNull(), F.lit("dropoff_missing"))
         .when(dropoff <= pickup, F.lit("nonpositive_duration"))
-        .when(dropoff > pickup + F.expr("INTERVAL 24 HOURS"), F.lit("over_24h"))
+        .when(micros > F.lit(24 * 3_600_000_000), F.lit("over_24h"))
         .when(F.col("trip_distance") / hours > 100, F.lit("speed_over_100mph"))
     )
     return clean.withColumn("issue", issue).where(F.col("issue").isNotNull())

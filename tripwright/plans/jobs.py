@@ -372,7 +372,7 @@ def trip_duration_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return M.demand_forecast(clean(spark, root), dt.datetime(2023, 3, 20), hours=168, weeks=4)
+    return M.demand_forecast(clean(spark, root), dt.datetime(2023, 3, 20), hours=168, weeks=8)
 
 
 def trip_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
