@@ -27,6 +27,40 @@ CASES = {
         S.TOP10_ZONES_DAILY_UNIQUE_RANK_SQL,
     ),
     "weekly_revenue_vendor": (jobs.weekly_revenue_vendor, S.WEEKLY_REVENUE_VENDOR_SQL),
+    "trip_quality_profile": (jobs.trip_quality_profile, S.TRIP_QUALITY_PROFILE_SQL),
+    "stray_pickup_trips": (jobs.stray_pickup_trips, S.STRAY_PICKUP_TRIPS_SQL),
+    "duplicate_trip_rows": (jobs.duplicate_trip_rows, S.DUPLICATE_TRIP_ROWS_SQL),
+    "voided_trip_pairs": (jobs.voided_trip_pairs, S.VOIDED_TRIP_PAIRS_SQL),
+    "deduplicated_clean_trips": (jobs.deduplicated_clean_trips, S.DEDUPLICATED_CLEAN_TRIPS_SQL),
+    "unknown_location_trips": (jobs.unknown_location_trips, S.UNKNOWN_LOCATION_TRIPS_SQL),
+    "zones_without_pickups": (jobs.zones_without_pickups, S.ZONES_WITHOUT_PICKUPS_SQL),
+    "implausible_trips": (jobs.implausible_trips, S.IMPLAUSIBLE_TRIPS_SQL),
+    "store_and_forward_share": (jobs.store_and_forward_share, S.STORE_AND_FORWARD_SHARE_SQL),
+    "restated_days_diff": (jobs.restated_days_diff, S.RESTATED_DAYS_DIFF_SQL),
+    "passenger_count_distribution": (jobs.passenger_count_distribution, S.PASSENGER_COUNT_DISTRIBUTION_SQL),
+    "od_borough_matrix": (jobs.od_borough_matrix, S.OD_BOROUGH_MATRIX_SQL),
+    "top_od_pairs_daily": (jobs.top_od_pairs_daily, S.TOP_OD_PAIRS_DAILY_SQL),
+    "zone_daily_share": (jobs.zone_daily_share, S.ZONE_DAILY_SHARE_SQL),
+    "rolling_7day_zone_trips": (jobs.rolling_7day_zone_trips, S.ROLLING_7DAY_ZONE_TRIPS_SQL),
+    "week_over_week_vendor_revenue": (jobs.week_over_week_vendor_revenue, S.WEEK_OVER_WEEK_VENDOR_REVENUE_SQL),
+    "month_to_date_revenue_vendor": (jobs.month_to_date_revenue_vendor, S.MONTH_TO_DATE_REVENUE_VENDOR_SQL),
+    "busiest_hour_per_zone_daily": (jobs.busiest_hour_per_zone_daily, S.BUSIEST_HOUR_PER_ZONE_DAILY_SQL),
+    "hourly_demand_profile": (jobs.hourly_demand_profile, S.HOURLY_DEMAND_PROFILE_SQL),
+    "revenue_rollup_borough_zone": (jobs.revenue_rollup_borough_zone, S.REVENUE_ROLLUP_BOROUGH_ZONE_SQL),
+    "payment_type_revenue_monthly": (jobs.payment_type_revenue_monthly, S.PAYMENT_TYPE_REVENUE_MONTHLY_SQL),
+    "tip_rate_by_hour": (jobs.tip_rate_by_hour, S.TIP_RATE_BY_HOUR_SQL),
+    "airport_trip_summary": (jobs.airport_trip_summary, S.AIRPORT_TRIP_SUMMARY_SQL),
+    "congestion_surcharge_daily": (jobs.congestion_surcharge_daily, S.CONGESTION_SURCHARGE_DAILY_SQL),
+    "trip_duration_percentiles_zone": (jobs.trip_duration_percentiles_zone, S.TRIP_DURATION_PERCENTILES_ZONE_SQL),
+    "fare_per_mile_vendor_monthly": (jobs.fare_per_mile_vendor_monthly, S.FARE_PER_MILE_VENDOR_MONTHLY_SQL),
+    "distinct_active_zones_daily": (jobs.distinct_active_zones_daily, S.DISTINCT_ACTIVE_ZONES_DAILY_SQL),
+    "monthly_kpi_summary": (jobs.monthly_kpi_summary, S.MONTHLY_KPI_SUMMARY_SQL),
+    "zone_month_over_month": (jobs.zone_month_over_month, S.ZONE_MONTH_OVER_MONTH_SQL),
+    "vendor_market_share_daily": (jobs.vendor_market_share_daily, S.VENDOR_MARKET_SHARE_DAILY_SQL),
+    "hourly_dropoffs": (jobs.hourly_dropoffs, S.HOURLY_DROPOFFS_SQL),
+    "hourly_pickups_dense": (jobs.hourly_pickups_dense, S.HOURLY_PICKUPS_DENSE_SQL),
+    "trip_distance_histogram": (jobs.trip_distance_histogram, S.TRIP_DISTANCE_HISTOGRAM_SQL),
+    "borough_daily_revenue": (jobs.borough_daily_revenue, S.BOROUGH_DAILY_REVENUE_SQL),
     "weekly_revenue_vendor_by_week_year": (
         jobs.weekly_revenue_vendor_by_week_year,
         S.WEEKLY_REVENUE_VENDOR_BY_WEEK_YEAR_SQL,

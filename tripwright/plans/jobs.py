@@ -33,6 +33,7 @@ from tripwright.plans.inputs import (
 )
 from tripwright.sinks.curated import read_curated, restate_days, write_curated
 from tripwright.sinks.reports import read_report_counts
+from tripwright.sinks.warehouse import WarehouseSettings
 from tripwright.sources.trips import read_drifted_trips, read_months, schema_drift_report
 from tripwright.operators.cleaning import clean_trips
 from tripwright.schema import CURATED_NAMES, TRIP_NAMES
@@ -171,6 +172,23 @@ def curated_restatement_dynamic_overwrite(spark: SparkSession, root: str) -> Dat
     return read_curated(spark, path)
 
 
+def warehouse_publish(
+    spark: SparkSession, root: str, settings: WarehouseSettings | None = None
+) -> DataFrame:
+    """Run the job with warehouse settings; return (table_name, row_count) read back.
+
+    Without settings, publishing is off and the result is empty.
+    """
+    out = new_run_dir(spark, "etl")
+    result = run_etl(
+        spark, month_files(root), _zone_file(spark, root), f"{out}/curated", f"{out}/reports",
+        warehouse=settings,
+    )
+    if result.published is None:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return result.published
+
+
 def curated_date_range_read(spark: SparkSession, root: str) -> DataFrame:
     """Run the job, then read back pickup dates 2023-02-10..2023-02-16 only."""
     out = new_run_dir(spark, "etl")

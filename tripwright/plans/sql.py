@@ -170,3 +170,320 @@ WEEKLY_REVENUE_VENDOR_BY_WEEK_YEAR_SQL = _CLEAN + f"""SELECT vendor_name,
   CAST(isoyear(tpep_pickup_datetime) AS INTEGER) AS week_year, week_of_year,
   CAST(sum({_cents('total_amount')}) AS DOUBLE) AS total_revenue
 FROM clean GROUP BY vendor_name, week_year, week_of_year"""
+
+
+# Data quality ------------------------------------------------------------------
+
+_ZONED_CONVERTED = _with(CONVERTED_CTE, ZONES_CTE)
+
+TRIP_QUALITY_PROFILE_SQL = _ZONED_CONVERTED + """, flagged AS (
+  SELECT c.*, pu.LocationID IS NOT NULL AS pu_hit, dz.LocationID IS NOT NULL AS do_hit
+  FROM converted c
+  LEFT JOIN zones pu ON c.PULocationID = pu.LocationID
+  LEFT JOIN zones dz ON c.DOLocationID = dz.LocationID
+), wide AS (
+  SELECT source_month, count(*) AS rows,
+    count(*) FILTER (WHERE VendorID IS NULL) AS vendor_null,
+    count(*) FILTER (WHERE passenger_count IS NULL) AS passenger_missing,
+    count(*) FILTER (WHERE passenger_count <= 0) AS passenger_nonpositive,
+    count(*) FILTER (WHERE trip_distance IS NULL OR isnan(trip_distance) OR trip_distance <= 0) AS distance_invalid,
+    count(*) FILTER (WHERE fare_amount IS NULL OR isnan(fare_amount) OR fare_amount < 0) AS fare_invalid,
+    count(*) FILTER (WHERE total_amount < 0) AS total_negative,
+    count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS dropoff_before_pickup,
+    count(*) FILTER (WHERE tpep_pickup_datetime IS NULL
+                     OR strftime(tpep_pickup_datetime, '%Y-%m') <> source_month) AS pickup_outside_month,
+    count(*) FILTER (WHERE NOT pu_hit) AS pu_unmatched,
+    count(*) FILTER (WHERE NOT do_hit) AS do_unmatched
+  FROM flagged GROUP BY source_month
+)
+SELECT source_month, "check", rows, CAST(failing AS BIGINT) AS failing
+FROM wide UNPIVOT (failing FOR "check" IN (vendor_null, passenger_missing, passenger_nonpositive,
+  distance_invalid, fare_invalid, total_negative, dropoff_before_pickup, pickup_outside_month,
+  pu_unmatched, do_unmatched))"""
+
+STRAY_PICKUP_TRIPS_SQL = _with(CONVERTED_CTE) + """SELECT source_month,
+  strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trip_count
+FROM converted
+WHERE tpep_pickup_datetime IS NULL OR strftime(tpep_pickup_datetime, '%Y-%m') <> source_month
+GROUP BY ALL"""
+
+DUPLICATE_TRIP_ROWS_SQL = _with(CONVERTED_CTE) + f"""SELECT source_month, {TRIP_COLS}, count(*) AS copies
+FROM converted GROUP BY ALL HAVING count(*) > 1"""
+
+VOIDED_TRIP_PAIRS_SQL = _with(CONVERTED_CTE) + """, voids AS (
+  SELECT * FROM converted WHERE total_amount < 0
+), flagged AS (
+  SELECT v.source_month, EXISTS (
+    SELECT 1 FROM converted o
+    WHERE o.source_month = v.source_month AND o.VendorID = v.VendorID
+      AND o.tpep_pickup_datetime = v.tpep_pickup_datetime
+      AND o.tpep_dropoff_datetime = v.tpep_dropoff_datetime
+      AND o.PULocationID = v.PULocationID AND o.DOLocationID = v.DOLocationID
+      AND o.trip_distance = v.trip_distance
+      AND o.fare_amount = -v.fare_amount AND o.total_amount = -v.total_amount) AS has_twin
+  FROM voids v
+), months AS (SELECT DISTINCT source_month FROM converted)
+SELECT m.source_month, count(f.source_month) AS void_rows,
+  count(*) FILTER (WHERE f.has_twin) AS matched,
+  count(f.source_month) - count(*) FILTER (WHERE f.has_twin) AS unmatched
+FROM months m LEFT JOIN flagged f ON f.source_month = m.source_month
+GROUP BY m.source_month"""
+
+DEDUPLICATED_CLEAN_TRIPS_SQL = _CLEAN + f"SELECT DISTINCT {CLEAN_COLS} FROM clean"
+
+UNKNOWN_LOCATION_TRIPS_SQL = _with(CONVERTED_CTE, CLEAN_CTE, ZONES_CTE) + """, roles AS (
+  SELECT 'pickup' AS role, CAST(PULocationID AS BIGINT) AS LocationID FROM clean
+  UNION ALL
+  SELECT 'dropoff' AS role, CAST(DOLocationID AS BIGINT) AS LocationID FROM clean
+), tagged AS (
+  SELECT r.role, r.LocationID,
+    CASE WHEN z.LocationID IS NULL THEN 'missing'
+         WHEN z.Borough IN ('Unknown', 'N/A') THEN 'unknown' END AS status
+  FROM roles r LEFT JOIN zones z ON r.LocationID = z.LocationID
+)
+SELECT role, LocationID, status, count(*) AS trip_count
+FROM tagged WHERE status IS NOT NULL GROUP BY ALL"""
+
+ZONES_WITHOUT_PICKUPS_SQL = _with(CONVERTED_CTE, CLEAN_CTE, ZONES_CTE) + """, months AS (
+  SELECT * FROM (VALUES ('2023-01'), ('2023-02'), ('2023-03')) m(pickup_month)
+)
+SELECT m.pickup_month, z.LocationID, z.Borough, z.Zone
+FROM months m, zones z
+WHERE NOT EXISTS (
+  SELECT 1 FROM clean c
+  WHERE strftime(c.tpep_pickup_datetime, '%Y-%m') = m.pickup_month AND c.PULocationID = z.LocationID)"""
+
+IMPLAUSIBLE_TRIPS_SQL = _CLEAN + f""", timed AS (
+  SELECT *, epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime) AS us FROM clean
+)
+SELECT {CLEAN_COLS},
+  CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'dropoff_missing'
+       WHEN tpep_dropoff_datetime <= tpep_pickup_datetime THEN 'nonpositive_duration'
+       WHEN us > 86400000000 THEN 'over_24h'
+       WHEN trip_distance / (us / 3600000000.0) > 100 THEN 'speed_over_100mph' END AS issue
+FROM timed WHERE issue IS NOT NULL"""
+
+STORE_AND_FORWARD_SHARE_SQL = _CLEAN + """SELECT pickup_date, vendor_name, count(*) AS trips,
+  count(*) FILTER (WHERE store_and_fwd_flag = 'Y') AS flagged,
+  count(store_and_fwd_flag) AS known,
+  CASE WHEN count(store_and_fwd_flag) > 0
+       THEN count(*) FILTER (WHERE store_and_fwd_flag = 'Y') / count(store_and_fwd_flag) END AS share
+FROM clean GROUP BY ALL"""
+
+_REDELIVERY = [("2023-02", "yellow_tripdata_2023_02"), ("2023-02", "yellow_tripdata_2023_02_redelivery")]
+
+RESTATED_DAYS_DIFF_SQL = f"""WITH first_rows AS (
+  {_CONVERT.format(month='first', table='yellow_tripdata_2023_02')}
+), reissue_rows AS (
+  {_CONVERT.format(month='reissue', table='yellow_tripdata_2023_02_redelivery')}
+), days AS (
+  SELECT CAST(d AS DATE) AS pickup_date FROM (VALUES ('2023-02-06'), ('2023-02-13'), ('2023-02-27')) t(d)
+), a AS (
+  SELECT {TRIP_COLS}, count(*) AS n FROM first_rows
+  WHERE CAST(tpep_pickup_datetime AS DATE) IN (SELECT pickup_date FROM days) GROUP BY ALL
+), b AS (
+  SELECT {TRIP_COLS}, count(*) AS n FROM reissue_rows
+  WHERE CAST(tpep_pickup_datetime AS DATE) IN (SELECT pickup_date FROM days) GROUP BY ALL
+), both_sides AS (
+  SELECT CAST(coalesce(a.tpep_pickup_datetime, b.tpep_pickup_datetime) AS DATE) AS pickup_date,
+         coalesce(a.n, 0) AS na, coalesce(b.n, 0) AS nb
+  FROM a FULL OUTER JOIN b ON {' AND '.join(f'a.{c} IS NOT DISTINCT FROM b.{c}' for c in TRIP_COLS.split(', '))}
+), per_day AS (
+  SELECT pickup_date, sum(least(na, nb)) AS unchanged, sum(na - least(na, nb)) AS withdrawn,
+         sum(nb - least(na, nb)) AS added
+  FROM both_sides GROUP BY pickup_date
+), changes AS (
+  SELECT pickup_date, change FROM days, (VALUES ('unchanged'), ('withdrawn'), ('added')) c(change)
+)
+SELECT c.pickup_date, c.change,
+  CAST(coalesce(CASE c.change WHEN 'unchanged' THEN p.unchanged WHEN 'withdrawn' THEN p.withdrawn
+                ELSE p.added END, 0) AS BIGINT) AS rows
+FROM changes c LEFT JOIN per_day p ON c.pickup_date = p.pickup_date"""
+
+PASSENGER_COUNT_DISTRIBUTION_SQL = _with(CONVERTED_CTE) + """SELECT source_month, passenger_count,
+  count(*) AS trips, count(*) / sum(count(*)) OVER (PARTITION BY source_month) AS share
+FROM converted GROUP BY source_month, passenger_count"""
+
+
+# Flows, shares and trends ------------------------------------------------------------
+
+OD_BOROUGH_MATRIX_SQL = _ENRICHED + f"""SELECT PU_Borough, DO_Borough, count(*) AS trip_count,
+  CAST(sum({_cents('total_amount')}) AS DOUBLE) AS total_revenue
+FROM enriched GROUP BY ALL"""
+
+TOP_OD_PAIRS_DAILY_SQL = _ENRICHED + """SELECT * FROM (
+  SELECT pickup_date, PU_Zone, DO_Zone, count(*) AS trip_count,
+    CAST(rank() OVER (PARTITION BY pickup_date ORDER BY count(*) DESC) AS INTEGER) AS pair_rank
+  FROM enriched WHERE PU_Zone IS NOT NULL AND DO_Zone IS NOT NULL GROUP BY pickup_date, PU_Zone, DO_Zone) r
+WHERE pair_rank <= 5"""
+
+ZONE_DAILY_SHARE_SQL = _ENRICHED + """SELECT pickup_date, PU_Zone, count(*) AS trip_count,
+  sum(count(*)) OVER (PARTITION BY pickup_date) AS day_trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY pickup_date) AS share
+FROM enriched GROUP BY pickup_date, PU_Zone"""
+
+ROLLING_7DAY_ZONE_TRIPS_SQL = _ENRICHED + """SELECT PU_Zone, pickup_date, count(*) AS trip_count,
+  CAST(sum(count(*)) OVER (PARTITION BY PU_Zone ORDER BY pickup_date
+       RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_trips
+FROM enriched WHERE PU_Zone IS NOT NULL AND pickup_date IS NOT NULL GROUP BY PU_Zone, pickup_date"""
+
+WEEK_OVER_WEEK_VENDOR_REVENUE_SQL = _CLEAN + f""", weekly AS (
+  SELECT vendor_name, CAST(isoyear(tpep_pickup_datetime) AS INTEGER) AS week_year, week_of_year,
+    CAST(date_trunc('week', tpep_pickup_datetime) AS DATE) AS monday,
+    sum({_cents('total_amount')}) AS rev
+  FROM clean WHERE week_of_year IS NOT NULL GROUP BY ALL
+)
+SELECT w.vendor_name, w.week_year, w.week_of_year, CAST(w.rev AS DOUBLE) AS total_revenue,
+  CAST(p.rev AS DOUBLE) AS prev_revenue, CAST(w.rev - p.rev AS DOUBLE) AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.vendor_name = w.vendor_name AND p.monday = w.monday - INTERVAL 7 DAYS"""
+
+MONTH_TO_DATE_REVENUE_VENDOR_SQL = _CLEAN + f""", daily AS (
+  SELECT vendor_name, pickup_date, sum({_cents('total_amount')}) AS rev
+  FROM clean WHERE pickup_date IS NOT NULL GROUP BY ALL
+)
+SELECT vendor_name, pickup_date, CAST(rev AS DOUBLE) AS day_revenue,
+  CAST(sum(rev) OVER (PARTITION BY vendor_name, date_trunc('month', pickup_date)
+       ORDER BY pickup_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS month_to_date
+FROM daily"""
+
+BUSIEST_HOUR_PER_ZONE_DAILY_SQL = _ENRICHED + """SELECT pickup_date, PU_Zone, pickup_hour AS peak_hour,
+  trip_count FROM (
+  SELECT pickup_date, PU_Zone, pickup_hour, count(*) AS trip_count,
+    row_number() OVER (PARTITION BY pickup_date, PU_Zone ORDER BY count(*) DESC, pickup_hour) AS rn
+  FROM enriched
+  WHERE PU_Zone IS NOT NULL AND pickup_date IS NOT NULL AND pickup_hour IS NOT NULL GROUP BY pickup_date, PU_Zone, pickup_hour) t
+WHERE rn = 1"""
+
+HOURLY_DEMAND_PROFILE_SQL = _ENRICHED + """, dates AS (
+  SELECT CAST(isodow(d) AS INTEGER) AS day_of_week, count(*) AS n
+  FROM generate_series(DATE '2023-01-01', DATE '2023-03-31', INTERVAL 1 DAY) g(d) GROUP BY 1
+), per AS (
+  SELECT PU_Borough, CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS day_of_week, pickup_hour,
+    count(*) AS trips
+  FROM enriched
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+    AND tpep_pickup_datetime < TIMESTAMP '2023-04-01 00:00:00'
+  GROUP BY ALL
+)
+SELECT p.PU_Borough, p.day_of_week, p.pickup_hour, p.trips, p.trips / d.n AS avg_trips
+FROM per p JOIN dates d ON p.day_of_week = d.day_of_week"""
+
+REVENUE_ROLLUP_BOROUGH_ZONE_SQL = _ENRICHED + f"""SELECT
+  CASE grouping(PU_Borough, PU_Zone) WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'all' END AS level,
+  PU_Borough, PU_Zone, count(*) AS trip_count,
+  CAST(sum({_cents('total_amount')}) AS DOUBLE) AS total_revenue
+FROM enriched GROUP BY ROLLUP (PU_Borough, PU_Zone)"""
+
+PAYMENT_TYPE_REVENUE_MONTHLY_SQL = _CLEAN + f"""SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+  payment_type, count(*) AS trips,
+  CAST(sum({_cents('fare_amount')}) AS DOUBLE) AS fare_sum,
+  CAST(sum({_cents('tip_amount')}) AS DOUBLE) AS tip_sum,
+  CAST(sum({_cents('total_amount')}) AS DOUBLE) AS total_sum
+FROM clean GROUP BY ALL"""
+
+TIP_RATE_BY_HOUR_SQL = _CLEAN + f"""SELECT pickup_hour, count(*) AS trips,
+  count(*) FILTER (WHERE tip_amount > 0) AS tipped,
+  CAST(sum({_cents('tip_amount')}) AS DOUBLE) / CAST(sum({_cents('fare_amount')}) AS DOUBLE) AS tip_rate
+FROM clean WHERE payment_type = 1 AND fare_amount > 0 AND pickup_hour IS NOT NULL GROUP BY ALL"""
+
+AIRPORT_TRIP_SUMMARY_SQL = _with(CONVERTED_CTE, CLEAN_CTE, ZONES_CTE) + f""", airports AS (
+  SELECT LocationID FROM zones WHERE service_zone = 'Airports'
+)
+SELECT pickup_date, count(*) AS trips,
+  count(*) FILTER (WHERE PULocationID IN (SELECT LocationID FROM airports)) AS from_airport,
+  count(*) FILTER (WHERE DOLocationID IN (SELECT LocationID FROM airports)) AS to_airport,
+  CAST(sum({_cents('airport_fee')}) AS DOUBLE) AS airport_fees
+FROM clean WHERE pickup_date IS NOT NULL GROUP BY ALL"""
+
+CONGESTION_SURCHARGE_DAILY_SQL = _CLEAN + f"""SELECT pickup_date, count(*) AS trips,
+  count(*) FILTER (WHERE congestion_surcharge > 0) AS charged,
+  count(*) FILTER (WHERE congestion_surcharge IS NULL) AS unknown,
+  CAST(sum({_cents('congestion_surcharge')}) AS DOUBLE) AS surcharge_sum
+FROM clean GROUP BY ALL"""
+
+TRIP_DURATION_PERCENTILES_ZONE_SQL = _ENRICHED + """, d AS (
+  SELECT PU_Zone, CAST((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) // 1000000 AS BIGINT) AS s,
+    row_number() OVER (PARTITION BY PU_Zone ORDER BY epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) AS rn,
+    count(*) OVER (PARTITION BY PU_Zone) AS n
+  FROM enriched WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+)
+SELECT PU_Zone, max(n) AS trips,
+  max(s) FILTER (WHERE rn = CAST(ceil(0.5 * n) AS BIGINT)) AS p50_s,
+  max(s) FILTER (WHERE rn = CAST(ceil(0.9 * n) AS BIGINT)) AS p90_s
+FROM d GROUP BY PU_Zone"""
+
+FARE_PER_MILE_VENDOR_MONTHLY_SQL = _CLEAN + """SELECT vendor_name,
+  strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+  sum(trip_distance) AS miles, sum(fare_amount) AS fares, sum(fare_amount) / sum(trip_distance) AS fare_per_mile
+FROM clean GROUP BY ALL"""
+
+DISTINCT_ACTIVE_ZONES_DAILY_SQL = _ENRICHED + """SELECT pickup_date, count(DISTINCT PU_Zone) AS zones,
+  count(DISTINCT PULocationID) AS location_ids
+FROM enriched GROUP BY ALL"""
+
+MONTHLY_KPI_SUMMARY_SQL = _CLEAN + f"""SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+  count(*) AS trips, CAST(sum({_cents('total_amount')}) AS DOUBLE) AS revenue,
+  avg(trip_distance) AS avg_distance, avg(passenger_count) AS avg_passengers,
+  count(*) FILTER (WHERE total_amount < 0) AS voided
+FROM clean GROUP BY ALL"""
+
+ZONE_MONTH_OVER_MONTH_SQL = _ENRICHED + """, counts AS (
+  SELECT PU_Zone, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS n
+  FROM enriched
+  WHERE PU_Zone IS NOT NULL AND strftime(tpep_pickup_datetime, '%Y-%m') IN ('2023-01', '2023-02', '2023-03')
+  GROUP BY ALL
+), grid AS (
+  SELECT z.PU_Zone, m.pickup_month FROM (SELECT DISTINCT PU_Zone FROM counts) z,
+    (VALUES ('2023-01'), ('2023-02'), ('2023-03')) m(pickup_month)
+), full_grid AS (
+  SELECT g.PU_Zone, g.pickup_month, coalesce(c.n, 0) AS trips
+  FROM grid g LEFT JOIN counts c ON c.PU_Zone = g.PU_Zone AND c.pickup_month = g.pickup_month
+)
+SELECT PU_Zone, pickup_month, trips,
+  lag(trips) OVER (PARTITION BY PU_Zone ORDER BY pickup_month) AS prev_trips,
+  trips - lag(trips) OVER (PARTITION BY PU_Zone ORDER BY pickup_month) AS change
+FROM full_grid"""
+
+VENDOR_MARKET_SHARE_DAILY_SQL = _CLEAN + """SELECT pickup_date, vendor_name, count(*) AS trips,
+  sum(count(*)) OVER (PARTITION BY pickup_date) AS day_trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY pickup_date) AS share
+FROM clean GROUP BY pickup_date, vendor_name"""
+
+HOURLY_DROPOFFS_SQL = _ENRICHED + """SELECT CAST(tpep_dropoff_datetime AS DATE) AS dropoff_date,
+  CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS dropoff_hour, DO_Zone, count(*) AS trip_count
+FROM enriched GROUP BY ALL"""
+
+HOURLY_PICKUPS_DENSE_SQL = _ENRICHED + """, counts AS (
+  SELECT PU_Zone, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS n
+  FROM enriched
+  WHERE PU_Zone IS NOT NULL AND tpep_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00'
+    AND tpep_pickup_datetime < TIMESTAMP '2023-04-01 00:00:00'
+  GROUP BY ALL
+), hours AS (
+  SELECT h AS hour_start FROM generate_series(TIMESTAMP '2023-01-01 00:00:00',
+    TIMESTAMP '2023-03-31 23:00:00', INTERVAL 1 HOUR) g(h)
+)
+SELECT z.PU_Zone, h.hour_start, coalesce(c.n, 0) AS trip_count
+FROM (SELECT DISTINCT PU_Zone FROM counts) z CROSS JOIN hours h
+LEFT JOIN counts c ON c.PU_Zone = z.PU_Zone AND c.hour_start = h.hour_start"""
+
+TRIP_DISTANCE_HISTOGRAM_SQL = _CLEAN + """, banded AS (
+  SELECT vendor_name, CASE WHEN trip_distance >= 100 THEN '100+' WHEN trip_distance >= 50 THEN '50-100'
+    WHEN trip_distance >= 20 THEN '20-50' WHEN trip_distance >= 10 THEN '10-20'
+    WHEN trip_distance >= 5 THEN '5-10' WHEN trip_distance >= 2 THEN '2-5'
+    WHEN trip_distance >= 1 THEN '1-2' WHEN trip_distance > 0 THEN '0-1' END AS band
+  FROM clean
+)
+SELECT vendor_name, band, count(*) AS trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY vendor_name) AS share
+FROM banded GROUP BY vendor_name, band"""
+
+BOROUGH_DAILY_REVENUE_SQL = _ENRICHED + f"""SELECT pickup_date, PU_Borough, count(*) AS trips,
+  CAST(sum({_cents('total_amount')}) AS DOUBLE) AS revenue
+FROM enriched GROUP BY ALL"""
+
+APPROX_DISTINCT_OD_PAIRS_DAILY_EXACT_SQL = _CLEAN + """SELECT pickup_date,
+  count(DISTINCT (coalesce(PULocationID, -1), PULocationID IS NULL, coalesce(DOLocationID, -1),
+                  DOLocationID IS NULL)) AS distinct_pairs
+FROM clean WHERE pickup_date IS NOT NULL GROUP BY ALL"""
