@@ -5,10 +5,32 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from tripwright.plans import jobs
+from tripwright.plans import jobs, streaming_jobs
 from tripwright.plans import sql as S
 
 CASES = {
+    "curated_write_overwrite": (jobs.curated_write_overwrite, S.CURATED_WRITE_OVERWRITE_SQL),
+    "curated_write_append": (jobs.curated_write_append, S.CURATED_WRITE_APPEND_SQL),
+    "curated_restatement_dynamic_overwrite": (
+        jobs.curated_restatement_dynamic_overwrite,
+        S.CURATED_RESTATEMENT_DYNAMIC_OVERWRITE_SQL,
+    ),
+    "report_datasets_write": (jobs.report_datasets_write, S.REPORT_DATASETS_WRITE_SQL),
+    "streaming_curated_ingest": (streaming_jobs.streaming_curated_ingest, S.STREAMING_CURATED_INGEST_SQL),
+    "streaming_hourly_pickups": (streaming_jobs.streaming_hourly_pickups, S.STREAMING_HOURLY_PICKUPS_SQL),
+    "streaming_weekly_revenue_vendor": (
+        streaming_jobs.streaming_weekly_revenue_vendor,
+        S.STREAMING_WEEKLY_REVENUE_VENDOR_SQL,
+    ),
+    "streaming_dedup_trips": (streaming_jobs.streaming_dedup_trips, S.STREAMING_DEDUP_TRIPS_SQL),
+    "streaming_windowed_zone_counts": (
+        streaming_jobs.streaming_windowed_zone_counts,
+        S.STREAMING_WINDOWED_ZONE_COUNTS_SQL,
+    ),
+    "streaming_late_trip_report": (
+        streaming_jobs.streaming_late_trip_report,
+        S.STREAMING_LATE_TRIP_REPORT_SQL,
+    ),
     "drifted_months_scan": (jobs.drifted_months_scan, S.DRIFTED_MONTHS_SCAN_SQL),
     "month_selection_scan": (jobs.month_selection_scan, S.MONTH_SELECTION_SCAN_SQL),
     "zone_lookup_load": (jobs.zone_lookup_load, S.ZONE_LOOKUP_LOAD_SQL),

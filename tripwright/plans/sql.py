@@ -487,3 +487,73 @@ APPROX_DISTINCT_OD_PAIRS_DAILY_EXACT_SQL = _CLEAN + """SELECT pickup_date,
   count(DISTINCT (coalesce(PULocationID, -1), PULocationID IS NULL, coalesce(DOLocationID, -1),
                   DOLocationID IS NULL)) AS distinct_pairs
 FROM clean WHERE pickup_date IS NOT NULL GROUP BY ALL"""
+
+
+# Writes, reruns and streams: results that equal a batch computation ----------------
+
+
+def _enriched_of(tables: list[tuple[str, str]]) -> str:
+    return _with(f"converted AS (\n  {_converted(tables)}\n)", CLEAN_CTE, ZONES_CTE, ENRICHED_CTE)
+
+
+TAXI_ETL_RERUN_SQL = ENRICH_ZONES_SQL
+STREAMING_CURATED_INGEST_SQL = ENRICH_ZONES_SQL
+STREAMING_HOURLY_PICKUPS_SQL = HOURLY_PICKUPS_SQL
+STREAMING_WEEKLY_REVENUE_VENDOR_SQL = WEEKLY_REVENUE_VENDOR_SQL
+STREAMING_DEDUP_TRIPS_SQL = _with(CONVERTED_CTE) + f"SELECT DISTINCT {TRIP_COLS} FROM converted"
+
+CURATED_WRITE_OVERWRITE_SQL = _enriched_of([_MONTH_TABLES[1]]) + f"SELECT {CURATED_COLS} FROM enriched"
+
+CURATED_WRITE_APPEND_SQL = (
+    _enriched_of([_MONTH_TABLES[0], _MONTH_TABLES[1]]) + f"SELECT {CURATED_COLS} FROM enriched"
+)
+
+_RESTATED = "(DATE '2023-02-06', DATE '2023-02-13', DATE '2023-02-27')"
+
+CURATED_RESTATEMENT_DYNAMIC_OVERWRITE_SQL = (
+    _enriched_of([("first", "yellow_tripdata_2023_02"), ("reissue", "yellow_tripdata_2023_02_redelivery")])
+    + f"""SELECT {CURATED_COLS} FROM enriched
+WHERE (source_month = 'first' AND (pickup_date IS NULL OR pickup_date NOT IN {_RESTATED}))
+   OR (source_month = 'reissue' AND pickup_date IN {_RESTATED})"""
+)
+
+
+def _count_of(name: str, query: str) -> str:
+    return f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({query}) q"
+
+
+REPORT_DATASETS_WRITE_SQL = "\nUNION ALL\n".join(
+    [
+        _count_of("hourly_pickups", HOURLY_PICKUPS_SQL),
+        _count_of("top10_zones_daily", TOP10_ZONES_DAILY_SQL),
+        _count_of("weekly_revenue_vendor", WEEKLY_REVENUE_VENDOR_SQL),
+    ]
+)
+
+WAREHOUSE_PUBLISH_SQL = (
+    "SELECT upper(report_name) AS table_name, row_count FROM (" + REPORT_DATASETS_WRITE_SQL + ") r"
+)
+
+# Per delivered file k (in month order): the watermark is the latest clean
+# pickup of files before k minus two hours; rows at or before it, or without
+# a pickup, are late. The first file has no watermark.
+_WATERMARKED = _CLEAN + """, marks AS (
+  SELECT m.source_month,
+    (SELECT max(c.tpep_pickup_datetime) FROM clean c WHERE c.source_month < m.source_month)
+      - INTERVAL 2 HOURS AS wm
+  FROM (SELECT DISTINCT source_month FROM clean) m
+), judged AS (
+  SELECT c.*, (c.tpep_pickup_datetime IS NULL OR c.tpep_pickup_datetime <= k.wm) AS late
+  FROM clean c JOIN marks k ON c.source_month = k.source_month
+)
+"""
+
+STREAMING_WINDOWED_ZONE_COUNTS_SQL = _WATERMARKED + """SELECT
+  date_trunc('hour', tpep_pickup_datetime) AS window_start,
+  date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+  PULocationID, count(*) AS trip_count
+FROM judged WHERE NOT coalesce(late, false) GROUP BY ALL"""
+
+STREAMING_LATE_TRIP_REPORT_SQL = _WATERMARKED + """SELECT source_month,
+  strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS late_rows
+FROM judged WHERE late GROUP BY ALL"""

@@ -13,17 +13,36 @@ from tripwright.plans.inputs import DEFAULT_MONTHS, month_files, zone_lookup
 from tripwright.sinks.curated import read_curated
 from tripwright.streaming import jobs as J
 from tripwright.streaming.landing import latest_rows
-from tripwright.streaming.replay import replay_files
+from tripwright.streaming.replay import ensure_folder, replay_files
 from tripwright.workspace import new_run_dir
 
 
-def _run(spark: SparkSession, root: str, name: str, start) -> str:
+def _run(spark: SparkSession, root: str, name: str, *starts) -> str:
+    """Replay the quarter through the queries ``starts`` build from (conformed, run folder)."""
     run = new_run_dir(spark, name)
     conformed = f"{run}/conformed"
-    replay_files(spark, month_files(root, DEFAULT_MONTHS), conformed, lambda: start(conformed, run))
+    builders = [lambda start=start: start(conformed, run) for start in starts]
+    replay_files(spark, month_files(root, DEFAULT_MONTHS), conformed, *builders)
     return run
 
 
+def _split(spark: SparkSession):
+    def start(conformed: str, run: str):
+        return J.start_watermark_split(
+            spark, conformed, f"{run}/kept", f"{run}/late", f"{run}/state", f"{run}/checkpoint-split"
+        )
+
+    return start
+
+
+def _windows(spark: SparkSession):
+    def start(conformed: str, run: str):
+        ensure_folder(spark, f"{run}/kept")
+        return J.start_windowed_zone_counts(spark, f"{run}/kept", f"{run}/updates", f"{run}/checkpoint")
+
+    return start
+
+
 def streaming_curated_ingest(spark: SparkSession, root: str) -> DataFrame:
     lookup = zone_lookup(spark, root)
     run = _run(spark, root, "stream-curated", lambda c, r: J.start_curated_ingest(
@@ -46,16 +65,14 @@ def streaming_weekly_revenue_vendor(spark: SparkSession, root: str) -> DataFrame
 
 
 def streaming_windowed_zone_counts(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root, "stream-windows", lambda c, r: J.start_windowed_zone_counts(
-        spark, c, f"{r}/updates", f"{r}/checkpoint"))
+    run = _run(spark, root, "stream-windows", _split(spark), _windows(spark))
     return latest_rows(
         spark, f"{run}/updates", ["window_start", "PULocationID"], ["window_end", "trip_count"]
     ).select("window_start", "window_end", "PULocationID", "trip_count")
 
 
 def streaming_late_trip_report(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root, "stream-late", lambda c, r: J.start_late_trip_report(
-        spark, c, f"{r}/late", f"{r}/state", f"{r}/checkpoint"))
+    run = _run(spark, root, "stream-late", _split(spark))
     return J.late_report(spark, f"{run}/late")
 
 

@@ -17,6 +17,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA
 from tripwright.workspace import path_exists
@@ -73,9 +74,9 @@ def read_curated(
     """
     if not is_complete(spark, path):
         raise IncompleteOutputError(f"{path}: no completed write")
-    schema = CURATED_SCHEMA
-    for name in extra_partitions:
-        schema = schema.add(name, "string")
+    schema = T.StructType(
+        [*CURATED_SCHEMA.fields, *[T.StructField(n, T.StringType(), True) for n in extra_partitions]]
+    )
     df = spark.read.schema(schema).parquet(path)
     if first is not None:
         df = df.where(F.col("pickup_date") >= F.lit(first).cast("date"))

@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripwright.functions import (
@@ -29,8 +30,8 @@ from tripwright.functions import (
 )
 from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import enrich_zones
-from tripwright.schema import CURATED_NAMES, PICKUP_TS, TRIP_NAMES
-from tripwright.streaming.landing import SOURCE, trip_stream, update_log_writer
+from tripwright.schema import CLEAN_SCHEMA, CURATED_NAMES, PICKUP_TS, TRIP_NAMES
+from tripwright.streaming.landing import SOURCE, publish_folder, trip_stream, update_log_writer
 from tripwright.workspace import path_exists
 
 
@@ -83,59 +84,29 @@ def start_weekly_revenue_vendor(
     )
 
 
-def start_windowed_zone_counts(
-    spark: SparkSession,
-    conformed_root: str,
-    updates: str,
-    checkpoint: str,
-    lateness: str = "2 hours",
-    window: str = "1 hour",
-) -> StreamingQuery:
-    """Tumbling-window pickup counts per location with a watermark.
-
-    The watermark trails the latest pickup seen in earlier batches by
-    ``lateness``; rows at or before it are dropped as late, and the state of
-    windows it has passed is released. Wall-clock pickups are mapped to
-    instants read as UTC, so windows keep wall-clock hours in any session.
-    """
-    rows = _clean_stream(spark, conformed_root).withColumn("_event", wall_clock_instant(PICKUP_TS))
-    counts = (
-        rows.withWatermark("_event", lateness)
-        .groupBy(F.window("_event", window).alias("_w"), "PULocationID")
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-        .select(
-            instant_wall_clock("_w.start").alias("window_start"),
-            instant_wall_clock("_w.end").alias("window_end"),
-            "PULocationID",
-            "trip_count",
-        )
-    )
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(updates))
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
-
-
-def start_late_trip_report(
+def start_watermark_split(
     spark: SparkSession,
     conformed_root: str,
+    kept_out: str,
     late_out: str,
     state: str,
     checkpoint: str,
     lateness: dt.timedelta = dt.timedelta(hours=2),
 ) -> StreamingQuery:
-    """Write the rows a watermarked stream drops as late to a side output.
-
-    The watermark follows the same rule as ``start_windowed_zone_counts``:
-    the latest pickup of earlier batches minus ``lateness``; a row at or
-    before it, or without a pickup time, is late. The latest pickup after
-    each batch is kept as one row in ``state/batch_id=<id>``; a batch reads
-    only the states of earlier batches, so a replayed batch sees the same
-    watermark and overwrites its own outputs.
+    """Split clean streamed trips into on-time and late rows by a row-level watermark.
+
+    The watermark of a batch is the latest pickup of all earlier batches
+    minus ``lateness``; a row whose own pickup is at or before it, or which
+    has no pickup time, is late. (Spark's windowed aggregations judge a row by
+    its window's end instead, which keeps late rows of a window still open.)
+    Late rows go to the side output ``late_out``, on-time rows to
+    ``kept_out``, each batch published atomically as ``batch_id=<id>``.
+    The latest pickup after each batch is kept as one row in
+    ``state/batch_id=<id>``; a batch reads only earlier batches' states, so a
+    replayed batch sees the same watermark and finds its outputs already
+    published.
     """
-    late_root, state_root = late_out.rstrip("/"), state.rstrip("/")
+    kept_root, late_root, state_root = kept_out.rstrip("/"), late_out.rstrip("/"), state.rstrip("/")
     lateness_us = int(lateness.total_seconds() * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -144,15 +115,15 @@ def start_late_trip_report(
         if path_exists(session, state_root):
             history = session.read.parquet(state_root).where(F.col("batch_id") < batch_id)
             prev = history.agg(F.max("max_pickup_us")).first()[0]
-        held = batch.select(SOURCE, PICKUP_TS).persist()
+        held = batch.persist()
         try:
             pickup_us = wall_clock_micros(PICKUP_TS)
             late = F.col(PICKUP_TS).isNull()
             if prev is not None:
                 late = late | (pickup_us <= F.lit(prev - lateness_us))
-            held.where(late).select(SOURCE, month_text(PICKUP_TS).alias("pickup_month"), PICKUP_TS).write.mode(
-                "overwrite"
-            ).parquet(f"{late_root}/batch_id={batch_id}")
+            late_rows = held.where(late).withColumn("pickup_month", month_text(PICKUP_TS))
+            publish_batch(late_rows, late_root, batch_id)
+            publish_batch(held.where(~late), kept_root, batch_id)
             seen = held.agg(F.max(pickup_us).alias("m")).first()["m"]
             known = [v for v in (prev, seen) if v is not None]
             latest = max(known) if known else None
@@ -170,6 +141,52 @@ def start_late_trip_report(
     )
 
 
+def publish_batch(rows: DataFrame, root: str, batch_id: int) -> bool:
+    """Write ``rows`` as ``<root>/batch_id=<id>`` in one step; skip a batch already published."""
+    return publish_folder(rows, root, f"batch_id={batch_id}")
+
+
+def kept_stream(spark: SparkSession, kept_root: str) -> DataFrame:
+    """The on-time rows published by ``start_watermark_split``, as a stream."""
+    schema = T.StructType([*CLEAN_SCHEMA.fields, T.StructField(SOURCE, T.StringType(), True)])
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(kept_root)
+
+
+def start_windowed_zone_counts(
+    spark: SparkSession,
+    kept_root: str,
+    updates: str,
+    checkpoint: str,
+    lateness: str = "2 hours",
+    window: str = "1 hour",
+) -> StreamingQuery:
+    """Tumbling-window pickup counts per location over the on-time rows.
+
+    Reads the rows ``start_watermark_split`` kept, under the same watermark,
+    so no kept row is dropped here while the state of windows the watermark
+    has passed is released. Wall-clock pickups are mapped to instants read as
+    UTC, so windows keep wall-clock hours in any session time zone.
+    """
+    rows = kept_stream(spark, kept_root).withColumn("_event", wall_clock_instant(PICKUP_TS))
+    counts = (
+        rows.withWatermark("_event", lateness)
+        .groupBy(F.window("_event", window).alias("_w"), "PULocationID")
+        .agg(F.count(F.lit(1)).alias("trip_count"))
+        .select(
+            instant_wall_clock("_w.start").alias("window_start"),
+            instant_wall_clock("_w.end").alias("window_end"),
+            "PULocationID",
+            "trip_count",
+        )
+    )
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(update_log_writer(updates))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def start_dedup_trips(
     spark: SparkSession, conformed_root: str, out: str, checkpoint: str
 ) -> StreamingQuery:
@@ -202,7 +219,7 @@ __all__ = [
     "start_curated_ingest",
     "start_dedup_trips",
     "start_hourly_pickups",
-    "start_late_trip_report",
+    "start_watermark_split",
     "start_weekly_revenue_vendor",
     "start_windowed_zone_counts",
 ]

@@ -31,17 +31,31 @@ def conform_landed_file(spark: SparkSession, path: str, conformed_root: str, lab
     whether the file was published now. Renaming a folder is atomic on HDFS
     and local file systems; object stores need a committer that provides it.
     """
-    root = conformed_root.rstrip("/")
-    target = f"{root}/{label}"
-    if path_exists(spark, target):
+    if path_exists(spark, f"{conformed_root.rstrip('/')}/{label}"):
         return False
-    staged = f"{root}/{STAGING}/{label}-{uuid.uuid4().hex[:12]}"
     rows = read_drifted_trips(spark, {label: path}, source_column=SOURCE)
+    return publish_folder(rows, conformed_root, label)
+
+
+def publish_folder(rows: DataFrame, root: str, name: str) -> bool:
+    """Write ``rows`` as the folder ``<root>/<name>`` in one step.
+
+    The rows are written to a private staging folder under ``<root>/_staging``
+    (ignored by readers) and renamed into place, so readers of ``root`` see
+    all of them or none. An existing ``<root>/<name>`` is left alone and
+    False returned.
+    """
+    base = root.rstrip("/")
+    target = f"{base}/{name}"
+    if path_exists(rows.sparkSession, target):
+        return False
+    staged = f"{base}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").parquet(staged)
-    fs, src = hadoop_fs(spark, staged)
-    _, dst = hadoop_fs(spark, target)
+    fs, src = hadoop_fs(rows.sparkSession, staged)
+    _, dst = hadoop_fs(rows.sparkSession, target)
+    fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
-        if path_exists(spark, target):
+        if path_exists(rows.sparkSession, target):
             return False
         raise OSError(f"could not publish {staged} as {target}")
     return True

@@ -26,17 +26,22 @@ def replay_files(
     spark: SparkSession,
     files: Mapping[str, str],
     conformed_root: str,
-    start: Callable[[], StreamingQuery],
+    *starts: Callable[[], StreamingQuery],
 ) -> None:
-    """Land each (label, path) in order, letting the query started by ``start`` catch up after each.
+    """Land each (label, path) in order; after each, let every query catch up in turn.
 
-    The query is stopped at the end, also when a step fails.
+    Queries are started in the given order (a later one may read what an
+    earlier one writes) and all are stopped at the end, also when a step fails.
     """
     ensure_folder(spark, conformed_root)
-    query = start()
+    queries: list[StreamingQuery] = []
     try:
+        for start in starts:
+            queries.append(start())
         for label, path in files.items():
             conform_landed_file(spark, path, conformed_root, label)
-            query.processAllAvailable()
+            for query in queries:
+                query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
