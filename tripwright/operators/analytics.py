@@ -26,6 +26,7 @@ from tripwright.functions import (
     week_start,
 )
 from tripwright.operators.enrichment import zone_roles
+from tripwright.sources.zones import KNOWN_ROWS
 from tripwright.schema import DROPOFF_TS, PICKUP_TS
 
 
@@ -289,7 +290,9 @@ def payment_type_revenue_monthly(clean: DataFrame) -> DataFrame:
 
 def airport_trip_summary(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     """Daily trips, trips from and to airport zones, and exact airport fees."""
-    airports = zone_roles(lookup.where(F.col("service_zone") == "Airports"))
+    airports = zone_roles(
+        lookup.where(F.col("service_zone") == "Airports"), row_bound=KNOWN_ROWS.get(lookup)
+    )
     ids = airports.select("LocationID")
     flagged = clean.where(F.col("pickup_date").isNotNull())
     for col, flag in (("PULocationID", "_from"), ("DOLocationID", "_to")):

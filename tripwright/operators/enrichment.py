@@ -12,14 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.sources.zones import KNOWN_ROWS
+
 # Lookups up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 
 
-def zone_roles(lookup: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The (LocationID, Borough, Zone) side of the joins, hinted for broadcast if small."""
+def zone_roles(
+    lookup: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS, row_bound: int | None = None
+) -> DataFrame:
+    """The (LocationID, Borough, Zone) side of the joins, hinted for broadcast if small.
+
+    The size comes from the lookup's validation, from ``row_bound`` (an upper
+    bound, such as the size of the lookup a filtered one came from), or from
+    a count.
+    """
     side = lookup.select("LocationID", "Borough", "Zone")
-    if broadcast_max_rows > 0 and side.count() <= broadcast_max_rows:
+    rows = KNOWN_ROWS.get(lookup, row_bound)
+    if rows is None:
+        rows = side.count()
+    if broadcast_max_rows > 0 and rows <= broadcast_max_rows:
         return F.broadcast(side)
     return side
 

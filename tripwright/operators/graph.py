@@ -17,23 +17,33 @@ from pyspark.sql import functions as F
 from tripwright.workspace import checkpoint_root
 
 
-def flow_nodes(clean: DataFrame) -> DataFrame:
-    """Distinct non-NULL location IDs used as pickup or drop-off (bigint ``node``)."""
-    ends = clean.select(
-        F.explode(F.array(F.col("PULocationID").cast("bigint"), F.col("DOLocationID").cast("bigint"))).alias("node")
-    )
-    return ends.where(F.col("node").isNotNull()).distinct()
+def flow_pairs(clean: DataFrame) -> DataFrame:
+    """Trips per (src, dst) location pair, NULL IDs kept, checkpointed.
 
-
-def flow_edges(clean: DataFrame) -> DataFrame:
-    """Directed edges (src, dst, w): trips from src to dst, self-loops included."""
+    This is the only pass over trips; nodes, edges and the trip total all
+    come from this table, which has at most one row per pair of locations.
+    """
     return (
-        clean.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").cast("bigint").alias("src"), F.col("DOLocationID").cast("bigint").alias("dst"))
+        clean.groupBy(
+            F.col("PULocationID").cast("bigint").alias("src"),
+            F.col("DOLocationID").cast("bigint").alias("dst"),
+        )
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .checkpoint()
     )
 
 
+def flow_nodes(pairs: DataFrame) -> DataFrame:
+    """Distinct non-NULL location IDs used as pickup or drop-off (bigint ``node``)."""
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node"))
+    return ends.where(F.col("node").isNotNull()).distinct()
+
+
+def flow_edges(pairs: DataFrame) -> DataFrame:
+    """Directed edges (src, dst, w) between known locations, self-loops included."""
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+
+
 # Key of the extra node that carries the dangling nodes' rank mass; location
 # IDs are int values, so no real node can take the smallest bigint.
 _MASS = -(2**63)
@@ -67,9 +77,10 @@ def pagerank(
     stops when one step changes the ranks by less than ``tol`` in L1.
     """
     checkpoint_root(clean.sparkSession)
-    nodes = flow_nodes(clean).checkpoint()
+    pairs = flow_pairs(clean)
+    nodes = flow_nodes(pairs).checkpoint()
     n = nodes.count()
-    edges = flow_edges(clean)
+    edges = flow_edges(pairs)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     real = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
     dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
@@ -141,9 +152,10 @@ def connected_components(
     over neighbours until no label changes (at most the graph's diameter).
     """
     checkpoint_root(clean.sparkSession)
-    total = clean.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    nodes = flow_nodes(clean)
-    directed = flow_edges(clean).where(F.col("src") != F.col("dst"))
+    pairs = flow_pairs(clean)
+    total = pairs.agg(F.sum("w").alias("n")).first()["n"] or 0
+    nodes = flow_nodes(pairs)
+    directed = flow_edges(pairs).where(F.col("src") != F.col("dst"))
     undirected = (
         directed.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum("w").alias("w"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions import seconds_between
 from tripwright.schema import DROPOFF_TS, PICKUP_TS
+from tripwright.workspace import checkpoint_root
 
 
 def _null_safe_pair(a: str, b: str) -> Column:
@@ -57,10 +58,16 @@ def heavy_hitter_pairs(clean: DataFrame, share: float = 0.005) -> DataFrame:
 
     The pair key space is bounded by the number of zones squared, so pairs are
     counted exactly with a partial aggregation (each task sends at most one
-    row per pair it saw). The total N is computed first as one number.
+    row per pair it saw). The pair table is checkpointed, and the total N is
+    its sum, so trips are read once.
     """
-    total = clean.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    pairs = clean.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("est_trips"))
+    checkpoint_root(clean.sparkSession)
+    pairs = (
+        clean.groupBy("PULocationID", "DOLocationID")
+        .agg(F.count(F.lit(1)).alias("est_trips"))
+        .checkpoint()
+    )
+    total = pairs.agg(F.sum("est_trips").alias("n")).first()["n"] or 0
     return pairs.where(F.col("est_trips") >= F.lit(share * total))
 
 

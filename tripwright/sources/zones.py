@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.schema import ZONE_COLUMNS
 
 
+# Row counts of validated lookups, learnt by the validation job, so joins can
+# decide on broadcasting without counting again.
+KNOWN_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
 class ConflictingZonesError(ValueError):
     """One location ID has lookup rows that disagree."""
 
@@ -30,7 +37,8 @@ def load_zone_lookup(zones: DataFrame, max_conflicts_reported: int = 20) -> Data
     Columns are typed (LocationID bigint, the names as stored), identical
     repeats collapse, NULL IDs are dropped. An ID whose rows differ in any
     column raises ``ConflictingZonesError`` naming it. Names are never
-    trimmed or re-cased. This runs one small job over the lookup.
+    trimmed or re-cased. This runs one small job over the lookup, which also
+    records its row count for the broadcast decision of later joins.
     """
     lower = {f.name.lower(): f.name for f in zones.schema.fields}
     cols = []
@@ -42,16 +50,16 @@ def load_zone_lookup(zones: DataFrame, max_conflicts_reported: int = 20) -> Data
             (F.col(f"`{stored}`").try_cast(dtype) if stored else F.lit(None).cast(dtype)).alias(name)
         )
     typed = zones.select(*cols).where(F.col("LocationID").isNotNull()).distinct()
-    conflicts = (
-        typed.groupBy("LocationID")
-        .count()
-        .where(F.col("count") > 1)
-        .select("LocationID")
-        .orderBy("LocationID")
-        .limit(max_conflicts_reported)
-        .collect()
-    )
-    if conflicts:
-        ids = ", ".join(str(r.LocationID) for r in conflicts)
-        raise ConflictingZonesError(f"conflicting zone lookup rows for LocationID {ids}")
+    per_id = typed.groupBy("LocationID").agg(F.count(F.lit(1)).alias("_rows"))
+    summary = per_id.agg(
+        F.sum("_rows").alias("rows"), F.count(F.when(F.col("_rows") > 1, F.lit(1))).alias("conflicts")
+    ).first()
+    if summary["conflicts"]:
+        ids = (
+            per_id.where(F.col("_rows") > 1).select("LocationID").orderBy("LocationID")
+            .limit(max_conflicts_reported).collect()
+        )
+        listed = ", ".join(str(r.LocationID) for r in ids)
+        raise ConflictingZonesError(f"conflicting zone lookup rows for LocationID {listed}")
+    KNOWN_ROWS[typed] = summary["rows"] or 0
     return typed
