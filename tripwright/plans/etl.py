@@ -42,7 +42,7 @@ from tripwright.sinks.curated import read_curated, write_curated
 from tripwright.sinks.reports import write_reports
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
 from tripwright.sources.trips import read_drifted_trips
-from tripwright.sources.zones import load_zone_lookup, read_zones
+from tripwright.sources.zones import load_zone_file
 
 REPORT_NAMES = ("hourly_pickups", "top10_zones_daily", "weekly_revenue_vendor")
 
@@ -78,7 +78,7 @@ def run_etl(
     if curated_mode not in ("overwrite", "append"):
         raise ValueError(f"curated_mode must be overwrite or append, not {curated_mode!r}")
     trips = read_drifted_trips(spark, inputs)
-    lookup = load_zone_lookup(read_zones(spark, zone_path))
+    lookup = load_zone_file(spark, zone_path)
     enriched = enrich_zones(clean_trips(trips), lookup)
 
     held: DataFrame | None = None

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import enrich_zones
 from tripwright.sources.trips import month_path, read_drifted_trips
-from tripwright.sources.zones import load_zone_lookup, read_zones
+from tripwright.sources.zones import load_zone_file
 from tripwright.workspace import path_exists
 
 # The months the jobs read unless told otherwise: the first quarter of 2023.
@@ -54,7 +54,7 @@ def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     for name in ZONE_FILE_NAMES:
         path = f"{root.rstrip('/')}/{name}"
         if path_exists(spark, path):
-            return load_zone_lookup(read_zones(spark, path))
+            return load_zone_file(spark, path)
     raise FileNotFoundError(f"{root}: no zone lookup ({' or '.join(ZONE_FILE_NAMES)})")
 
 

@@ -10,13 +10,14 @@ from tripwright.sources.trips import (
     read_trips,
     schema_drift_report,
 )
-from tripwright.sources.zones import ConflictingZonesError, load_zone_lookup, read_zones
+from tripwright.sources.zones import ConflictingZonesError, load_zone_file, load_zone_lookup, read_zones
 
 __all__ = [
     "ConflictingZonesError",
     "MissingColumnsError",
     "MissingMonthsError",
     "conform_trips",
+    "load_zone_file",
     "load_zone_lookup",
     "month_path",
     "read_drifted_trips",

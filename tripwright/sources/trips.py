@@ -6,7 +6,8 @@ Parquet cannot read such files through one scan, not even with an explicit
 schema, so each file gets its own scan whose columns are matched to the target
 layout by name (ignoring case) and converted with ``try_cast``. The scans are
 then unioned by name. Finding the schemas costs one footer read per file on
-the driver; no rows are read before the plan runs.
+the driver (cached per file version, see ``metadata``); no rows are read
+before the plan runs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schema import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
+from tripwright.sources.metadata import parquet_schema
 from tripwright.workspace import path_exists
 
 # File name of one month of trips under a landing folder; {year} and {month}
@@ -108,7 +110,7 @@ def read_drifted_trips(
         raise ValueError("no trip files given")
     scans = []
     for label, path in labelled:
-        scan = conform_trips(spark.read.parquet(path), source=path)
+        scan = conform_trips(spark.read.schema(parquet_schema(spark, path)).parquet(path), source=path)
         if source_column is not None:
             scan = scan.withColumn(source_column, F.lit(label))
         scans.append(scan)
@@ -168,7 +170,7 @@ def schema_drift_report(
     target = {name.lower(): (name, dtype) for name, dtype in columns}
     rows = []
     for label, path in paths.items():
-        stored = {f.name.lower(): f for f in spark.read.parquet(path).schema.fields}
+        stored = {f.name.lower(): f for f in parquet_schema(spark, path).fields}
         for key, (name, dtype) in target.items():
             f = stored.get(key)
             if f is None:
