@@ -58,3 +58,24 @@ def test_watermark_split_and_windows_survive_restart(spark, sf001, tmp_root):
     assert_same(windows.select("window_start", "window_end", "PULocationID", "trip_count"),
                 duck(S.STREAMING_WINDOWED_ZONE_COUNTS_SQL, sf001))
     assert_same(J.late_report(spark, f"{tmp_root}/late"), duck(S.STREAMING_LATE_TRIP_REPORT_SQL, sf001))
+
+
+def test_landing_watcher_conforms_each_file_once(spark, sf001, tmp_root):
+    import shutil
+
+    from tripwright.streaming.landing import start_landing
+
+    landing = os.path.join(tmp_root, "landing")
+    os.makedirs(landing)
+    conformed, cp = os.path.join(tmp_root, "conformed"), os.path.join(tmp_root, "cp")
+    files = month_files(sf001)
+    for month in ("2023-01", "2023-02"):
+        query = start_landing(spark, landing + "/*.parquet", conformed, cp)
+        shutil.copy(files[month], landing)
+        query.processAllAvailable()
+        query.stop()
+    got = spark.read.option("recursiveFileLookup", "true").parquet(conformed)
+    assert sorted(r.source_month for r in got.select("source_month").distinct().collect()) == [
+        "yellow_tripdata_2023_01", "yellow_tripdata_2023_02"]
+    two_months = S.DRIFTED_MONTHS_SCAN_SQL.replace("FROM converted", "FROM converted WHERE source_month <> '2023-03'")
+    assert_same(got.drop("source_month"), duck(two_months, sf001))

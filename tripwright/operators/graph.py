@@ -52,9 +52,9 @@ _MASS = -(2**63)
 def pagerank(
     clean: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-13,
-    max_iter: int = 400,
-    checkpoint_every: int = 10,
+    rel_tol: float = 1e-6,
+    max_iter: int = 500,
+    checkpoint_every: int = 20,
 ) -> DataFrame:
     """PageRank of locations over trip flows; scores sum to 1.
 
@@ -73,8 +73,11 @@ def pagerank(
       dangling sum.
 
     All edge tables are linear in nodes plus edges. Steps are chained in
-    blocks of ``checkpoint_every`` and each block is checkpointed; iteration
-    stops when one step changes the ranks by less than ``tol`` in L1.
+    blocks of ``checkpoint_every`` and each block is checkpointed. A step
+    contracts the error by ``d``, so after a step that changed the ranks by
+    delta (L1) every score is within delta * d / (1 - d) of the fixed point,
+    and every score is at least (1 - d) / N; iteration stops once that bound
+    is ten times below ``rel_tol`` relative to the smallest possible score.
     """
     checkpoint_root(clean.sparkSession)
     pairs = flow_pairs(clean)
@@ -121,6 +124,7 @@ def pagerank(
             "node", (F.col("b") + F.lit(damping) * F.coalesce(F.col("_c"), F.lit(0.0))).alias("r")
         )
 
+    tol = 0.1 * rel_tol * (1.0 - damping) ** 2 / (damping * n)
     done = 0
     while done < max_iter:
         block = min(checkpoint_every, max_iter - done)

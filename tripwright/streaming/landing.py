@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,3 +89,34 @@ def update_log_writer(updates_path: str):
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     return write
+
+
+def start_landing(
+    spark: SparkSession,
+    landing_glob: str,
+    conformed_root: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Watch a landing folder and conform each new trip file as it arrives.
+
+    The stream lists new files by path only (the file contents are never
+    read by this query); each micro-batch conforms its few files with the
+    batch reader, in name order, labelled by file name. The source's progress
+    is checkpointed and conforming a file twice is a no-op, so a restart
+    neither skips nor doubles a file.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        paths = sorted(r.path for r in batch.select("path").collect())
+        for path in paths:
+            label = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0]
+            conform_landed_file(batch.sparkSession, path, conformed_root, label)
+
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing_glob)
+        .select("path")
+    )
+    return listing.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
