@@ -20,7 +20,7 @@ def flow_trips(spark):
     return spark.createDataFrame(rows, "PULocationID int, DOLocationID int")
 
 
-def _reference_pagerank(edges, nodes, d=0.85):
+def _power_iteration(edges, nodes, d=0.85):
     idx = {v: i for i, v in enumerate(nodes)}
     n = len(nodes)
     w = np.zeros((n, n))
@@ -38,7 +38,7 @@ def _reference_pagerank(edges, nodes, d=0.85):
 
 def test_pagerank_matches_power_iteration(flow_trips):
     nodes = sorted({u for u, _, _ in FLOWS} | {v for _, v, _ in FLOWS if v is not None})
-    want = _reference_pagerank(FLOWS, nodes)
+    want = _power_iteration(FLOWS, nodes)
     got = {r.LocationID: r.score for r in pagerank(flow_trips).collect()}
     assert got.keys() == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
@@ -46,7 +46,7 @@ def test_pagerank_matches_power_iteration(flow_trips):
         assert abs(got[v] - want[v]) <= 1e-6 * want[v]
 
 
-def _reference_components(edges, nodes, threshold):
+def _union_find(edges, nodes, threshold):
     weight = {}
     for u, v, c in edges:
         if u is None or v is None or u == v:
@@ -71,6 +71,6 @@ def _reference_components(edges, nodes, threshold):
 def test_components_match_union_find(flow_trips, share):
     nodes = sorted({u for u, _, _ in FLOWS} | {v for _, v, _ in FLOWS if v is not None})
     n = sum(c for _, _, c in FLOWS)
-    want = _reference_components(FLOWS, nodes, share * n)
+    want = _union_find(FLOWS, nodes, share * n)
     got = {r.LocationID: r.component for r in connected_components(flow_trips, min_share=share).collect()}
     assert got == want

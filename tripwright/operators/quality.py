@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions import month_text, seconds_between, wall_clock_micros
+from tripwright.functions import month_text, wall_clock_micros
 from tripwright.operators.enrichment import zone_roles
 from tripwright.schema import DROPOFF_TS, PICKUP_TS, TRIP_NAMES
 
@@ -258,8 +258,3 @@ def passenger_count_distribution(converted: DataFrame) -> DataFrame:
     counts = converted.groupBy(SOURCE, "passenger_count").agg(F.count(F.lit(1)).alias("trips"))
     w = Window.partitionBy(SOURCE)
     return counts.withColumn("share", F.col("trips") / F.sum("trips").over(w))
-
-
-def duration_seconds(df: DataFrame) -> Column:
-    """Whole wall-clock seconds from pickup to drop-off."""
-    return seconds_between(PICKUP_TS, DROPOFF_TS)

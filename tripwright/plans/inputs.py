@@ -49,15 +49,20 @@ def converted_trips(
     return read_drifted_trips(spark, month_files(root, months), source_column=source_column)
 
 
-def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """The validated zone lookup of a data root."""
+def zone_file(spark: SparkSession, root: str) -> str:
+    """Path of the zone lookup file of a data root (Parquet preferred over CSV)."""
     for name in ZONE_FILE_NAMES:
         path = f"{root.rstrip('/')}/{name}"
         if path_exists(spark, path):
-            return load_zone_file(spark, path)
+            return path
     raise FileNotFoundError(f"{root}: no zone lookup ({' or '.join(ZONE_FILE_NAMES)})")
 
 
+def zone_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The validated zone lookup of a data root."""
+    return load_zone_file(spark, zone_file(spark, root))
+
+
 def clean(
     spark: SparkSession,
     root: str,

@@ -29,6 +29,7 @@ from tripwright.plans.inputs import (
     enriched,
     month_files,
     redelivery_path,
+    zone_file,
     zone_lookup,
 )
 from tripwright.sinks.curated import read_curated, restate_days, write_curated
@@ -42,17 +43,6 @@ from tripwright.workspace import new_run_dir
 SOURCE = "source_month"
 
 
-def _zone_file(spark: SparkSession, root: str) -> str:
-    from tripwright.plans.inputs import ZONE_FILE_NAMES
-    from tripwright.workspace import path_exists
-
-    for name in ZONE_FILE_NAMES:
-        path = f"{root.rstrip('/')}/{name}"
-        if path_exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{root}: no zone lookup")
-
-
 # Scans and the lookup ---------------------------------------------------------
 
 
@@ -132,14 +122,14 @@ def weekly_revenue_vendor_by_week_year(spark: SparkSession, root: str) -> DataFr
 def taxi_etl_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the job into a fresh folder; return the curated dataset as read back."""
     out = new_run_dir(spark, "etl")
-    run_etl(spark, month_files(root), _zone_file(spark, root), f"{out}/curated", f"{out}/reports")
+    run_etl(spark, month_files(root), zone_file(spark, root), f"{out}/curated", f"{out}/reports")
     return read_curated(spark, f"{out}/curated")
 
 
 def report_datasets_write(spark: SparkSession, root: str) -> DataFrame:
     """Run the job; return each report folder's row count as read back."""
     out = new_run_dir(spark, "etl")
-    run_etl(spark, month_files(root), _zone_file(spark, root), f"{out}/curated", f"{out}/reports")
+    run_etl(spark, month_files(root), zone_file(spark, root), f"{out}/curated", f"{out}/reports")
     return read_report_counts(spark, f"{out}/reports", list(REPORT_NAMES))
 
 
@@ -181,7 +171,7 @@ def warehouse_publish(
     """
     out = new_run_dir(spark, "etl")
     result = run_etl(
-        spark, month_files(root), _zone_file(spark, root), f"{out}/curated", f"{out}/reports",
+        spark, month_files(root), zone_file(spark, root), f"{out}/curated", f"{out}/reports",
         warehouse=settings,
     )
     if result.published is None:
@@ -192,7 +182,7 @@ def warehouse_publish(
 def curated_date_range_read(spark: SparkSession, root: str) -> DataFrame:
     """Run the job, then read back pickup dates 2023-02-10..2023-02-16 only."""
     out = new_run_dir(spark, "etl")
-    run_etl(spark, month_files(root), _zone_file(spark, root), f"{out}/curated", f"{out}/reports")
+    run_etl(spark, month_files(root), zone_file(spark, root), f"{out}/curated", f"{out}/reports")
     return read_curated(spark, f"{out}/curated", first="2023-02-10", last="2023-02-16")
 
 
