@@ -9,6 +9,13 @@ from tripwright.plans import jobs, streaming_jobs
 from tripwright.plans import sql as S
 
 CASES = {
+    "scan_trips": (jobs.scan_trips, S.SCAN_TRIPS_SQL),
+    "scan_zones": (jobs.scan_zones, S.SCAN_ZONES_SQL),
+    "filter_passengers": (jobs.filter_passengers, S.FILTER_PASSENGERS_SQL),
+    "filter_distance": (jobs.filter_distance, S.FILTER_DISTANCE_SQL),
+    "filter_fare": (jobs.filter_fare, S.FILTER_FARE_SQL),
+    "join_pickup_zone": (jobs.join_pickup_zone, S.JOIN_PICKUP_ZONE_SQL),
+    "join_dropoff_zone": (jobs.join_dropoff_zone, S.JOIN_DROPOFF_ZONE_SQL),
     "curated_write_overwrite": (jobs.curated_write_overwrite, S.CURATED_WRITE_OVERWRITE_SQL),
     "curated_write_append": (jobs.curated_write_append, S.CURATED_WRITE_APPEND_SQL),
     "curated_restatement_dynamic_overwrite": (

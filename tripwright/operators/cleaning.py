@@ -29,6 +29,11 @@ def _rules() -> list[tuple[str, Column]]:
     ]
 
 
+def passes_rule(reason: str) -> Column:
+    """True for a trip that passes the one rule named ``reason``."""
+    return ~dict(_rules())[reason]
+
+
 def valid_trip() -> Column:
     """True for a trip that passes every rule (never NULL)."""
     pc, td, fa = F.col("passenger_count"), F.col("trip_distance"), F.col("fare_amount")

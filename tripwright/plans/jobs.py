@@ -19,7 +19,7 @@ from tripwright.operators import models as M
 from tripwright.operators import quality as Q
 from tripwright.operators import reports as R
 from tripwright.operators import sketches as K
-from tripwright.operators.cleaning import rejected_trips
+from tripwright.operators.cleaning import passes_rule, rejected_trips
 from tripwright.operators.enrichment import enrich_zones
 from tripwright.plans.etl import REPORT_NAMES, run_etl
 from tripwright.plans.inputs import (
@@ -35,7 +35,8 @@ from tripwright.plans.inputs import (
 from tripwright.sinks.curated import read_curated, restate_days, write_curated
 from tripwright.sinks.reports import read_report_counts
 from tripwright.sinks.warehouse import WarehouseSettings
-from tripwright.sources.trips import read_drifted_trips, read_months, schema_drift_report
+from tripwright.sources.trips import read_drifted_trips, read_months, read_trips, schema_drift_report
+from tripwright.sources.zones import read_zones
 from tripwright.operators.cleaning import clean_trips
 from tripwright.schema import CURATED_NAMES, TRIP_NAMES
 from tripwright.workspace import new_run_dir
@@ -66,9 +67,49 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return schema_drift_report(spark, month_files(root))
 
 
+def scan_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Plain multi-file read of the months that share one layout (February, March)."""
+    files = month_files(root, ["2023-02", "2023-03"])
+    return read_trips(spark, list(files.values()))
+
+
+def scan_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The zone lookup as stored, before validation."""
+    return read_zones(spark, zone_file(spark, root))
+
+
 # Cleaning and enrichment ------------------------------------------------------
 
 
+def _one_rule(spark: SparkSession, root: str, reason: str) -> DataFrame:
+    return converted_trips(spark, root).where(passes_rule(reason))
+
+
+def filter_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Converted trips with a known passenger_count above zero (that rule alone)."""
+    return _one_rule(spark, root, "passenger_count")
+
+
+def filter_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Converted trips with a known, non-NaN trip_distance above zero (that rule alone)."""
+    return _one_rule(spark, root, "trip_distance")
+
+
+def filter_fare(spark: SparkSession, root: str) -> DataFrame:
+    """Converted trips with a known, non-NaN, non-negative fare (that rule alone)."""
+    return _one_rule(spark, root, "fare_amount")
+
+
+def join_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trips with pickup borough and zone only."""
+    return enriched(spark, root, dropoff=False)
+
+
+def join_dropoff_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trips with drop-off borough and zone only."""
+    return enriched(spark, root, pickup=False)
+
+
 def clean_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return clean(spark, root)
 

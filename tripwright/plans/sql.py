@@ -557,3 +557,26 @@ FROM judged WHERE NOT coalesce(late, false) GROUP BY ALL"""
 STREAMING_LATE_TRIP_REPORT_SQL = _WATERMARKED + """SELECT source_month,
   strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS late_rows
 FROM judged WHERE late GROUP BY ALL"""
+
+
+# Single operators -----------------------------------------------------------------
+
+SCAN_TRIPS_SQL = """SELECT * FROM yellow_tripdata_2023_02
+UNION ALL
+SELECT * FROM yellow_tripdata_2023_03"""
+
+SCAN_ZONES_SQL = "SELECT * FROM taxi_zone_lookup"
+
+FILTER_PASSENGERS_SQL = _with(CONVERTED_CTE) + f"SELECT {TRIP_COLS} FROM converted WHERE passenger_count > 0"
+
+FILTER_DISTANCE_SQL = _with(CONVERTED_CTE) + (
+    f"SELECT {TRIP_COLS} FROM converted WHERE trip_distance > 0 AND NOT isnan(trip_distance)"
+)
+
+FILTER_FARE_SQL = _with(CONVERTED_CTE) + (
+    f"SELECT {TRIP_COLS} FROM converted WHERE fare_amount >= 0 AND NOT isnan(fare_amount)"
+)
+
+JOIN_PICKUP_ZONE_SQL = _ENRICHED + f"SELECT {CLEAN_COLS}, PU_Borough, PU_Zone FROM enriched"
+
+JOIN_DROPOFF_ZONE_SQL = _ENRICHED + f"SELECT {CLEAN_COLS}, DO_Borough, DO_Zone FROM enriched"
