@@ -38,7 +38,7 @@ from tripwright.operators.reports import (
     top_zones_daily,
     weekly_revenue_vendor,
 )
-from tripwright.sinks.curated import read_curated, write_curated
+from tripwright.sinks.curated import read_curated, write_curated, write_rejected
 from tripwright.sinks.reports import write_reports
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
 from tripwright.sources.trips import read_drifted_trips
@@ -71,8 +71,13 @@ def run_etl(
     reports_out: str,
     warehouse: WarehouseSettings | None = None,
     curated_mode: str = "overwrite",
+    rejected_out: str | None = None,
 ) -> EtlResult:
-    """Run the whole job once; see the module docstring for the order of work."""
+    """Run the whole job once; see the module docstring for the order of work.
+
+    With ``rejected_out``, the trips cleaning drops are first quarantined
+    there with their reasons, and the counts are checked to add up.
+    """
     settings = warehouse or WarehouseSettings()
     settings.validate()
     if curated_mode not in ("overwrite", "append"):
@@ -82,6 +87,8 @@ def run_etl(
     enriched = enrich_zones(clean_trips(trips), lookup)
 
     held: DataFrame | None = None
+    if rejected_out:
+        write_rejected(trips, rejected_out)
     try:
         if curated_mode == "overwrite":
             write_curated(enriched, curated_out, mode="overwrite")
@@ -109,6 +116,7 @@ def _parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--curated_out", required=True)
     p.add_argument("--aggregates_out", required=True)
     p.add_argument("--curated_mode", default="overwrite", choices=["overwrite", "append"])
+    p.add_argument("--rejected_out", default=None, help="folder for the trips cleaning drops")
     p.add_argument("--write_warehouse", default=os.getenv("WAREHOUSE_ENABLED", "false"))
     p.add_argument("--warehouse_format", default=os.getenv("WAREHOUSE_FORMAT", "snowflake"))
     p.add_argument("--warehouse_option", action="append", default=[], metavar="KEY=VALUE")
@@ -137,6 +145,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.aggregates_out,
             warehouse=settings,
             curated_mode=args.curated_mode,
+            rejected_out=args.rejected_out,
         )
     finally:
         spark.stop()

@@ -19,7 +19,7 @@ from tripwright.operators import models as M
 from tripwright.operators import quality as Q
 from tripwright.operators import reports as R
 from tripwright.operators import sketches as K
-from tripwright.operators.cleaning import passes_rule, rejected_trips
+from tripwright.operators.cleaning import passes_rule
 from tripwright.operators.enrichment import enrich_zones
 from tripwright.plans.etl import REPORT_NAMES, run_etl
 from tripwright.plans.inputs import (
@@ -32,7 +32,7 @@ from tripwright.plans.inputs import (
     zone_file,
     zone_lookup,
 )
-from tripwright.sinks.curated import read_curated, restate_days, write_curated
+from tripwright.sinks.curated import read_curated, restate_days, write_curated, write_rejected
 from tripwright.sinks.reports import read_report_counts
 from tripwright.sinks.warehouse import WarehouseSettings
 from tripwright.sources.trips import read_drifted_trips, read_months, read_trips, schema_drift_report
@@ -115,7 +115,11 @@ def clean_trips_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return rejected_trips(converted_trips(spark, root, source_column=SOURCE), keep=(SOURCE,))
+    """Quarantine the quarter's rejected trips in their own folder; return them as read back."""
+    path = f"{new_run_dir(spark, 'rejected')}/rejected"
+    write_rejected(converted_trips(spark, root, source_column=SOURCE), path, source_column=SOURCE)
+    back = spark.read.parquet(path)
+    return back.select(*TRIP_NAMES, SOURCE, "reason")
 
 
 def enrich_zones_job(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +203,8 @@ def curated_restatement_dynamic_overwrite(spark: SparkSession, root: str) -> Dat
     write_curated(enriched(spark, root, months=["2023-02"]), path)
     reissue = read_drifted_trips(spark, [redelivery_path(root, "2023-02")])
     restated = enrich_zones(clean_trips(reissue), zone_lookup(spark, root))
-    restate_days(restated, path, RESTATED_DAYS)
+    other_days = restate_days(restated, path, RESTATED_DAYS)
+    other_days.write.mode("overwrite").parquet(f"{path}_reissue_other_days")
     return read_curated(spark, path)
 
 

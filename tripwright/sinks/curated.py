@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwright.operators.cleaning import rejected_trips, valid_trip
 from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA
+from tripwright.sources.trips import conform_trips
 from tripwright.workspace import path_exists
 
 
@@ -115,3 +117,23 @@ def restate_days(
         .groupBy("pickup_date")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def write_rejected(trips: DataFrame, path: str, source_column: str | None = None) -> dict[str, int]:
+    """Quarantine the trips cleaning drops, with their first broken rule, at ``path``.
+
+    Rejected rows are written apart from the clean trips (Parquet, by reason).
+    Returns the input, clean and rejected counts from one aggregation over
+    the input and checks that clean plus rejected equals input and that the
+    written folder holds every rejected row.
+    """
+    keep = (source_column,) if source_column else ()
+    rejected_trips(trips, keep=keep).write.mode("overwrite").partitionBy("reason").parquet(path)
+    counts = conform_trips(trips, keep=keep).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(valid_trip(), F.lit(1))).alias("clean")
+    ).first()
+    written = trips.sparkSession.read.parquet(path).count()
+    result = {"input": counts["rows"], "clean": counts["clean"], "rejected": written}
+    if result["clean"] + result["rejected"] != result["input"]:
+        raise RuntimeError(f"rows unaccounted for while quarantining: {result}")
+    return result
