@@ -135,3 +135,20 @@ def test_etl_rerun_replaces_everything(spark, sf001, tmp_root):
     second = sorted((tuple(r) for r in read_curated(spark, curated).collect()), key=repr)
     assert first == second
     assert sorted(os.listdir(reports)) == ["hourly_pickups", "top10_zones_daily", "weekly_revenue_vendor"]
+
+
+def test_credentials_masked_in_plans(spark, sf001):
+    from tripwright.plans.etl import build_reports
+
+    # Made-up secret, for the test only; Derby without authentication ignores it.
+    secret = "made-up-secret-7f3a"
+    base = _derby()
+    settings = WarehouseSettings(enabled="true", fmt="jdbc", options={**base.options, "user": "app"},
+                                 password=secret)
+    reports = {"weekly_revenue_vendor": build_reports(enriched(spark, sf001))["weekly_revenue_vendor"]}
+    published = publish_reports(spark, reports, settings)
+    jvm = spark.sparkContext._jvm
+    plan = jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        published._jdf.queryExecution(), "extended")
+    assert published.count() == 1
+    assert secret not in plan
