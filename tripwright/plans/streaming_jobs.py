@@ -44,6 +44,7 @@ def _windows(spark: SparkSession):
 
 
 def streaming_curated_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the quarter into the curated dataset (exactly once); return it as read back."""
     lookup = zone_lookup(spark, root)
     run = _run(spark, root, "stream-curated", lambda c, r: J.start_curated_ingest(
         spark, c, lookup, f"{r}/curated", f"{r}/checkpoint"))
@@ -51,6 +52,7 @@ def streaming_curated_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Running hourly pickups per zone; the final state after the quarter."""
     lookup = zone_lookup(spark, root)
     run = _run(spark, root, "stream-hourly", lambda c, r: J.start_hourly_pickups(
         spark, c, lookup, f"{r}/updates", f"{r}/checkpoint"))
@@ -58,6 +60,7 @@ def streaming_hourly_pickups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_weekly_revenue_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Running exact weekly revenue per vendor; the final state after the quarter."""
     run = _run(spark, root, "stream-weekly", lambda c, r: J.start_weekly_revenue_vendor(
         spark, c, f"{r}/updates", f"{r}/checkpoint"))
     out = latest_rows(spark, f"{run}/updates", ["vendor_name", "week_of_year"], ["total_revenue"])
@@ -65,6 +68,7 @@ def streaming_weekly_revenue_vendor(spark: SparkSession, root: str) -> DataFrame
 
 
 def streaming_windowed_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly windows per location under a two-hour watermark; open windows included."""
     run = _run(spark, root, "stream-windows", _split(spark), _windows(spark))
     return latest_rows(
         spark, f"{run}/updates", ["window_start", "PULocationID"], ["window_end", "trip_count"]
@@ -72,11 +76,13 @@ def streaming_windowed_zone_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_late_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the two-hour watermark drops, per delivering file and pickup month."""
     run = _run(spark, root, "stream-late", _split(spark))
     return J.late_report(spark, f"{run}/late")
 
 
 def streaming_dedup_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct converted row once, first delivery kept, across the quarter."""
     run = _run(spark, root, "stream-dedup", lambda c, r: J.start_dedup_trips(
         spark, c, f"{r}/dedup", f"{r}/checkpoint"))
     return spark.read.parquet(f"{run}/dedup")
