@@ -395,8 +395,9 @@ def exact_duration_percentiles(
         by, seconds_between(PICKUP_TS, DROPOFF_TS).alias("_d")
     )
     hist = rows.groupBy(by, "_d").agg(_count().alias("_c"))
-    w_cum = Window.partitionBy(by).orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(by)
+    ordered = Window.partitionBy(by).orderBy("_d")
+    w_cum = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cum = hist.withColumns({"_cum": F.sum("_c").over(w_cum), "_n": F.sum("_c").over(w_all)})
     scale = 1_000_000
     aggs = [F.first("_n").alias("trips")]

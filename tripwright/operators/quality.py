@@ -100,38 +100,38 @@ def voided_trip_pairs(converted: DataFrame) -> DataFrame:
 
     A twin shares the file, vendor, times, locations and distance and carries
     the negated fare and total. Instead of joining voids to originals, every
-    candidate row is keyed by its trip and absolute amounts and the keys are
-    counted in one aggregation: a void is matched when its key also holds an
-    original. Keys with a NULL part never match.
+    row is keyed by its trip and absolute amounts and the keys are counted in
+    one aggregation over one scan: a void is matched when its key also holds
+    an original. Rows whose key has a NULL part never match; they are all
+    counted under one empty key per file, so every file gets a row.
     """
     fare, total = F.col("fare_amount"), F.col("total_amount")
-    is_void = total < 0
-    key_known = F.lit(True)
+    is_void = F.coalesce(total < 0, F.lit(False))
+    complete = F.lit(True)
     for k in (*_TWIN_KEYS, "fare_amount", "total_amount"):
-        key_known = key_known & F.col(k).isNotNull()
-    candidates = converted.where((total != 0) & key_known).select(
+        complete = complete & F.col(k).isNotNull()
+    matchable = complete & (total != 0)
+
+    def keyed(value: Column, name: str) -> Column:
+        return F.when(matchable, value).alias(name)
+
+    rows = converted.select(
         SOURCE,
-        *_TWIN_KEYS,
-        F.when(is_void, -fare).otherwise(fare).alias("_fare"),
-        F.when(is_void, -total).otherwise(total).alias("_total"),
+        matchable.alias("_matchable"),
+        *[keyed(F.col(k), k) for k in _TWIN_KEYS],
+        keyed(F.when(is_void, -fare).otherwise(fare), "_fare"),
+        keyed(F.when(is_void, -total).otherwise(total), "_total"),
         F.when(is_void, 1).otherwise(0).alias("_void"),
+        F.when(matchable & ~is_void, 1).otherwise(0).alias("_original"),
     )
-    per_key = candidates.groupBy(SOURCE, *_TWIN_KEYS, "_fare", "_total").agg(
-        F.sum("_void").alias("voids"), F.sum(1 - F.col("_void")).alias("originals")
-    )
-    matched = per_key.groupBy(SOURCE).agg(
-        F.sum(F.when(F.col("originals") > 0, F.col("voids")).otherwise(0)).alias("matched")
-    )
-    voids = converted.groupBy(SOURCE).agg(_count_if(is_void).alias("void_rows"))
-    return (
-        voids.join(matched, SOURCE, "left")
-        .select(
-            SOURCE,
-            "void_rows",
-            F.coalesce(F.col("matched"), F.lit(0)).cast("bigint").alias("matched"),
-        )
-        .withColumn("unmatched", F.col("void_rows") - F.col("matched"))
+    per_key = rows.groupBy(SOURCE, "_matchable", *_TWIN_KEYS, "_fare", "_total").agg(
+        F.sum("_void").alias("voids"), F.sum("_original").alias("originals")
     )
+    twin = F.col("_matchable") & (F.col("originals") > 0)
+    return per_key.groupBy(SOURCE).agg(
+        F.sum("voids").cast("bigint").alias("void_rows"),
+        F.sum(F.when(twin, F.col("voids")).otherwise(0)).cast("bigint").alias("matched"),
+    ).withColumn("unmatched", F.col("void_rows") - F.col("matched"))
 
 
 def deduplicate_trips(df: DataFrame) -> DataFrame:
