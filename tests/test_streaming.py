@@ -79,3 +79,18 @@ def test_landing_watcher_conforms_each_file_once(spark, sf001, tmp_root):
         "yellow_tripdata_2023_01", "yellow_tripdata_2023_02"]
     two_months = S.DRIFTED_MONTHS_SCAN_SQL.replace("FROM converted", "FROM converted WHERE source_month <> '2023-03'")
     assert_same(got.drop("source_month"), duck(two_months, sf001))
+
+
+def test_ingest_service_appends_landed_files(spark, sf001, tmp_root):
+    import shutil
+
+    from tripwright.streaming.service import run
+
+    landing = os.path.join(tmp_root, "landing")
+    os.makedirs(landing)
+    for path in month_files(sf001).values():
+        shutil.copy(path, landing)
+    work = os.path.join(tmp_root, "work")
+    run(spark, landing + "/*.parquet", f"{sf001}/taxi_zone_lookup.parquet", work,
+        trigger_seconds=1, timeout_seconds=60)
+    assert_same(read_curated(spark, f"{work}/curated"), duck(S.ENRICH_ZONES_SQL, sf001))

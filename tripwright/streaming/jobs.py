@@ -40,17 +40,28 @@ def _clean_stream(spark: SparkSession, conformed_root: str) -> DataFrame:
 
 
 def start_curated_ingest(
-    spark: SparkSession, conformed_root: str, lookup: DataFrame, curated: str, checkpoint: str
+    spark: SparkSession,
+    conformed_root: str,
+    lookup: DataFrame,
+    curated: str,
+    checkpoint: str,
+    trigger_seconds: float | None = None,
 ) -> StreamingQuery:
-    """Clean, enrich (static lookup, broadcast) and append trips to the curated dataset."""
+    """Clean, enrich (static lookup, broadcast) and append trips to the curated dataset.
+
+    ``trigger_seconds`` sets a processing-time trigger for a long-running
+    service; by default each batch starts as soon as the previous one ends.
+    """
     enriched = enrich_zones(_clean_stream(spark, conformed_root), lookup).select(*CURATED_NAMES)
-    return (
+    writer = (
         enriched.writeStream.format("parquet")
         .partitionBy("pickup_date")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .start(curated)
     )
+    if trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start(curated)
 
 
 def start_hourly_pickups(

@@ -97,6 +97,7 @@ def start_landing(
     conformed_root: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    trigger_seconds: float | None = None,
 ) -> StreamingQuery:
     """Watch a landing folder and conform each new trip file as it arrives.
 
@@ -119,4 +120,7 @@ def start_landing(
         .load(landing_glob)
         .select("path")
     )
-    return listing.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
+    writer = listing.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
