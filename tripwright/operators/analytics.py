@@ -22,7 +22,9 @@ from tripwright.functions import (
     hour_start,
     iso_week_year,
     month_text,
+    plus_hours,
     seconds_between,
+    wall_clock_micros,
     week_start,
 )
 from tripwright.operators.enrichment import zone_roles
@@ -154,16 +156,25 @@ def month_to_date_revenue_vendor(clean: DataFrame) -> DataFrame:
 
 
 def zone_month_over_month(enriched: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Pickups per named zone for each listed month (0 if none), with the change from the month before."""
+    """Pickups per named zone for each listed month (0 if none), with the change from the month before.
+
+    Counts are gathered per zone into a map of at most ``len(months)``
+    entries, so every zone gets every month from one aggregation, without
+    joining the counts back to a grid.
+    """
     tagged = enriched.withColumn("pickup_month", month_text(PICKUP_TS)).where(
         F.col("pickup_month").isin(*months) & F.col("PU_Zone").isNotNull()
     )
     counts = tagged.groupBy("PU_Zone", "pickup_month").agg(_count().alias("_n"))
-    grid = counts.select("PU_Zone").distinct().select(
-        "PU_Zone", F.explode(F.array(*[F.lit(m) for m in months])).alias("pickup_month")
+    per_zone = counts.groupBy("PU_Zone").agg(
+        F.map_from_entries(F.collect_list(F.struct("pickup_month", "_n"))).alias("_by_month")
     )
-    full = grid.join(counts, ["PU_Zone", "pickup_month"], "left").withColumn(
-        "trips", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    full = per_zone.select(
+        "PU_Zone",
+        "_by_month",
+        F.explode(F.array(*[F.lit(m) for m in months])).alias("pickup_month"),
+    ).withColumn(
+        "trips", F.coalesce(F.element_at("_by_month", F.col("pickup_month")), F.lit(0)).cast("bigint")
     )
     w = Window.partitionBy("PU_Zone").orderBy("pickup_month")
     prev = F.lag("trips").over(w)
@@ -241,22 +252,33 @@ def hourly_dropoffs(enriched: DataFrame) -> DataFrame:
 
 
 def hourly_pickups_dense(enriched: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Pickups per named zone and hour with every hour from ``first`` to ``last`` present (zeros filled)."""
+    """Pickups per named zone and hour with every hour from ``first`` to ``last`` present (zeros filled).
+
+    Counts are gathered per zone into a map keyed by hour offset (at most
+    one entry per hour of the range, whatever the number of trips), and each
+    zone's hours are generated from it, so the trips are aggregated once and
+    no grid is joined back.
+    """
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    hours = int((end - start).total_seconds() // 3600)
     lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    origin = wall_clock_micros(lo)
+    offset = F.floor((wall_clock_micros(PICKUP_TS) - origin) / F.lit(3_600_000_000.0)).cast("int")
     rows = enriched.where(
         F.col("PU_Zone").isNotNull() & (F.col(PICKUP_TS) >= lo) & (F.col(PICKUP_TS) < hi)
     )
-    counts = rows.groupBy("PU_Zone", hour_start(PICKUP_TS).alias("hour_start")).agg(
-        _count().alias("_n")
+    counts = rows.groupBy("PU_Zone", offset.alias("_h")).agg(_count().alias("_n"))
+    per_zone = counts.groupBy("PU_Zone").agg(
+        F.map_from_entries(F.collect_list(F.struct("_h", "_n"))).alias("_by_hour")
     )
-    last_hour = F.lit(end - dt.timedelta(hours=1)).cast("timestamp_ntz")
-    grid = counts.select("PU_Zone").distinct().select(
-        "PU_Zone", F.explode(F.sequence(lo, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    grid = per_zone.select(
+        "PU_Zone", "_by_hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_h")
     )
-    return grid.join(counts, ["PU_Zone", "hour_start"], "left").select(
-        "PU_Zone", "hour_start", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("trip_count")
+    return grid.select(
+        "PU_Zone",
+        plus_hours(lo, F.col("_h")).alias("hour_start"),
+        F.coalesce(F.element_at("_by_hour", F.col("_h")), F.lit(0)).cast("bigint").alias("trip_count"),
     )
 
 

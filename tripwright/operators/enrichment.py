@@ -36,12 +36,6 @@ def zone_roles(
     return side
 
 
-def _attach(trips: DataFrame, side: DataFrame, id_col: str, prefix: str) -> DataFrame:
-    key = f"_{prefix}_location"
-    role = side.toDF(key, f"{prefix}_Borough", f"{prefix}_Zone")
-    return trips.join(role, F.col(id_col).cast("bigint") == F.col(key), "left").drop(key)
-
-
 def enrich_zones(
     clean: DataFrame,
     lookup: DataFrame,
@@ -56,9 +50,17 @@ def enrich_zones(
     pickup zones pass ``dropoff=False`` and skip the second join.
     """
     side = zone_roles(lookup, broadcast_max_rows)
-    out = clean
-    if pickup:
-        out = _attach(out, side, "PULocationID", "PU")
-    if dropoff:
-        out = _attach(out, side, "DOLocationID", "DO")
-    return out
+    out, names = clean, [F.col(c) for c in clean.columns]
+    roles = [("PU", "PULocationID", pickup), ("DO", "DOLocationID", dropoff)]
+    for prefix, id_col, wanted in roles:
+        if not wanted:
+            continue
+        # Both roles join the same side under different aliases, so Spark
+        # builds and broadcasts the lookup once and reuses it.
+        role = side.alias(prefix)
+        out = out.join(role, F.col(id_col).cast("bigint") == F.col(f"{prefix}.LocationID"), "left")
+        names += [
+            F.col(f"{prefix}.Borough").alias(f"{prefix}_Borough"),
+            F.col(f"{prefix}.Zone").alias(f"{prefix}_Zone"),
+        ]
+    return out.select(*names)
