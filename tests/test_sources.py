@@ -106,3 +106,27 @@ def test_conflicting_zone_rows_fail_naming_the_id(spark):
     )
     with pytest.raises(ConflictingZonesError, match="LocationID 7"):
         load_zone_lookup(zones)
+
+
+def test_month_folder_with_mixed_layouts(spark, drifted_pair, tmp_root):
+    import shutil
+
+    a, b = drifted_pair
+    folder = os.path.join(tmp_root, "month")
+    os.makedirs(folder)
+    shutil.copy(a, os.path.join(folder, "part-0.parquet"))
+    shutil.copy(b, os.path.join(folder, "part-1.parquet"))
+    got = read_drifted_trips(spark, {"2023-01": folder}, source_column="source_month")
+    assert _rows(got.drop("source_month")) == _rows(read_drifted_trips(spark, [a, b]))
+    assert {r.source_month for r in got.collect()} == {"2023-01"}
+
+
+def test_month_folder_with_one_layout(spark, drifted_pair, tmp_root):
+    import shutil
+
+    a, _ = drifted_pair
+    folder = os.path.join(tmp_root, "month")
+    os.makedirs(folder)
+    shutil.copy(a, os.path.join(folder, "part-0.parquet"))
+    shutil.copy(a, os.path.join(folder, "part-1.parquet"))
+    assert read_drifted_trips(spark, [folder]).count() == 4

@@ -53,3 +53,22 @@ def remembered(spark: SparkSession, path: str, kind: str):
 def remember(spark: SparkSession, path: str, kind: str, value) -> None:
     with _LOCK:
         _FACTS[(kind, file_version(spark, path))] = value
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files under a folder (recursively), skipping hidden and marker files."""
+    fs, hpath = hadoop_fs(spark, path)
+    found = fs.listFiles(hpath, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        rel = str(status.getPath().toUri().getPath())[len(str(hpath.toUri().getPath())):]
+        if any(part.startswith(("_", ".")) for part in rel.split("/") if part):
+            continue
+        files.append(str(status.getPath()))
+    return sorted(files)

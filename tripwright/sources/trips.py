@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schema import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
-from tripwright.sources.metadata import parquet_schema
+from tripwright.sources.metadata import is_folder, parquet_files, parquet_schema
 from tripwright.workspace import path_exists
 
 # File name of one month of trips under a landing folder; {year} and {month}
@@ -110,16 +110,44 @@ def read_drifted_trips(
         raise ValueError("no trip files given")
     scans = []
     for label, path in labelled:
-        scan = conform_trips(spark.read.schema(parquet_schema(spark, path)).parquet(path), source=path)
-        if source_column is not None:
-            scan = scan.withColumn(source_column, F.lit(label))
-        scans.append(scan)
+        for group in _schema_groups(spark, path):
+            files, schema = group
+            source = files[0] if len(files) == 1 else path
+            scan = conform_trips(spark.read.schema(schema).parquet(*files), source=source)
+            if source_column is not None:
+                scan = scan.withColumn(source_column, F.lit(label))
+            scans.append(scan)
     out = scans[0]
     for scan in scans[1:]:
         out = out.unionByName(scan)
     return out
 
 
+def _schema_groups(spark: SparkSession, path: str) -> list[tuple[list[str], T.StructType]]:
+    """Files under ``path`` grouped by stored schema: [(files, schema)].
+
+    A single file, or a folder whose files merge into one schema (checked by
+    one distributed footer read), is one group. Only a folder whose files
+    disagree, such as a re-delivery written by another writer, is split by
+    each file's own schema, so each group gets a scan it can read.
+    """
+    if not is_folder(spark, path):
+        return [([path], parquet_schema(spark, path))]
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+        names = [f.name.lower() for f in merged.fields]
+        if len(names) == len(set(names)):
+            return [([path], merged)]
+    except Exception as exc:
+        if "CANNOT_MERGE" not in str(exc):
+            raise
+    groups: dict[str, tuple[list[str], T.StructType]] = {}
+    for file in parquet_files(spark, path):
+        schema = parquet_schema(spark, file)
+        groups.setdefault(schema.json(), ([], schema))[0].append(file)
+    return list(groups.values())
+
+
 def _parse_month(month: str) -> tuple[str, str]:
     m = _MONTH_RE.match(month)
     if not m or not 1 <= int(m.group(2)) <= 12:
