@@ -12,6 +12,7 @@ before the plan runs.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schema import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
-from tripwright.sources.metadata import is_folder, parquet_files, parquet_schema
+from tripwright.sources.metadata import is_folder, parquet_files, parquet_schema, remember, remembered
 from tripwright.workspace import path_exists
 
 # File name of one month of trips under a landing folder; {year} and {month}
@@ -133,6 +134,15 @@ def _schema_groups(spark: SparkSession, path: str) -> list[tuple[list[str], T.St
     """
     if not is_folder(spark, path):
         return [([path], parquet_schema(spark, path))]
+    known = remembered(spark, path, "schema_groups")
+    if known is not None:
+        return [(files, T.StructType.fromJson(json.loads(schema))) for files, schema in known]
+    groups = _split_by_schema(spark, path)
+    remember(spark, path, "schema_groups", [(files, schema.json()) for files, schema in groups])
+    return groups
+
+
+def _split_by_schema(spark: SparkSession, path: str) -> list[tuple[list[str], T.StructType]]:
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path).schema
         names = [f.name.lower() for f in merged.fields]
