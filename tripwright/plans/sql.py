@@ -542,7 +542,7 @@ _WATERMARKED = _CLEAN + """, marks AS (
     (SELECT max(c.tpep_pickup_datetime) FROM clean c WHERE c.source_month < m.source_month)
       - INTERVAL 2 HOURS AS wm
   FROM (SELECT DISTINCT source_month FROM clean) m
-), judged AS (
+), flagged_late AS (
   SELECT c.*, (c.tpep_pickup_datetime IS NULL OR c.tpep_pickup_datetime <= k.wm) AS late
   FROM clean c JOIN marks k ON c.source_month = k.source_month
 )
@@ -552,11 +552,11 @@ STREAMING_WINDOWED_ZONE_COUNTS_SQL = _WATERMARKED + """SELECT
   date_trunc('hour', tpep_pickup_datetime) AS window_start,
   date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
   PULocationID, count(*) AS trip_count
-FROM judged WHERE NOT coalesce(late, false) GROUP BY ALL"""
+FROM flagged_late WHERE NOT coalesce(late, false) GROUP BY ALL"""
 
 STREAMING_LATE_TRIP_REPORT_SQL = _WATERMARKED + """SELECT source_month,
   strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS late_rows
-FROM judged WHERE late GROUP BY ALL"""
+FROM flagged_late WHERE late GROUP BY ALL"""
 
 
 # Single operators -----------------------------------------------------------------
