@@ -90,17 +90,14 @@ def test_ingest_service_appends_landed_files(spark, sf001, tmp_root):
     os.makedirs(landing)
     for path in month_files(sf001).values():
         shutil.copy(path, landing)
-    import time
-
     work = os.path.join(tmp_root, "work")
     expected = duck(S.ENRICH_ZONES_SQL, sf001)
-    deadline = time.monotonic() + 300
-    # Short sessions, each resuming from the checkpoints, until all files are in.
-    while True:
+    curated = f"{work}/curated"
+    # Sessions of growing length, each resuming from the checkpoints (and
+    # possibly stopping a batch half-way), until all files are in.
+    for seconds in (20, 40, 80, 160, 320):
         run(spark, landing + "/*.parquet", f"{sf001}/taxi_zone_lookup.parquet", work,
-            trigger_seconds=1, timeout_seconds=15)
-        curated = f"{work}/curated"
+            trigger_seconds=1, timeout_seconds=seconds)
         if os.path.exists(f"{curated}/_spark_metadata") and read_curated(spark, curated).count() >= len(expected):
             break
-        assert time.monotonic() < deadline, "ingest did not finish"
     assert_same(read_curated(spark, f"{work}/curated"), expected)

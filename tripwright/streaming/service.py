@@ -17,6 +17,7 @@ released either way.
 from __future__ import annotations
 
 import argparse
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -45,8 +46,14 @@ def run(
         start_curated_ingest(spark, conformed, lookup, f"{base}/curated", f"{base}/_checkpoints/curated",
                              trigger_seconds=trigger_seconds),
     ]
+    deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
-        spark.streams.awaitAnyTermination(timeout_seconds)
+        # Wait on these two queries only: the session may hold other queries
+        # that ended earlier, which would end a session-wide wait at once.
+        while all(query.isActive for query in queries):
+            if deadline is not None and time.monotonic() >= deadline:
+                break
+            queries[0].awaitTermination(1)
     finally:
         for query in queries:
             query.stop()
