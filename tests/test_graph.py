@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tripwright.operators.graph import connected_components, pagerank
+from tripwright.operators.graph import component_labels, connected_components, pagerank
 
 # Made-up trips between locations: (from, to, trips). Location 5 only
 # receives trips (a dangling node), 1 has a self-loop, 9 and 10 form their own
@@ -74,3 +74,26 @@ def test_components_match_union_find(flow_trips, share):
     want = _union_find(FLOWS, nodes, share * n)
     got = {r.LocationID: r.component for r in connected_components(flow_trips, min_share=share).collect()}
     assert got == want
+
+
+def test_long_path_is_one_component(spark):
+    path = [(i * 7919 % 1009, (i + 1) * 7919 % 1009) for i in range(400)]
+    got = component_labels(spark.createDataFrame(path, "a long, b long")).collect()
+    nodes = {x for link in path for x in link}
+    assert sorted(r.node for r in got) == sorted(nodes)
+    assert {r.component for r in got} == {min(nodes)}
+
+
+def test_component_labels_ignore_repeats_self_links_and_nulls(spark):
+    links = [("b", "a"), ("a", "b"), ("c", "b"), ("x", "x"), (None, "a"), ("z", "y")]
+    got = {r.node: r.component for r in component_labels(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "y": "y", "z": "y"}
+
+
+def test_component_labels_of_no_links(spark):
+    assert component_labels(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_unsettled_pagerank_is_an_error(flow_trips):
+    with pytest.raises(RuntimeError, match="not converged"):
+        pagerank(flow_trips, max_iter=2)

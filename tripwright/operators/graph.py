@@ -10,7 +10,6 @@ most the steps since the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +77,8 @@ def pagerank(
     delta (L1) every score is within delta * d / (1 - d) of the fixed point,
     and every score is at least (1 - d) / N; iteration stops once that bound
     is ten times below ``rel_tol`` relative to the smallest possible score.
+    Ranks that have not settled after ``max_iter`` steps are an error, never
+    a result.
     """
     checkpoint_root(clean.sparkSession)
     pairs = flow_pairs(clean)
@@ -125,8 +126,10 @@ def pagerank(
         )
 
     tol = 0.1 * rel_tol * (1.0 - damping) ** 2 / (damping * n)
-    done = 0
-    while done < max_iter:
+    done, delta = 0, float("inf")
+    while delta >= tol:
+        if done >= max_iter:
+            raise RuntimeError(f"PageRank has not converged after {done} steps (change {delta:g}, wanted {tol:g})")
         block = min(checkpoint_every, max_iter - done)
         nxt = ranks
         for _ in range(block):
@@ -139,49 +142,84 @@ def pagerank(
             .agg(F.sum(F.abs(F.col("_next") - F.col("r"))).alias("d"))
             .first()["d"]
         )
-        if delta < tol:
-            break
     return ranks.where(F.col("node") != _MASS).select(
         F.col("node").alias("LocationID"), F.col("r").alias("score")
     )
 
 
-def connected_components(
-    clean: DataFrame, min_share: float = 0.0001, max_iter: int = 100
-) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph: (``node``, ``component``).
+
+    ``links`` holds pairs ``a``, ``b`` of any one orderable type, in either
+    order and repeated at will; every node of a link between two different
+    nodes is returned with the smallest node of its component. Rows with a
+    NULL end and self-links carry no information and are ignored.
+
+    Links are rewired until each component is a star around its smallest
+    node. One round first points every node's larger neighbours at its
+    smallest neighbour, then does the same for its smaller ones, so paths
+    shrink by a constant factor and the number of rounds grows with the
+    logarithm of the component's size. Rounds run until the stars are
+    complete; there is no limit that could return unfinished labels. A node
+    with very many links only meets them in joins, which adaptive execution
+    splits, and in minimums, which combine before the shuffle.
+    """
+    checkpoint_root(links.sparkSession)
+    stars = (
+        links.where("a IS NOT NULL AND b IS NOT NULL")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .where("a > b")
+        .distinct()
+        .checkpoint()
+    )
+    while not _all_stars(stars):
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+        larger = (
+            both.join(least, "a")
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .distinct()
+        )
+        parent = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(parent, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = parent.select("a", F.col("m").alias("b")).unionByName(smaller).distinct().checkpoint()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
+def _all_stars(stars: DataFrame) -> bool:
+    """Whether every linked node either has one parent or is a parent itself, never both."""
+    roles = stars.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        stars.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    unfinished = (
+        roles.groupBy("node")
+        .agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        .where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))
+    )
+    return unfinished.isEmpty()
+
+
+def connected_components(clean: DataFrame, min_share: float = 0.0001) -> DataFrame:
     """Connected components of substantial flows; each node's component is its smallest ID.
 
     An undirected edge joins u != v when trips u->v plus v->u number at
-    least ``min_share`` of all clean trips. Labels propagate as the minimum
-    over neighbours until no label changes (at most the graph's diameter).
+    least ``min_share`` of all clean trips.
     """
     checkpoint_root(clean.sparkSession)
     pairs = flow_pairs(clean)
     total = pairs.agg(F.sum("w").alias("n")).first()["n"] or 0
-    nodes = flow_nodes(pairs)
-    directed = flow_edges(pairs).where(F.col("src") != F.col("dst"))
     undirected = (
-        directed.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        flow_edges(pairs)
+        .where(F.col("src") != F.col("dst"))
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .agg(F.sum("w").alias("w"))
         .where(F.col("w") >= F.lit(min_share * total))
     )
-    both = undirected.select("a", "b").unionByName(undirected.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    adjacency = both.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        proposals = (
-            adjacency.join(labels.select(F.col("node").alias("a"), "label"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("_nl"))
-        )
-        nxt = (
-            labels.join(proposals, "node", "left")
-            .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label"), (F.col("_nl") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = nxt.where("_changed").limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            break
-    adjacency.unpersist()
-    return labels.select(F.col("node").alias("LocationID"), F.col("label").alias("component"))
+    return (
+        flow_nodes(pairs)
+        .join(component_labels(undirected.select("a", "b")), "node", "left")
+        .select(F.col("node").alias("LocationID"), F.coalesce("component", "node").alias("component"))
+    )
