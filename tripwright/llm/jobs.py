@@ -19,6 +19,7 @@ from tripwright.llm.quality_classifier import score, train
 from tripwright.llm.quality_rules import apply_rules
 from tripwright.llm.secret_scan import scan_versions
 from tripwright.llm.simhash import near_duplicates
+from tripwright.llm.substring_dedup import remove_repeats
 from tripwright.llm.text import span_list
 from tripwright.llm.token_counts import UnigramVocabulary, count_tokens
 from tripwright.workspace import new_run_dir
@@ -128,3 +129,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return score(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document as repeats, and a digest of the rest."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return remove_repeats(docs, digest_only=True).withColumnRenamed("kept", "kept_sha256")
