@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.llm.arc import convert_to_warc, read_arc, read_warc
 from tripwright.llm.decontamination import find_overlaps
 from tripwright.llm.mixing import mix_sources
 from tripwright.llm.pii import find_personal_data
@@ -135,3 +136,32 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from every document as repeats, and a digest of the rest."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return remove_repeats(docs, digest_only=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def _page_id() -> Column:
+    """The crawler's page number, which it leaves in a response header."""
+    return F.regexp_extract(F.col("http").cast("string"), r"\r\nX-Page-Id: (\d+)\r\n", 1).try_cast("bigint")
+
+
+def archive_conversion(spark: SparkSession, archives: str) -> DataFrame:
+    """Converts a folder of legacy page archives to WARC and sums up what reads back.
+
+    A page whose payload was captured before refers to the first page that
+    had it; its payload's size is then that of the page referred to.
+    """
+    folder = new_run_dir(spark, "warc")
+    convert_to_warc(read_arc(spark, archives), folder, order=_page_id())
+    captures = read_warc(spark, folder).select(
+        _page_id().alias("page_id"),
+        "record_id",
+        "record_type",
+        F.col("refers_to").alias("_original"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        "payload_digest",
+    )
+    originals = captures.where("record_type = 'response'").select(
+        F.col("record_id").alias("_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes")
+    )
+    return captures.join(originals, F.col("_original") == F.col("_id"), "left").select(
+        "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
