@@ -7,7 +7,7 @@ than once.
 
 1. Sieve. A repeated window repeats its anchor too, the smallest hash among its
    8-word runs. Anchors are far fewer than windows; those met in two documents
-   set a bit in a bitmap of fixed size. Windows whose anchor's bit is unset
+   set two bits in a bitmap of fixed size. Windows whose anchor's bits are unset
    occur once and leave the race at no cost. (On a corpus too large for the
    bitmap more windows stay in; the result is the same.)
 2. Edges. The remaining windows are grouped by hash for the first document that
@@ -42,6 +42,9 @@ ANCHOR = 8
 # Bits of the anchor bitmap: 16 MB, whatever the size of the corpus.
 SIEVE_BITS = 1 << 27
 
+# Documents to look up single windows in that are broadcast to the texts, at most.
+BROADCAST_MAX_ROWS = 200_000
+
 # Words handled at a time within a task.
 _CHUNK_WORDS = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -119,12 +122,15 @@ def _anchor_sieve(rows: DataFrame, window: int) -> np.ndarray:
             new[1:] = (w.anchor[1:] != w.anchor[:-1]) | (w.doc[1:] != w.doc[:-1])
             yield pa.record_batch({"anchor": pa.array(w.anchor[new].view(np.int64))})
 
-    bit = F.pmod("anchor", F.lit(SIEVE_BITS)) + 1
+    width = SIEVE_BITS.bit_length() - 1
+    bits = F.array(*[F.shiftrightunsigned("anchor", k * width).bitwiseAND(SIEVE_BITS - 1) + 1 for k in (0, 1)])
+    bit = F.col("bit")
     slices = (
         rows.mapInArrow(anchors, "anchor bigint")
         .groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"))
         .where("n > 1")
+        .select(F.explode(bits).alias("bit"))
         .select(F.bitmap_bucket_number(bit).alias("slice"), F.bitmap_bit_position(bit).alias("bit"))
         .groupBy("slice")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
@@ -137,8 +143,12 @@ def _anchor_sieve(rows: DataFrame, window: int) -> np.ndarray:
 
 
 def _may_repeat(w: _Windows, sieve: np.ndarray) -> np.ndarray:
-    bit = w.anchor & np.uint64(SIEVE_BITS - 1)
-    return (sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    """Whether both bits of a window's anchor are set."""
+    width, found = np.uint64(SIEVE_BITS.bit_length() - 1), np.ones(len(w.anchor), bool)
+    for k in range(2):
+        bit = (w.anchor >> np.uint64(k) * width) & np.uint64(SIEVE_BITS - 1)
+        found &= (sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return found
 
 
 def _first_in_doc(w: _Windows) -> np.ndarray:
@@ -272,7 +282,9 @@ def _with_source_digest(paths: DataFrame, rows: DataFrame, window: int, kind: st
     so its words at the source are digested and compared.
     """
     wanted = paths.where("n = 1").select("source", "source_start").distinct()
-    starts = wanted.groupBy("source").agg(F.collect_list("source_start").alias("starts"))
+    starts = wanted.groupBy("source").agg(F.collect_list("source_start").alias("starts")).checkpoint()
+    if starts.count() <= BROADCAST_MAX_ROWS:
+        starts = F.broadcast(starts)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
