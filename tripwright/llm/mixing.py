@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_WORDS = 16
-SHARD_DOCS = 50_000
+SHARD_DOCS = 10_000
 MAX_REPEATS = 3
 WEIGHTS = (1.0, 2.0, 3.0)
 
