@@ -152,3 +152,26 @@ def test_credentials_masked_in_plans(spark, sf001):
         published._jdf.queryExecution(), "extended")
     assert published.count() == 1
     assert secret not in plan
+
+
+def test_credentials_are_refused_where_they_cannot_be_used_or_hidden(spark):
+    # Made-up credentials, for the test only.
+    with pytest.raises(ValueError, match="cannot use a private key"):
+        WarehouseSettings(enabled="true", fmt="jdbc", options={"url": "jdbc:x"}, private_key="PEM", password="pw").validate()
+    with pytest.raises(ValueError, match="Password") as error:
+        WarehouseSettings(options={"Password": "made-up"})
+    assert "made-up" not in str(error.value)
+
+
+def test_own_redaction_pattern_is_kept(spark):
+    from tripwright.sinks.warehouse import _mask_credentials
+
+    key = "spark.sql.redaction.options.regex"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "my_own_option")
+        _mask_credentials(spark)
+        _mask_credentials(spark)
+        assert spark.conf.get(key).count("my_own_option") == 1 and "passphrase" in spark.conf.get(key)
+    finally:
+        spark.conf.set(key, before)

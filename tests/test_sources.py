@@ -130,3 +130,11 @@ def test_month_folder_with_one_layout(spark, drifted_pair, tmp_root):
     shutil.copy(a, os.path.join(folder, "part-0.parquet"))
     shutil.copy(a, os.path.join(folder, "part-1.parquet"))
     assert read_drifted_trips(spark, [folder]).count() == 4
+
+
+def test_every_conflicting_zone_is_named(spark):
+    rows = [(i, "Queens", zone, None) for i in range(100, 125) for zone in ("A", "B")]
+    zones = spark.createDataFrame(rows, "LocationID long, Borough string, Zone string, service_zone string")
+    with pytest.raises(ConflictingZonesError) as error:
+        load_zone_lookup(zones)
+    assert all(str(i) in str(error.value) for i in range(100, 125))

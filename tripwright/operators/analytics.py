@@ -207,6 +207,11 @@ def busiest_hour_per_zone_daily(enriched: DataFrame) -> DataFrame:
     return top.select("pickup_date", "PU_Zone", F.col("pickup_hour").alias("peak_hour"), "trip_count")
 
 
+def midnight(day: dt.date) -> Column:
+    """The start of ``day`` on the wall clock, whatever the session's time zone."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def weekday_counts(first: dt.date, last: dt.date) -> dict[int, int]:
     """Number of dates of each ISO weekday (1 Monday .. 7 Sunday) from ``first`` to ``last``."""
     out = {d: 0 for d in range(1, 8)}
@@ -219,8 +224,7 @@ def weekday_counts(first: dt.date, last: dt.date) -> dict[int, int]:
 
 def hourly_demand_profile(enriched: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Pickups per borough, ISO weekday and hour from ``first`` to ``last``, and the average per date."""
-    start = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    start, end = midnight(first), midnight(last + dt.timedelta(days=1))
     in_range = enriched.where((F.col(PICKUP_TS) >= start) & (F.col(PICKUP_TS) < end))
     per = in_range.groupBy(
         "PU_Borough", day_of_week(PICKUP_TS).alias("day_of_week"), "pickup_hour"
@@ -254,31 +258,52 @@ def hourly_dropoffs(enriched: DataFrame) -> DataFrame:
 def hourly_pickups_dense(enriched: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Pickups per named zone and hour with every hour from ``first`` to ``last`` present (zeros filled).
 
-    Counts are gathered per zone into a map keyed by hour offset (at most
-    one entry per hour of the range, whatever the number of trips), and each
-    zone's hours are generated from it, so the trips are aggregated once and
-    no grid is joined back.
+    Trips are counted per zone and hour first; the counts then meet the grid
+    of all hours in one join, so the cost is linear in the length of the range.
     """
-    start = dt.datetime.combine(first, dt.time())
-    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    hours = int((end - start).total_seconds() // 3600)
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    hours = ((last - first).days + 1) * 24
+    lo, hi = midnight(first), midnight(last + dt.timedelta(days=1))
     origin = wall_clock_micros(lo)
     offset = F.floor((wall_clock_micros(PICKUP_TS) - origin) / F.lit(3_600_000_000.0)).cast("int")
     rows = enriched.where(
         F.col("PU_Zone").isNotNull() & (F.col(PICKUP_TS) >= lo) & (F.col(PICKUP_TS) < hi)
     )
     counts = rows.groupBy("PU_Zone", offset.alias("_h")).agg(_count().alias("_n"))
-    per_zone = counts.groupBy("PU_Zone").agg(
-        F.map_from_entries(F.collect_list(F.struct("_h", "_n"))).alias("_by_hour")
-    )
-    grid = per_zone.select(
-        "PU_Zone", "_by_hour", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_h")
-    )
-    return grid.select(
+    zones = counts.select("PU_Zone").distinct()
+    grid = zones.select("PU_Zone", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_h"))
+    return grid.join(counts, ["PU_Zone", "_h"], "left").select(
         "PU_Zone",
         plus_hours(lo, F.col("_h")).alias("hour_start"),
-        F.coalesce(F.element_at("_by_hour", F.col("_h")), F.lit(0)).cast("bigint").alias("trip_count"),
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("trip_count"),
+    )
+
+
+def peak_trips_daily(trips: DataFrame) -> DataFrame:
+    """Each date's largest number of trips under way at once, and when it was first reached.
+
+    A trip runs from its pickup up to, not including, its drop-off; trips
+    without a positive duration are left out. Trips are cut at midnight, so
+    every date is counted on its own from one row per second at most.
+    """
+    running = trips.where(F.col(DROPOFF_TS) > F.col(PICKUP_TS)).select(PICKUP_TS, DROPOFF_TS)
+    dropoff_day = F.col(DROPOFF_TS).cast("date")
+    last = F.when(F.col(DROPOFF_TS) == dropoff_day.cast("timestamp_ntz"), F.date_sub(dropoff_day, 1)).otherwise(dropoff_day)
+    days = running.select("*", F.explode(F.sequence(F.col(PICKUP_TS).cast("date"), last)).alias("trip_date"))
+    begin = F.greatest(F.col(PICKUP_TS), F.col("trip_date").cast("timestamp_ntz"))
+    changes = (
+        days.select("trip_date", F.explode(F.array(
+            F.struct(begin.alias("at"), F.lit(1).alias("change")),
+            F.struct(F.col(DROPOFF_TS).alias("at"), F.lit(-1).alias("change")),
+        )).alias("e"))
+        .where(F.col("e.at").cast("date") == F.col("trip_date"))
+        .groupBy("trip_date", "e.at")
+        .agg(F.sum("e.change").alias("change"))
+    )
+    so_far = Window.partitionBy("trip_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counts = changes.select("trip_date", "at", F.sum("change").over(so_far).alias("n"))
+    first_peak = F.min(F.struct((-F.col("n")).alias("minus_n"), "at")).alias("peak")
+    return counts.groupBy("trip_date").agg(first_peak).select(
+        "trip_date", (-F.col("peak.minus_n")).alias("peak_trips"), F.col("peak.at").alias("peak_start")
     )
 
 

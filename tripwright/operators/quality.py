@@ -7,7 +7,7 @@ the trip rows never move for a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,8 +51,20 @@ def quality_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def trip_quality_profile(converted: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Rows failing each check, per delivered file: (source_month, check, rows, failing)."""
+def _every_source(counts: DataFrame, sources: Iterable[str]) -> DataFrame:
+    """``counts`` with a row of zeros for each of ``sources`` that delivered no row."""
+    sources = list(sources)
+    if not sources:
+        return counts
+    known = counts.sparkSession.createDataFrame([(s,) for s in sources], f"{SOURCE} string")
+    return known.join(counts, SOURCE, "full").fillna(0)
+
+
+def trip_quality_profile(converted: DataFrame, lookup: DataFrame, sources: Iterable[str] = ()) -> DataFrame:
+    """Rows failing each check, per delivered file: (source_month, check, rows, failing).
+
+    Files named in ``sources`` are reported even if they hold no row.
+    """
     flagged = _lookup_hits(_lookup_hits(converted, lookup, "PULocationID", "_pu_hit"), lookup,
                            "DOLocationID", "_do_hit")
     checks = quality_checks()
@@ -61,7 +73,7 @@ def trip_quality_profile(converted: DataFrame, lookup: DataFrame) -> DataFrame:
         *[_count_if(cond).alias(name) for name, cond in checks],
     )
     names = [name for name, _ in checks]
-    return wide.unpivot([SOURCE, "rows"], names, "check", "failing").select(
+    return _every_source(wide, sources).unpivot([SOURCE, "rows"], names, "check", "failing").select(
         SOURCE, "check", "rows", F.col("failing").cast("bigint")
     )
 
@@ -95,7 +107,7 @@ _TWIN_KEYS = (
 )
 
 
-def voided_trip_pairs(converted: DataFrame) -> DataFrame:
+def voided_trip_pairs(converted: DataFrame, sources: Iterable[str] = ()) -> DataFrame:
     """Voids (total_amount < 0) per file, and how many have an original twin.
 
     A twin shares the file, vendor, times, locations and distance and carries
@@ -103,7 +115,8 @@ def voided_trip_pairs(converted: DataFrame) -> DataFrame:
     row is keyed by its trip and absolute amounts and the keys are counted in
     one aggregation over one scan: a void is matched when its key also holds
     an original. Rows whose key has a NULL part never match; they are all
-    counted under one empty key per file, so every file gets a row.
+    counted under one empty key per file, so every file gets a row; files named
+    in ``sources`` get one even if they are empty.
     """
     fare, total = F.col("fare_amount"), F.col("total_amount")
     is_void = F.coalesce(total < 0, F.lit(False))
@@ -128,10 +141,11 @@ def voided_trip_pairs(converted: DataFrame) -> DataFrame:
         F.sum("_void").alias("voids"), F.sum("_original").alias("originals")
     )
     twin = F.col("_matchable") & (F.col("originals") > 0)
-    return per_key.groupBy(SOURCE).agg(
+    per_source = per_key.groupBy(SOURCE).agg(
         F.sum("voids").cast("bigint").alias("void_rows"),
         F.sum(F.when(twin, F.col("voids")).otherwise(0)).cast("bigint").alias("matched"),
-    ).withColumn("unmatched", F.col("void_rows") - F.col("matched"))
+    )
+    return _every_source(per_source, sources).withColumn("unmatched", F.col("void_rows") - F.col("matched"))
 
 
 def deduplicate_trips(df: DataFrame) -> DataFrame:

@@ -81,9 +81,9 @@ def stratified_sample(
     """Keep each row independently with its stratum's probability (``fraction`` by default).
 
     Strata are the values of ``by`` (NULL included); ``fractions`` overrides
-    the rate of named strata. Bernoulli sampling in every task: no shuffle,
-    no per-stratum collection. The seed makes a rerun over the same input
-    layout draw the same sample.
+    the rate of named strata. Every task decides its rows by a hash of the seed
+    and the row's values: no shuffle, no per-stratum collection, and the same
+    sample however the input is split. Exact copies of a row are drawn together.
     """
     rate: Column = F.lit(fraction)
     if fractions:
@@ -92,4 +92,5 @@ def stratified_sample(
             cond = F.col(by) == value
             expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
         rate = expr.otherwise(F.lit(fraction))
-    return enriched.where(F.rand(seed) < rate)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in enriched.columns]), 11)
+    return enriched.where(draw / F.lit(float(1 << 53)) < rate)

@@ -41,7 +41,7 @@ from tripwright.operators.reports import (
 from tripwright.sinks.curated import read_curated, write_curated, write_rejected
 from tripwright.sinks.reports import write_reports
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
-from tripwright.sources.trips import read_drifted_trips
+from tripwright.sources.trips import existing_months, read_drifted_trips
 from tripwright.sources.zones import load_zone_file
 
 REPORT_NAMES = ("hourly_pickups", "top10_zones_daily", "weekly_revenue_vendor")
@@ -111,7 +111,9 @@ def run_etl(
 
 def _parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(description="Monthly trip files to curated dataset and reports")
-    p.add_argument("--input_paths", nargs="+", required=True)
+    p.add_argument("--input_paths", nargs="+")
+    p.add_argument("--months", nargs="+", metavar="YYYY-MM")
+    p.add_argument("--input_root", default=".")
     p.add_argument("--zone_csv", required=True, help="zone lookup, CSV or Parquet")
     p.add_argument("--curated_out", required=True)
     p.add_argument("--aggregates_out", required=True)
@@ -126,6 +128,8 @@ def _parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Command-line entry; credentials come from the environment, never arguments."""
     args = _parse_args(argv)
+    if bool(args.input_paths) == bool(args.months):
+        raise SystemExit("give either --input_paths or --months with --input_root")
     options = dict(kv.split("=", 1) for kv in args.warehouse_option)
     settings = WarehouseSettings(
         enabled=args.write_warehouse,
@@ -139,7 +143,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         run_etl(
             spark,
-            args.input_paths,
+            args.input_paths or existing_months(spark, args.input_root, args.months),
             args.zone_csv,
             args.curated_out,
             args.aggregates_out,

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tripwright.operators import analytics as A
 from tripwright.operators import graph as G
@@ -35,10 +38,10 @@ from tripwright.plans.inputs import (
 from tripwright.sinks.curated import read_curated, restate_days, write_curated, write_rejected
 from tripwright.sinks.reports import read_report_counts
 from tripwright.sinks.warehouse import WarehouseSettings
-from tripwright.sources.trips import read_drifted_trips, read_months, read_trips, schema_drift_report
+from tripwright.sources.trips import existing_months, read_drifted_trips, read_months, read_trips, schema_drift_report
 from tripwright.sources.zones import read_zones
 from tripwright.operators.cleaning import clean_trips
-from tripwright.schema import CURATED_NAMES, TRIP_NAMES
+from tripwright.schema import CURATED_NAMES, TRIP_COLUMNS, TRIP_NAMES, struct
 from tripwright.workspace import new_run_dir
 
 SOURCE = "source_month"
@@ -118,7 +121,7 @@ def rejected_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the quarter's rejected trips in their own folder; return them as read back."""
     path = f"{new_run_dir(spark, 'rejected')}/rejected"
     write_rejected(converted_trips(spark, root, source_column=SOURCE), path, source_column=SOURCE)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(struct([*TRIP_COLUMNS, (SOURCE, T.StringType()), ("reason", T.StringType())])).parquet(path)
     return back.select(*TRIP_NAMES, SOURCE, "reason")
 
 
@@ -171,6 +174,16 @@ def taxi_etl_run(spark: SparkSession, root: str) -> DataFrame:
     return read_curated(spark, f"{out}/curated")
 
 
+def taxi_etl_run_by_month(
+    spark: SparkSession, root: str, months: Sequence[str] = ("2023-01", "2023-02")
+) -> DataFrame:
+    """Run the job over the files of ``months`` only; return the curated dataset as read back."""
+    out = new_run_dir(spark, "etl")
+    inputs = existing_months(spark, root, months)
+    run_etl(spark, inputs, zone_file(spark, root), f"{out}/curated", f"{out}/reports")
+    return read_curated(spark, f"{out}/curated")
+
+
 def report_datasets_write(spark: SparkSession, root: str) -> DataFrame:
     """Run the job; return each report folder's row count as read back."""
     out = new_run_dir(spark, "etl")
@@ -236,7 +249,8 @@ def curated_date_range_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_quality_profile(spark: SparkSession, root: str) -> DataFrame:
-    return Q.trip_quality_profile(converted_trips(spark, root, source_column=SOURCE), zone_lookup(spark, root))
+    trips = converted_trips(spark, root, source_column=SOURCE)
+    return Q.trip_quality_profile(trips, zone_lookup(spark, root), DEFAULT_MONTHS)
 
 
 def stray_pickup_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -249,13 +263,18 @@ def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def voided_trip_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return Q.voided_trip_pairs(converted_trips(spark, root, source_column=SOURCE))
+    return Q.voided_trip_pairs(converted_trips(spark, root, source_column=SOURCE), DEFAULT_MONTHS)
 
 
 def deduplicated_clean_trips(spark: SparkSession, root: str) -> DataFrame:
     return Q.deduplicate_trips(clean(spark, root))
 
 
+def peak_trips_in_progress_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest moment of each date, by distinct clean trips under way at once."""
+    return A.peak_trips_daily(Q.deduplicate_trips(clean(spark, root)))
+
+
 def unknown_location_trips(spark: SparkSession, root: str) -> DataFrame:
     return Q.unknown_location_trips(clean(spark, root), zone_lookup(spark, root))
 
@@ -426,7 +445,7 @@ def trip_duration_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return M.demand_forecast(clean(spark, root), dt.datetime(2023, 3, 20), hours=168, weeks=8)
+    return M.demand_forecast(clean(spark, root), dt.datetime(2023, 3, 20), hours=168)
 
 
 def trip_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:

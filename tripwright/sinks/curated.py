@@ -128,11 +128,12 @@ def write_rejected(trips: DataFrame, path: str, source_column: str | None = None
     written folder holds every rejected row.
     """
     keep = (source_column,) if source_column else ()
-    rejected_trips(trips, keep=keep).write.mode("overwrite").partitionBy("reason").parquet(path)
+    rejected = rejected_trips(trips, keep=keep)
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
     counts = conform_trips(trips, keep=keep).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(valid_trip(), F.lit(1))).alias("clean")
     ).first()
-    written = trips.sparkSession.read.parquet(path).count()
+    written = trips.sparkSession.read.schema(rejected.schema).parquet(path).count()
     result = {"input": counts["rows"], "clean": counts["clean"], "rejected": written}
     if result["clean"] + result["rejected"] != result["input"]:
         raise RuntimeError(f"rows unaccounted for while quarantining: {result}")

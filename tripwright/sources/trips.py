@@ -183,6 +183,13 @@ def read_months(
     A month asked for twice is read once. Rows are chosen by file, never by
     date. When any month has no file, one ``MissingMonthsError`` lists them all.
     """
+    return read_drifted_trips(spark, existing_months(spark, root, months, pattern), source_column=source_column)
+
+
+def existing_months(
+    spark: SparkSession, root: str, months: Sequence[str], pattern: str = DEFAULT_MONTH_FILE
+) -> dict[str, str]:
+    """Month -> path of its trip file; one ``MissingMonthsError`` lists every month without one."""
     distinct = list(dict.fromkeys(months))
     for m in distinct:
         _parse_month(m)
@@ -190,7 +197,7 @@ def read_months(
     missing = [m for m, p in chosen.items() if not path_exists(spark, p)]
     if missing:
         raise MissingMonthsError(f"no trip file for month(s): {', '.join(missing)}")
-    return read_drifted_trips(spark, chosen, source_column=source_column)
+    return chosen
 
 
 def schema_drift_report(

@@ -60,12 +60,12 @@ def _typed(zones: DataFrame) -> DataFrame:
     return zones.select(*cols).where(F.col("LocationID").isNotNull()).distinct()
 
 
-def load_zone_lookup(zones: DataFrame, max_conflicts_reported: int = 20) -> DataFrame:
+def load_zone_lookup(zones: DataFrame) -> DataFrame:
     """Validate the lookup: one row per non-NULL LocationID.
 
     Columns are typed (LocationID bigint, the names as stored), identical
     repeats collapse, NULL IDs are dropped. An ID whose rows differ in any
-    column raises ``ConflictingZonesError`` naming it. Names are never
+    column raises ``ConflictingZonesError``, which names every such ID. Names are never
     trimmed or re-cased. This runs one small job over the lookup, which also
     records its row count for the broadcast decision of later joins.
     """
@@ -75,10 +75,7 @@ def load_zone_lookup(zones: DataFrame, max_conflicts_reported: int = 20) -> Data
         F.sum("_rows").alias("rows"), F.count(F.when(F.col("_rows") > 1, F.lit(1))).alias("conflicts")
     ).first()
     if summary["conflicts"]:
-        ids = (
-            per_id.where(F.col("_rows") > 1).select("LocationID").orderBy("LocationID")
-            .limit(max_conflicts_reported).collect()
-        )
+        ids = per_id.where(F.col("_rows") > 1).select("LocationID").orderBy("LocationID").collect()
         listed = ", ".join(str(r.LocationID) for r in ids)
         raise ConflictingZonesError(f"conflicting zone lookup rows for LocationID {listed}")
     KNOWN_ROWS[typed] = summary["rows"] or 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,22 @@ def conformed_schema() -> T.StructType:
 
 
 def conform_landed_file(spark: SparkSession, path: str, conformed_root: str, label: str) -> bool:
-    """Publish one landed file, converted to the target layout, as ``<root>/<label>``.
+    """Publish one landed file, converted to the target layout, in a folder of its own.
 
+    The folder is named after ``label`` and a hash of the full path, so files
+    of one name in different landing folders are different files.
     The rows are written to a private staging folder first and then renamed
     into place in one step, so a stream reading ``conformed_root`` sees all of
-    the file's rows or none. A label already published is skipped, which makes
+    the file's rows or none. A path already published is skipped, which makes
     landing the same file again (after a crash or a retry) a no-op. Returns
     whether the file was published now. Renaming a folder is atomic on HDFS
     and local file systems; object stores need a committer that provides it.
     """
-    if path_exists(spark, f"{conformed_root.rstrip('/')}/{label}"):
+    folder = f"{label}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    if path_exists(spark, f"{conformed_root.rstrip('/')}/{folder}"):
         return False
     rows = read_drifted_trips(spark, {label: path}, source_column=SOURCE)
-    return publish_folder(rows, conformed_root, label)
+    return publish_folder(rows, conformed_root, folder)
 
 
 def publish_folder(rows: DataFrame, root: str, name: str) -> bool:
