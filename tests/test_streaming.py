@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from tests.compare import assert_same, duck
 from tripwright.plans import sql as S
 from tripwright.plans.inputs import month_files, zone_lookup
-from tripwright.sinks.curated import read_curated
+from tripwright.sinks.curated import is_complete, read_curated
 from tripwright.streaming import jobs as J
 from tripwright.streaming.landing import conform_landed_file, latest_rows
 from tripwright.streaming.replay import ensure_folder, replay_files
@@ -60,6 +62,92 @@ def test_watermark_split_and_windows_survive_restart(spark, sf001, tmp_root):
     assert_same(J.late_report(spark, f"{tmp_root}/late"), duck(S.STREAMING_LATE_TRIP_REPORT_SQL, sf001))
 
 
+def test_backlog_in_one_batch_has_the_same_late_rows(spark, sf001, tmp_root):
+    conformed, kept = f"{tmp_root}/conformed", f"{tmp_root}/kept"
+    for label, path in month_files(sf001).items():
+        conform_landed_file(spark, path, conformed, label)
+    ensure_folder(spark, kept)
+    split = J.start_watermark_split(spark, conformed, kept, f"{tmp_root}/late", f"{tmp_root}/state", f"{tmp_root}/cp1")
+    split.processAllAvailable()
+    split.stop()
+    assert os.listdir(f"{tmp_root}/state") == ["batch_id=0"]
+    counts = J.start_windowed_zone_counts(spark, kept, f"{tmp_root}/updates", f"{tmp_root}/cp2")
+    counts.processAllAvailable()
+    counts.stop()
+    windows = latest_rows(spark, f"{tmp_root}/updates", ["window_start", "PULocationID"], ["window_end", "trip_count"])
+    assert_same(windows.select("window_start", "window_end", "PULocationID", "trip_count"),
+                duck(S.STREAMING_WINDOWED_ZONE_COUNTS_SQL, sf001))
+    assert_same(J.late_report(spark, f"{tmp_root}/late"), duck(S.STREAMING_LATE_TRIP_REPORT_SQL, sf001))
+
+
+def test_half_published_file_is_completed(spark, sf001, tmp_root, monkeypatch):
+    from tripwright.sinks import publish
+
+    path, conformed = month_files(sf001)["2023-02"], f"{tmp_root}/conformed"
+    mark = publish.mark
+
+    def die_when_done(session, place):
+        if publish.DONE in place:
+            raise KeyboardInterrupt
+        mark(session, place)
+
+    monkeypatch.setattr(publish, "mark", die_when_done)
+    with pytest.raises(KeyboardInterrupt):
+        conform_landed_file(spark, path, conformed, "2023-02")
+    monkeypatch.undo()
+    # As an object store leaves it: one file of the folder is still in staging.
+    (folder,) = (d for d in os.listdir(conformed) if not d.startswith("_"))
+    part = next(f for f in os.listdir(f"{conformed}/{folder}") if f.endswith(".parquet"))
+    staging = f"{conformed}/_staging/{folder}"
+    attempt = next(n for n in os.listdir(staging) if n.startswith(publish.READY)).removeprefix(publish.READY)
+    os.makedirs(f"{staging}/{attempt}")
+    os.rename(f"{conformed}/{folder}/{part}", f"{staging}/{attempt}/{part}")
+
+    assert conform_landed_file(spark, path, conformed, "2023-02")
+    assert not conform_landed_file(spark, path, conformed, "2023-02")
+    assert spark.read.parquet(f"{conformed}/{folder}").count() == spark.read.parquet(path).count()
+
+
+def test_batch_stream_and_restatement_share_one_dataset(spark, sf001, tmp_root, monkeypatch):
+    from tripwright.operators.cleaning import clean_trips
+    from tripwright.operators.enrichment import enrich_zones
+    from tripwright.sinks import publish
+    from tripwright.sinks.curated import IncompleteOutputError, restate_days, write_curated
+    from tripwright.sources.trips import read_drifted_trips
+
+    lookup, files = zone_lookup(spark, sf001), month_files(sf001)
+    curated, conformed, cp = (f"{tmp_root}/{n}" for n in ("curated", "conformed", "cp"))
+    write_curated(enrich_zones(clean_trips(read_drifted_trips(spark, {"2023-01": files["2023-01"]})), lookup), curated)
+
+    ensure_folder(spark, conformed)
+    conform_landed_file(spark, files["2023-02"], conformed, "2023-02")
+    move, moved = publish.move_file, []
+
+    def die_after_three(session, source, target):
+        if len(moved) == 3:
+            raise OSError("stopped inside the batch")
+        moved.append(target)
+        move(session, source, target)
+
+    monkeypatch.setattr(publish, "move_file", die_after_three)
+    query = J.start_curated_ingest(spark, conformed, lookup, curated, cp)
+    with pytest.raises(Exception, match="stopped inside the batch"):
+        query.processAllAvailable()
+    monkeypatch.undo()
+    with pytest.raises(IncompleteOutputError):
+        read_curated(spark, curated)
+
+    rest = {m: files[m] for m in ("2023-02", "2023-03")}
+    replay_files(spark, rest, conformed, lambda: J.start_curated_ingest(spark, conformed, lookup, curated, cp))
+    expected = duck(S.ENRICH_ZONES_SQL, sf001)
+    assert_same(read_curated(spark, curated), expected)
+
+    day = "2023-02-06"
+    again = spark.createDataFrame(read_curated(spark, curated, day, day).collect(), read_curated(spark, curated).schema)
+    restate_days(again, curated, [day])
+    assert_same(read_curated(spark, curated), expected)
+
+
 def test_landing_watcher_conforms_each_file_once(spark, sf001, tmp_root):
     import shutil
 
@@ -98,6 +186,6 @@ def test_ingest_service_appends_landed_files(spark, sf001, tmp_root):
     for seconds in (20, 40, 80, 160, 320):
         run(spark, landing + "/*.parquet", f"{sf001}/taxi_zone_lookup.parquet", work,
             trigger_seconds=1, timeout_seconds=seconds)
-        if os.path.exists(f"{curated}/_spark_metadata") and read_curated(spark, curated).count() >= len(expected):
+        if is_complete(spark, curated) and read_curated(spark, curated).count() >= len(expected):
             break
     assert_same(read_curated(spark, f"{work}/curated"), expected)

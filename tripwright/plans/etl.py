@@ -12,8 +12,7 @@ Order of work:
 3. With a full overwrite, the reports are computed from the curated dataset
    just written: a column-pruned Parquet scan instead of recomputing the
    pipeline or caching the enriched trips. An append run computes them from
-   the run's own enriched trips, persisted to memory and disk for the three
-   reports and released afterwards, even on failure.
+   the run's own inputs, scanned again for the few columns of each report.
 
 Every output is replaced on each run, and readers ignore folders whose write
 did not commit, so a run that stopped part-way and is started again leaves
@@ -27,7 +26,6 @@ import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators.cleaning import clean_trips
@@ -86,26 +84,17 @@ def run_etl(
     lookup = load_zone_file(spark, zone_path)
     enriched = enrich_zones(clean_trips(trips), lookup)
 
-    held: DataFrame | None = None
     if rejected_out:
         write_rejected(trips, rejected_out)
-    try:
-        if curated_mode == "overwrite":
-            write_curated(enriched, curated_out, mode="overwrite")
-            source = read_curated(spark, curated_out)
-        else:
-            held = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-            write_curated(held, curated_out, mode="append")
-            source = held
-        reports = build_reports(source)
-        paths = write_reports(reports, reports_out)
-        published = None
-        if settings.is_enabled:
-            written = {n: spark.read.parquet(p) for n, p in paths.items()}
-            published = publish_reports(spark, written, settings)
-    finally:
-        if held is not None:
-            held.unpersist()
+    write_curated(enriched, curated_out, mode=curated_mode)
+    # After an append the dataset holds more than this run's trips, so reports
+    # scan the inputs again, each only the few columns it needs.
+    source = read_curated(spark, curated_out) if curated_mode == "overwrite" else enriched
+    paths = write_reports(build_reports(source), reports_out)
+    published = None
+    if settings.is_enabled:
+        written = {n: spark.read.parquet(p) for n, p in paths.items()}
+        published = publish_reports(spark, written, settings)
     return EtlResult(curated_out, paths, published)
 
 

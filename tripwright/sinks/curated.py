@@ -5,15 +5,21 @@ the advisory size (adaptive execution splits a large date across tasks)
 instead of one small file per input task and date. Trips with a NULL pickup
 go to Spark's default partition and read back as NULL dates.
 
-Readers only accept a dataset whose last write committed (a ``_SUCCESS``
-marker, or the metadata log of a streaming file sink), so a partial output is
-never read as complete.
+Batch jobs and streams write the same plain Parquet dataset, so history can be
+loaded in batch, new months streamed in and days restated in any order, one
+writer at a time. Readers only accept a dataset whose writes all committed: a
+``_SUCCESS`` marker and no ``_pending-`` mark of a write that changes files and
+has not finished. Repeating an interrupted stream batch or restatement settles
+its mark; an interrupted plain append needs a new full write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import hashlib
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +27,27 @@ from pyspark.sql import types as T
 
 from tripwright.operators.cleaning import rejected_trips, valid_trip
 from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA
+from tripwright.sinks.publish import finish, folder_names, is_published, mark, move_staged, stage
 from tripwright.sources.trips import conform_trips
-from tripwright.workspace import path_exists
+from tripwright.workspace import hadoop_fs
+
+PENDING = "_pending-"
 
 
 class IncompleteOutputError(RuntimeError):
     """An output folder has no record of a completed write."""
 
 
+@contextmanager
+def _pending(spark: SparkSession, path: str, work: str) -> Iterator[None]:
+    """Mark the dataset as unfinished until the block ends without an error."""
+    note = f"{path.rstrip('/')}/{PENDING}{hashlib.sha256(work.encode()).hexdigest()[:12]}"
+    mark(spark, note)
+    yield
+    fs, hpath = hadoop_fs(spark, note)
+    fs.delete(hpath, False)
+
+
 def write_curated(
     enriched: DataFrame,
     path: str,
@@ -36,12 +55,14 @@ def write_curated(
     dynamic: bool = False,
     rebalance: bool = True,
     max_records_per_file: int | None = None,
+    work: str | None = None,
 ) -> None:
     """Write enriched trips partitioned by pickup_date.
 
     ``mode='overwrite'`` replaces the whole dataset; ``'append'`` adds rows and
     removes nothing. ``dynamic=True`` overwrites only the dates present in
-    ``enriched`` and leaves the others alone.
+    ``enriched`` and leaves the others alone. ``work`` names a write that can
+    be repeated after an interruption, which then settles the earlier one.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"curated write mode must be overwrite or append, not {mode!r}")
@@ -53,13 +74,33 @@ def write_curated(
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(path)
+    if mode == "overwrite" and not dynamic:
+        writer.parquet(path)
+        return
+    with _pending(enriched.sparkSession, path, work or uuid.uuid4().hex):
+        writer.parquet(path)
+
+
+def append_once(enriched: DataFrame, path: str, staging: str) -> None:
+    """Append enriched trips, once however often it is called with this ``staging`` folder.
+
+    ``staging`` stands for one piece of work, such as a micro-batch, and lies
+    on the file system of ``path``.
+    """
+    spark = enriched.sparkSession
+    if is_published(spark, staging):
+        return
+    stage(enriched.select(*CURATED_NAMES).hint("rebalance", "pickup_date"), staging, ["pickup_date"])
+    with _pending(spark, path, staging):
+        move_staged(spark, staging, path)
+        mark(spark, f"{path.rstrip('/')}/_SUCCESS")
+    finish(spark, staging)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed batch write or a streaming sink log."""
-    base = path.rstrip("/")
-    return path_exists(spark, f"{base}/_SUCCESS") or path_exists(spark, f"{base}/_spark_metadata")
+    """True when every write to ``path`` committed, and there was one."""
+    names = folder_names(spark, path)
+    return "_SUCCESS" in names and not any(n.startswith(PENDING) for n in names)
 
 
 def read_curated(
@@ -75,7 +116,7 @@ def read_curated(
     are listed and read; NULL dates fall outside any range.
     """
     if not is_complete(spark, path):
-        raise IncompleteOutputError(f"{path}: no completed write")
+        raise IncompleteOutputError(f"{path}: no completed write, or one was interrupted or is under way")
     schema = T.StructType(
         [*CURATED_SCHEMA.fields, *[T.StructField(n, T.StringType(), True) for n in extra_partitions]]
     )
@@ -111,7 +152,7 @@ def restate_days(
     empty = [d.isoformat() for d in wanted if d not in present]
     if empty:
         raise ValueError(f"re-issue holds no trip for restated day(s) {', '.join(empty)}")
-    write_curated(restated.where(in_scope), path, mode="overwrite", dynamic=True)
+    write_curated(restated.where(in_scope), path, mode="overwrite", dynamic=True, work=f"restate {wanted}")
     return (
         restated.where(~in_scope | F.col("pickup_date").isNull())
         .groupBy("pickup_date")

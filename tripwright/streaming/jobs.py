@@ -5,16 +5,18 @@ checkpoint folder holds the source progress and any operator state, so a
 query stopped at any point and started again with the same folders resumes
 without losing or repeating input.
 
-Sinks are exactly-once: the curated dataset and the deduplicated trips use
-Spark's file sink (its metadata log records committed files), and running
-aggregates write each batch's updated rows to a per-batch folder of an update
-log, which a replayed batch overwrites. ``latest_rows`` turns an update log
-into the current state.
+Sinks are exactly-once: a batch of the curated dataset is staged and then moved
+in, which a replayed batch completes instead of repeating; the deduplicated
+trips use Spark's file sink; and running aggregates write each batch's updated
+rows to a per-batch folder of an update log, which a replayed batch overwrites.
+``latest_rows`` turns an update log into the current state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +33,22 @@ from tripwright.functions import (
 from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import enrich_zones
 from tripwright.schema import CLEAN_SCHEMA, CURATED_NAMES, PICKUP_TS, TRIP_NAMES
+from tripwright.sinks.curated import append_once
 from tripwright.streaming.landing import SOURCE, publish_folder, trip_stream, update_log_writer
-from tripwright.workspace import path_exists
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk instead of in executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def _clean_stream(spark: SparkSession, conformed_root: str) -> DataFrame:
@@ -51,17 +67,19 @@ def start_curated_ingest(
 
     ``trigger_seconds`` sets a processing-time trigger for a long-running
     service; by default each batch starts as soon as the previous one ends.
+    Batches are staged in the checkpoint folder, which lies on the file system
+    of ``curated``; batch jobs may write the same dataset between batches.
     """
+    staging = f"{checkpoint.rstrip('/')}/appends"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, curated, f"{staging}/{batch_id}")
+
     enriched = enrich_zones(_clean_stream(spark, conformed_root), lookup).select(*CURATED_NAMES)
-    writer = (
-        enriched.writeStream.format("parquet")
-        .partitionBy("pickup_date")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = enriched.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start(curated)
+    return writer.start()
 
 
 def start_hourly_pickups(
@@ -106,41 +124,51 @@ def start_watermark_split(
 ) -> StreamingQuery:
     """Split clean streamed trips into on-time and late rows by a row-level watermark.
 
-    The watermark of a batch is the latest pickup of all earlier batches
-    minus ``lateness``; a row whose own pickup is at or before it, or which
-    has no pickup time, is late. (Spark's windowed aggregations judge a row by
-    its window's end instead, which keeps late rows of a window still open.)
+    The watermark of a delivered file is the latest pickup of all earlier
+    files minus ``lateness``; a row whose own pickup is at or before it, or
+    which has no pickup time, is late. (Spark's windowed aggregations judge a
+    row by its window's end instead, which keeps late rows of a window still
+    open.) Files are told apart by ``source_month`` and stand in the order of
+    their first batch, then by name, so a backlog read in one batch gives the
+    same split as files that arrive one by one.
+
     Late rows go to the side output ``late_out``, on-time rows to
-    ``kept_out``, each batch published atomically as ``batch_id=<id>``.
-    The latest pickup after each batch is kept as one row in
-    ``state/batch_id=<id>``; a batch reads only earlier batches' states, so a
-    replayed batch sees the same watermark and finds its outputs already
-    published.
+    ``kept_out``, each batch as ``batch_id=<id>``. Each file's latest pickup
+    is kept in ``state/batch_id=<id>``; a batch reads only earlier batches'
+    states, so a replayed batch sees the same watermarks and finds its
+    outputs already published.
     """
     kept_root, late_root, state_root = kept_out.rstrip("/"), late_out.rstrip("/"), state.rstrip("/")
     lateness_us = int(lateness.total_seconds() * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        prev = None
-        if path_exists(session, state_root):
-            history = session.read.parquet(state_root).where(F.col("batch_id") < batch_id)
-            prev = history.agg(F.max("max_pickup_us")).first()[0]
         held = batch.persist()
         try:
             pickup_us = wall_clock_micros(PICKUP_TS)
-            late = F.col(PICKUP_TS).isNull()
-            if prev is not None:
-                late = late | (pickup_us <= F.lit(prev - lateness_us))
-            late_rows = held.where(late).withColumn("pickup_month", month_text(PICKUP_TS))
-            publish_batch(late_rows, late_root, batch_id)
-            publish_batch(held.where(~late), kept_root, batch_id)
-            seen = held.agg(F.max(pickup_us).alias("m")).first()["m"]
-            known = [v for v in (prev, seen) if v is not None]
-            latest = max(known) if known else None
-            session.createDataFrame([(latest,)], "max_pickup_us long").write.mode("overwrite").parquet(
-                f"{state_root}/batch_id={batch_id}"
+            seen = held.groupBy(SOURCE).agg(F.max(pickup_us).alias("max_pickup_us"))
+            seen.coalesce(1).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+            files = (
+                session.read.schema(f"{SOURCE} string, max_pickup_us long, batch_id long")
+                .parquet(state_root)
+                .where(F.col("batch_id") <= batch_id)
+                .groupBy(SOURCE)
+                .agg(F.min("batch_id").alias("first"), F.max("max_pickup_us").alias("latest"))
+                .orderBy("first", SOURCE)
+                .collect()
+            )
+            # One row per delivered file, never per trip.
+            before, watermarks = None, []
+            for file in files:
+                watermarks.append((file[SOURCE], None if before is None else before - lateness_us))
+                before = max((v for v in (before, file.latest) if v is not None), default=None)
+            marks = session.createDataFrame(watermarks, f"{SOURCE} string, _watermark long")
+            judged = held.join(F.broadcast(marks), SOURCE, "left").withColumn(
+                "_late", F.col(PICKUP_TS).isNull() | F.coalesce(pickup_us <= F.col("_watermark"), F.lit(False))
             )
+            late_rows = judged.where("_late").withColumn("pickup_month", month_text(PICKUP_TS))
+            publish_batch(late_rows.select(*held.columns, "pickup_month"), late_root, batch_id)
+            publish_batch(judged.where("NOT _late").select(*held.columns), kept_root, batch_id)
         finally:
             held.unpersist()
 
@@ -205,15 +233,12 @@ def start_dedup_trips(
 
     Without a watermark the seen-row state keeps every distinct row, which
     exact deduplication over all files requires; it is spread over the state
-    store's partitions by row hash and checkpointed with the query.
+    store's partitions by row hash, kept on disk and checkpointed with the query.
     """
     rows = trip_stream(spark, conformed_root).select(*TRIP_NAMES).dropDuplicates(TRIP_NAMES)
-    return (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start(out)
-    )
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    with _state_on_disk(spark):
+        return writer.start(out)
 
 
 def late_report(spark: SparkSession, late_out: str) -> DataFrame:

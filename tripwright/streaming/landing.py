@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schema import TRIP_COLUMNS, struct
+from tripwright.sinks.publish import is_published, publish_once
 from tripwright.sources.trips import read_drifted_trips
-from tripwright.workspace import hadoop_fs, path_exists
 
 SOURCE = "source_month"
 STAGING = "_staging"
@@ -28,42 +27,30 @@ def conform_landed_file(spark: SparkSession, path: str, conformed_root: str, lab
 
     The folder is named after ``label`` and a hash of the full path, so files
     of one name in different landing folders are different files.
-    The rows are written to a private staging folder first and then renamed
-    into place in one step, so a stream reading ``conformed_root`` sees all of
-    the file's rows or none. A path already published is skipped, which makes
-    landing the same file again (after a crash or a retry) a no-op. Returns
-    whether the file was published now. Renaming a folder is atomic on HDFS
-    and local file systems; object stores need a committer that provides it.
+    A path already published is skipped, which makes landing the same file
+    again (after a crash or a retry) a no-op; one published in part is
+    completed. Returns whether the file was completed now.
     """
     folder = f"{label}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    if path_exists(spark, f"{conformed_root.rstrip('/')}/{folder}"):
+    if is_published(spark, _staging(conformed_root, folder)):
         return False
     rows = read_drifted_trips(spark, {label: path}, source_column=SOURCE)
     return publish_folder(rows, conformed_root, folder)
 
 
+def _staging(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{STAGING}/{name}"
+
+
 def publish_folder(rows: DataFrame, root: str, name: str) -> bool:
-    """Write ``rows`` as the folder ``<root>/<name>`` in one step.
+    """Write ``rows`` as the folder ``<root>/<name>``, once.
 
-    The rows are written to a private staging folder under ``<root>/_staging``
-    (ignored by readers) and renamed into place, so readers of ``root`` see
-    all of them or none. An existing ``<root>/<name>`` is left alone and
-    False returned.
+    The rows are staged under ``<root>/_staging``, which readers ignore, and
+    appear in one step where folders can be renamed atomically (HDFS, local
+    disks). On object stores they may appear file by file, and an interrupted
+    call is completed by the next one.
     """
-    base = root.rstrip("/")
-    target = f"{base}/{name}"
-    if path_exists(rows.sparkSession, target):
-        return False
-    staged = f"{base}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(staged)
-    fs, src = hadoop_fs(rows.sparkSession, staged)
-    _, dst = hadoop_fs(rows.sparkSession, target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        if path_exists(rows.sparkSession, target):
-            return False
-        raise OSError(f"could not publish {staged} as {target}")
-    return True
+    return publish_once(rows, _staging(root, name), f"{root.rstrip('/')}/{name}")
 
 
 def trip_stream(spark: SparkSession, conformed_root: str) -> DataFrame:
