@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +39,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tripwright/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table under the checkpoint root, and read back.
+
+    Cuts lineage as ``checkpoint()`` does, which computes its input twice: to
+    count it and to write it. Rows survive lost executors.
+    """
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem and Path objects for ``path`` (any supported scheme)."""
     jvm = spark.sparkContext._jvm
