@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.text import find_spans, let, split_words
-from tripwright.workspace import checkpoint_root
+from tripwright.workspace import stored
 
 _SPANS = "array<struct<kind:string,start:int,end:int,hit:string>>"
 
@@ -32,6 +32,7 @@ _EMAIL = (
 )
 _IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
+_CARD_DIGITS = r"[0-9](?:[\x20-]?[0-9]){15}"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 # Anything but ASCII letters, digits and non-ASCII characters separates terms.
@@ -70,13 +71,17 @@ def _passes_luhn(hit: Column) -> Column:
     return let(_digits(hit), checksum)
 
 
+def _phone_length(hit: Column) -> Column:
+    return F.char_length(_digits(hit)).between(8, 15)
+
+
 def identifier_spans(text: Column) -> Column:
     """E-mail, IP, card and phone matches of one text, in that order, then by start."""
     return F.concat(
-        find_spans(text, _EMAIL, "email"),
+        find_spans(text, _EMAIL, "email", possible=F.contains(text, F.lit("@"))),
         find_spans(text, _IP, "ip", _ip_parts_in_range),
-        find_spans(text, _CARD, "card", _passes_luhn),
-        find_spans(text, _PHONE, "phone", lambda hit: F.char_length(_digits(hit)).between(8, 15)),
+        find_spans(text, _CARD, "card", _passes_luhn, F.regexp_like(text, F.lit(_CARD_DIGITS))),
+        find_spans(text, _PHONE, "phone", _phone_length, F.contains(text, F.lit("+"))),
     )
 
 
@@ -110,32 +115,46 @@ def _content_key(text: str) -> Column:
     return F.sha2(_content(text).cast("binary"), 256)
 
 
+def scan_identifiers(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
+    """``content_key`` and ``found`` of every text: identifiers with the terms ``near`` them.
+
+    The patterns are the costly part of the work, so this runs them once and
+    stores the result, which is small beside the texts.
+    """
+
+    def with_terms(body: Column) -> Column:
+        return F.transform(
+            identifier_spans(body),
+            lambda s: F.struct(s.getField("kind").alias("kind"), s.getField("start").alias("start"), s.getField("end").alias("end"), s.getField("hit").alias("hit"), _neighbours(body, s, reach).alias("near")),
+        )
+
+    found = let(_content(text), with_terms).alias("found")
+    return stored(docs.select(_content_key(text).alias("content_key"), found), "identifiers")
+
+
 def revealing_terms(
-    docs: DataFrame, text: str = "text", threshold: float = 0.9, min_contexts: int = 2, reach: int = REACH
+    docs: DataFrame, scanned: DataFrame, text: str = "text", threshold: float = 0.9, min_contexts: int = 2
 ) -> DataFrame:
     """Places of revealing words per distinct text: ``content_key``, ``terms``.
 
-    ``threshold`` is the part of an identifier's information a word must
-    reveal. A word must do so in ``min_contexts`` different surroundings, so
-    copies of one document are no evidence. Words under three characters and
-    numbers are never counted as revealing.
+    ``scanned`` comes from ``scan_identifiers``. ``threshold`` is the part of
+    an identifier's information a word must reveal. A word must do so in
+    ``min_contexts`` different surroundings, so copies of one document are no
+    evidence. Words under three characters and numbers are never counted as
+    revealing.
     """
-    checkpoint_root(docs.sparkSession)
-    body = docs.select(_content(text).alias("body"))
     mentions = (
-        body.withColumn("spans", identifier_spans(F.col("body")))
-        .where(F.size("spans") > 0)
-        .select("body", F.sha2(F.col("body").cast("binary"), 256).alias("content_key"), F.explode("spans").alias("span"))
-        .select("content_key", F.lower("span.hit").alias("entity"), _neighbours(F.col("body"), F.col("span"), reach).alias("near"))
+        scanned.select("content_key", F.explode("found").alias("span"))
+        .select("content_key", F.lower("span.hit").alias("entity"), F.col("span.near").alias("near"))
         .withColumn("context", F.xxhash64(F.transform("near", lambda t: t.getField("term"))))
         .select("content_key", "entity", "context", F.explode("near").alias("t"))
         .select("content_key", "entity", "context", "t.*")
-        .checkpoint()
     )
-    term_uses = (
-        body.select(F.explode(split_words(F.col("body"), _BREAK_CHARS, _BREAKS + "+")).alias("term"))
+    term_uses = stored(
+        docs.select(F.explode(split_words(_content(text), _BREAK_CHARS, _BREAKS + "+")).alias("term"))
         .groupBy(F.lower("term").alias("term"))
-        .agg(F.count(F.lit(1)).alias("uses"))
+        .agg(F.count(F.lit(1)).alias("uses")),
+        "term-uses",
     )
     pairs = (
         mentions.where((F.char_length("term") >= 3) & ~F.col("term").rlike("^[0-9]+$"))
@@ -143,16 +162,14 @@ def revealing_terms(
         .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
     )
-    total = term_uses.agg(F.sum("uses").alias("total"))
     entity_uses = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
-    # An identifier's bits are -log2(beside / total); the total is one row.
-    bits = F.log2(F.col("total") / F.col("beside"))
+    # An identifier's bits are -log2(beside / total).
+    total = term_uses.agg(F.sum("uses").alias("total")).first()["total"] or 1
+    bits = F.log2(F.lit(total) / F.col("beside"))
     revealed = F.log2(F.col("together") / F.col("uses")) + bits
-    n_total = total.first()["total"] or 1
     revealing = (
         pairs.join(term_uses, "term")
         .join(entity_uses, "entity")
-        .withColumn("total", F.lit(n_total))
         .where(revealed >= threshold * bits)
         .select("entity", "term")
     )
@@ -163,25 +180,31 @@ def revealing_terms(
     )
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", **disclosure) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", reach: int = REACH, **disclosure) -> DataFrame:
     """``docs`` plus ``spans``: identifiers by kind and start, then revealing terms.
 
     One row per input row; NULL text counts as empty and has no spans. Equal
     texts get equal spans. ``disclosure`` goes to ``revealing_terms``.
     """
-    terms = revealing_terms(docs, text, **disclosure)
-    keyed = docs.drop("spans").select(
-        "*", identifier_spans(_content(text)).alias("_found"), _content_key(text).alias("_key")
-    )
-    terms = terms.select(F.col("content_key").alias("_content_key"), F.col("terms").alias("_terms"))
+    scanned = scan_identifiers(docs, text, reach)
+    terms = revealing_terms(docs, scanned, text, **disclosure)
+    identifiers = F.transform("found", lambda s: F.struct(*[s.getField(c).alias(c) for c in ("kind", "start", "end", "hit")]))
     as_spans = F.transform(
-        F.coalesce(F.col("_terms"), F.array().cast("array<struct<start:int,end:int,term:string>>")),
+        F.coalesce(F.col("terms"), F.array().cast("array<struct<start:int,end:int,term:string>>")),
         lambda t: F.struct(F.lit("term").alias("kind"), t.getField("start").alias("start"), t.getField("end").alias("end"), t.getField("term").alias("hit")),
     )
+    by_content = (
+        scanned.where(F.size("found") > 0)
+        .select("content_key", identifiers.alias("found"))
+        .dropDuplicates(["content_key"])
+        .join(terms, "content_key", "left")
+        .select(F.col("content_key").alias("_content_key"), F.concat("found", as_spans).cast(_SPANS).alias("_spans"))
+    )
+    keyed = docs.drop("spans").withColumn("_key", _content_key(text))
     return (
-        keyed.join(terms, keyed["_key"] == terms["_content_key"], "left")
-        .withColumn("spans", F.concat("_found", as_spans).cast(_SPANS))
-        .drop("_found", "_key", "_content_key", "_terms")
+        keyed.join(by_content, F.col("_key") == F.col("_content_key"), "left")
+        .withColumn("spans", F.coalesce("_spans", F.array().cast(_SPANS)))
+        .drop("_spans", "_key", "_content_key")
     )
 
 

@@ -39,13 +39,19 @@ def words(text: Column) -> Column:
 
 
 def find_spans(
-    text: Column, pattern: str, kind: str, valid: Callable[[Column], Column] | None = None
+    text: Column,
+    pattern: str,
+    kind: str,
+    valid: Callable[[Column], Column] | None = None,
+    possible: Column | None = None,
 ) -> Column:
     """Leftmost, non-overlapping matches as ``array<struct<kind, start, end, hit>>``.
 
     Offsets count code points, ``end`` is exclusive. Matches failing ``valid``
     are dropped without a retry inside them. ``pattern`` must not match the
-    empty string and may not hold capturing groups.
+    empty string and may not hold capturing groups. ``possible`` is a cheap
+    condition that holds for every text with a valid match; it defaults to a
+    first search for the pattern.
 
     Spark returns the matched strings but not their places, so the pattern is
     extended by the gap before each match, tied to the end of the previous
@@ -75,7 +81,9 @@ def find_spans(
         step,
         lambda state: state.getField("found"),
     )
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
+    if possible is None:
+        possible = F.regexp_like(text, F.lit(pattern))
+    return F.when(possible, found).otherwise(none)
 
 
 def span_list(spans: Column) -> Column:
