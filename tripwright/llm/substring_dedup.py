@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.workspace import checkpoint_root
+from tripwright.workspace import stored
 
 WINDOW = 20
 ANCHOR = 8
@@ -196,7 +196,6 @@ def remove_repeats(
     an ID do not remove each other's words. With ``digest_only``, ``kept`` is
     the SHA-256 of the words left, which spares moving the texts on.
     """
-    checkpoint_root(docs.sparkSession)
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"))
     sieve = docs.sparkSession.sparkContext.broadcast(_anchor_sieve(rows, window))
@@ -223,13 +222,13 @@ def remove_repeats(
     # the same difference between their start and their rank.
     shift = F.col("start") - F.col("source_start")
     rank = F.row_number().over(Window.partitionBy("id", "source", "shift").orderBy("start"))
-    paths = (
+    paths = stored(
         places.select("id", "source", shift.alias("shift"), "start")
         .withColumn("run", F.col("start") - rank)
         .groupBy("id", "source", "shift", "run")
         .agg(F.min("start").alias("start"), F.count(F.lit(1)).cast("int").alias("n"))
-        .select("id", "source", (F.col("start") - F.col("shift")).alias("source_start"), "start", "n")
-        .checkpoint()
+        .select("id", "source", (F.col("start") - F.col("shift")).alias("source_start"), "start", "n"),
+        "repeat-paths",
     )
     proven = _with_source_digest(paths, rows, window, kind)
     per_doc = proven.groupBy("id").agg(F.collect_list(F.struct("start", "n", "digest")).alias("paths"))
@@ -282,7 +281,7 @@ def _with_source_digest(paths: DataFrame, rows: DataFrame, window: int, kind: st
     so its words at the source are digested and compared.
     """
     wanted = paths.where("n = 1").select("source", "source_start").distinct()
-    starts = wanted.groupBy("source").agg(F.collect_list("source_start").alias("starts")).checkpoint()
+    starts = stored(wanted.groupBy("source").agg(F.collect_list("source_start").alias("starts")), "repeat-sources")
     if starts.count() <= BROADCAST_MAX_ROWS:
         starts = F.broadcast(starts)
 
