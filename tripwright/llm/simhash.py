@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.operators.graph import component_labels
-from tripwright.workspace import checkpoint_root
+from tripwright.workspace import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -215,10 +215,9 @@ def near_duplicates(
     the smallest ID and, among rows repeating that ID, the smallest content
     hash; exact repeats of that row are marked too.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = fingerprints(docs, doc_id, text, shingle_words).checkpoint()
+    rows = stored(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "content"))
-    prints = rows.groupBy("fingerprint").agg(first.alias("first")).checkpoint()
+    prints = stored(rows.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
     labels = component_labels(near_links(prints.select("fingerprint"), max_bits))
     labelled = prints.join(labels, prints["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
