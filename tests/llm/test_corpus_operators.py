@@ -173,3 +173,13 @@ def test_repeated_passages_match_brute_force(spark):
             seen.add(window)
         kept = " ".join(w for k, w in enumerate(words) if k not in gone)
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), len(gone), kept)
+
+
+def test_repeated_passages_in_rows_that_share_or_lack_an_id(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(30)) for c in "pq")
+    own = [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    # Rows of one ID repeat different passages at different places.
+    rows = [(1, first), (1, second), (2, f"{first} {own[0]}"), (2, f"{own[1]} {second}"), (None, first), (None, f"{own[2]} {second}")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA).repartition(5)
+    got = sorted((r.doc_id or 0, r.n_removed, r.kept) for r in remove_repeats(docs).collect())
+    assert got == sorted([(1, 0, first), (1, 0, second), (2, 30, own[0]), (2, 30, own[1]), (0, 30, ""), (0, 30, own[2])])

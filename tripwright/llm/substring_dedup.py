@@ -96,19 +96,18 @@ class _Windows:
         self.start = (at - (ends - sizes)[doc])[whole]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], with_text: bool = False) -> Iterator[tuple]:
-    """IDs (and texts) and word hashes of the documents, a bounded number of words at a time."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows and word hashes of the documents, a bounded number of words at a time."""
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
-        ids, texts = batch.column("id"), batch.column("body")
+        texts = batch.column("body")
         begin, held, hashes = 0, 0, []
-        for i in range(len(ids)):
+        for i in range(len(texts)):
             words = _words(texts[i].as_py())
             hashes.append(np.fromiter(map(digest, words), np.uint64, len(words)))
             held += len(words)
-            if held >= _CHUNK_WORDS or i == len(ids) - 1:
-                part = slice(begin, i + 1)
-                yield (ids[part], texts[part], hashes) if with_text else (ids[part], hashes)
+            if held >= _CHUNK_WORDS or i == len(texts) - 1:
+                yield batch.slice(begin, i + 1 - begin), hashes
                 begin, held, hashes = i + 1, 0, []
 
 
@@ -197,41 +196,60 @@ def remove_repeats(
     the SHA-256 of the words left, which spares moving the texts on.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("body"))
+    # IDs may be missing or shared, so places in a text go by its ID and content.
+    content = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    rows = docs.select(F.col(doc_id).alias("id"), content.alias("content"), F.col(text).alias("body"))
     sieve = docs.sparkSession.sparkContext.broadcast(_anchor_sieve(rows, window))
 
     def edges_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, hashes in _chunks(batches):
+        seen = set()
+        for part, hashes in _chunks(batches):
             w = _Windows(hashes, window)
-            keep = np.flatnonzero(_may_repeat(w, sieve.value))
+            # Rows equal in ID and content have the same places: one stands for all.
+            new = np.ones(part.num_rows, bool)
+            for row, key in enumerate(zip(part.column("id").to_pylist(), part.column("content").to_pylist(), strict=True)):
+                new[row] = key not in seen
+                seen.add(key)
+            keep = np.flatnonzero(_may_repeat(w, sieve.value) & new[w.doc])
             w.hash, w.doc, w.start = w.hash[keep], w.doc[keep], w.start[keep]
             one = _first_in_doc(w)
             yield pa.record_batch(
                 {
                     "edge": pa.array(w.hash[one].view(np.int64)),
-                    "id": ids.take(pa.array(w.doc[one])),
+                    "id": part.column("id").take(pa.array(w.doc[one])),
+                    "content": part.column("content").take(pa.array(w.doc[one])),
                     "start": pa.array(w.start[one].astype(np.int32)),
                 }
             )
 
-    edges = rows.mapInArrow(edges_of, f"edge bigint, id {kind}, start int")
-    first = edges.groupBy("edge").agg(F.min("id").alias("source"), F.min_by("start", "id").alias("source_start"))
+    edges = rows.mapInArrow(edges_of, f"edge bigint, id {kind}, content bigint, start int")
+    # Both min_by see the rows in one order, so they take the same one of several with the least ID.
+    first = edges.groupBy("edge").agg(
+        F.min("id").alias("source"),
+        F.min_by("content", "id").alias("source_content"),
+        F.min_by("start", "id").alias("source_start"),
+    )
     places = edges.join(first, "edge").where("source IS NOT NULL AND (id > source OR id IS NULL)")
 
     # Neighbouring windows with neighbouring sources have the same shift, and
-    # the same difference between their start and their rank.
+    # the same difference between their start and their rank. Equal rows of
+    # different tasks repeat a start, which then keeps its rank.
     shift = F.col("start") - F.col("source_start")
-    rank = F.row_number().over(Window.partitionBy("id", "source", "shift").orderBy("start"))
+    pair = ["id", "content", "source", "source_content", "shift"]
+    rank = F.dense_rank().over(Window.partitionBy(*pair).orderBy("start"))
     paths = stored(
-        places.select("id", "source", shift.alias("shift"), "start")
+        places.withColumn("shift", shift)
+        .select(*pair, "start")
         .withColumn("run", F.col("start") - rank)
-        .groupBy("id", "source", "shift", "run")
-        .agg(F.min("start").alias("start"), F.count(F.lit(1)).cast("int").alias("n"))
-        .select("id", "source", (F.col("start") - F.col("shift")).alias("source_start"), "start", "n"),
+        .groupBy(*pair, "run")
+        .agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + 1).alias("n"))
+        .select(*pair[:-1], (F.col("start") - F.col("shift")).alias("source_start"), "start", "n"),
         "repeat-paths",
     )
     proven = _with_source_digest(paths, rows, window, kind)
-    per_doc = proven.groupBy("id").agg(F.collect_list(F.struct("start", "n", "digest")).alias("paths"))
+    per_doc = proven.groupBy(F.col("id").alias("_id"), F.col("content").alias("_content")).agg(
+        F.collect_list(F.struct("start", "n", "digest")).alias("paths")
+    )
 
     def summary(words: list[bytes], found: list) -> tuple[int, int, str]:
         removed, kept = _judge(words, window, found)
@@ -239,12 +257,14 @@ def remove_repeats(
         return len(words), removed, kept_text
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts, hashes in _chunks(batches, with_text=True):
+        for part, hashes in _chunks(batches):
+            texts = part.column("body")
             w = _Windows(hashes, window)
-            waiting = np.zeros(len(ids), bool)
+            waiting = np.zeros(len(texts), bool)
             waiting[w.doc[_may_repeat(w, sieve.value)]] = True
             done = [None if wait else summary(_words(t.as_py()), []) for t, wait in zip(texts, waiting, strict=True)]
-            yield _records(ids, done, body=pa.array([t.as_py() if wait else None for t, wait in zip(texts, waiting, strict=True)], pa.string()))
+            bodies = pa.array([t.as_py() if wait else None for t, wait in zip(texts, waiting, strict=True)], pa.string())
+            yield _records(part.column("id"), done, content=part.column("content"), body=bodies)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,10 +278,11 @@ def remove_repeats(
             yield _records(batch.column("id"), done)
 
     out = f"id {kind}, n_words bigint, n_removed bigint, kept string"
-    settled = rows.mapInArrow(settle, out + ", body string")
+    settled = rows.mapInArrow(settle, out + ", content bigint, body string")
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content"))
     return (
-        settled.join(per_doc.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
-        .drop("_id")
+        settled.join(per_doc, same, "left")
+        .drop("_id", "_content", "content")
         .mapInArrow(finish, out)
         .withColumnRenamed("id", doc_id)
     )
@@ -280,24 +301,29 @@ def _with_source_digest(paths: DataFrame, rows: DataFrame, window: int, kind: st
     source cannot do so by a chance collision of hashes. A single window can,
     so its words at the source are digested and compared.
     """
-    wanted = paths.where("n = 1").select("source", "source_start").distinct()
-    starts = stored(wanted.groupBy("source").agg(F.collect_list("source_start").alias("starts")), "repeat-sources")
+    wanted = paths.where("n = 1").select("source", "source_content", "source_start").distinct()
+    starts = stored(
+        wanted.groupBy("source", "source_content").agg(F.collect_list("source_start").alias("starts")), "repeat-sources"
+    )
     if starts.count() <= BROADCAST_MAX_ROWS:
         starts = F.broadcast(starts)
 
+    place = ["source", "source_content", "source_start"]
+
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for source, body, at in zip(batch["source"], batch["body"], batch["starts"], strict=True):
+            for source, content, body, at in zip(*[batch[c] for c in ("source", "source_content", "body", "starts")], strict=True):
                 words = _words(body)
-                found += [(source, int(s), _digest(words, int(s), window)) for s in at]
-            yield pd.DataFrame(found, columns=["source", "source_start", "digest"])
+                found += [(source, content, int(s), _digest(words, int(s), window)) for s in at]
+            yield pd.DataFrame(found, columns=[*place, "digest"])
 
     digests = (
-        rows.join(starts, F.col("id") == F.col("source"))
-        .select("source", "body", "starts")
-        .mapInPandas(digest, f"source {kind}, source_start int, digest binary")
-        .dropDuplicates(["source", "source_start"])
+        rows.join(starts, (F.col("id") == F.col("source")) & (F.col("content") == F.col("source_content")))
+        .select("source", "source_content", "body", "starts")
+        .mapInPandas(digest, f"source {kind}, source_content bigint, source_start int, digest binary")
+        .dropDuplicates(place)
     )
-    single = paths.where("n = 1").join(digests, ["source", "source_start"], "left").select("id", "start", "n", "digest")
-    return single.unionByName(paths.where("n > 1").select("id", "start", "n", F.lit(None).cast("binary").alias("digest")))
+    single = paths.where("n = 1").join(digests, place, "left").select("id", "content", "start", "n", "digest")
+    several = paths.where("n > 1").select("id", "content", "start", "n", F.lit(None).cast("binary").alias("digest"))
+    return single.unionByName(several)
