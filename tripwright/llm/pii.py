@@ -211,8 +211,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", reach: int = REACH,
 def sanitise(found: DataFrame, text: str = "text") -> DataFrame:
     """Replaces identifiers by their kind (``<email>``) and removes revealing terms.
 
-    ``found`` comes from ``find_personal_data``. Of overlapping spans the one
-    starting first counts, the longer one on ties. NULL text stays NULL.
+    ``found`` comes from ``find_personal_data``. Overlapping spans are
+    masked as one, by the kind of the one starting first, the longer one on
+    ties. NULL text stays NULL.
     """
     ordered = F.sort_array(
         F.transform("spans", lambda s: F.struct(s.getField("start").alias("start"), (-s.getField("end")).alias("minus_end"), s.getField("kind").alias("kind")))
@@ -222,7 +223,8 @@ def sanitise(found: DataFrame, text: str = "text") -> DataFrame:
         at, start, end = state.getField("at"), span.getField("start"), -span.getField("minus_end")
         mask = F.when(span.getField("kind") == "term", "").otherwise(F.concat(F.lit("<"), span.getField("kind"), F.lit(">")))
         grown = F.concat(state.getField("parts"), F.array(F.substring(F.col(text), at + 1, start - at), mask))
-        return F.when(start >= at, F.struct(end.alias("at"), grown.alias("parts"))).otherwise(state)
+        longer = F.struct(F.greatest(at, end).alias("at"), state.getField("parts").alias("parts"))
+        return F.when(start >= at, F.struct(end.alias("at"), grown.alias("parts"))).otherwise(longer)
 
     masked = F.aggregate(
         ordered,
