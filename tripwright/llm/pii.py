@@ -133,14 +133,16 @@ def scan_identifiers(docs: DataFrame, text: str = "text", reach: int = REACH) ->
 
 
 def revealing_terms(
-    docs: DataFrame, scanned: DataFrame, text: str = "text", threshold: float = 0.9, min_contexts: int = 2
+    docs: DataFrame, scanned: DataFrame, text: str = "text", threshold: float = 0.9
 ) -> DataFrame:
     """Places of revealing words per distinct text: ``content_key``, ``terms``.
 
     ``scanned`` comes from ``scan_identifiers``. ``threshold`` is the part of
-    an identifier's information a word must reveal. A word must do so in
-    ``min_contexts`` different surroundings, so copies of one document are no
-    evidence. Words under three characters and numbers are never counted as
+    an identifier's information a word must reveal. P(e|t) is discounted by
+    half a surrounding of all the different ones the two share: a word met
+    beside the identifier once, or in copies of one document, counts half. It
+    is revealing only where the corpus is large enough to show that the word is
+    rare. Words under three characters and numbers are never counted as
     revealing.
     """
     mentions = (
@@ -160,13 +162,13 @@ def revealing_terms(
         mentions.where((F.char_length("term") >= 3) & ~F.col("term").rlike("^[0-9]+$"))
         .groupBy("entity", "term")
         .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
     )
     entity_uses = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
     # An identifier's bits are -log2(beside / total).
     total = term_uses.agg(F.sum("uses").alias("total")).first()["total"] or 1
     bits = F.log2(F.lit(total) / F.col("beside"))
-    revealed = F.log2(F.col("together") / F.col("uses")) + bits
+    certainty = (F.col("contexts") - 0.5) / F.col("contexts")
+    revealed = F.log2(certainty * F.col("together") / F.col("uses")) + bits
     revealing = (
         pairs.join(term_uses, "term")
         .join(entity_uses, "entity")
