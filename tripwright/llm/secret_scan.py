@@ -23,6 +23,14 @@ from tripwright.workspace import path_exists
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+# From the BEGIN line to the END line or, where that is missing, over the
+# header lines and the lines of key text that follow.
+_PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]++ ){0,3}PRIVATE KEY-----"
+    r"(?:(?:[^-]++-{1,4}+(?!-))*+[^-]*+-----END (?:[A-Z]++ ){0,3}PRIVATE KEY-----"
+    r"|(?:\r?\n[A-Z][A-Za-z-]++:[^\n]*+)*+(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{16,}+)*+(?:\r?\n[A-Za-z0-9+/=]++(?=\s*+\z|\r?\n))?+)"
+)
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -43,7 +51,7 @@ RULES = (
     SecretRule("assign", _ASSIGN, group=1, min_length=8),
     SecretRule("access", r"AKIA[A-Z0-9]++", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}+"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]++ ){0,3}PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
 )
 
