@@ -7,13 +7,19 @@ or two implementations can be compared by.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.arc import convert_to_warc, read_arc, read_warc
+from tripwright.llm.conversation_repair import repair_conversations
 from tripwright.llm.decontamination import find_overlaps
+from tripwright.llm.embedding_dedup import near_embeddings
+from tripwright.llm.hard_negatives import mine_hard_negatives
 from tripwright.llm.mixing import mix_sources
 from tripwright.llm.pii import find_personal_data
 from tripwright.llm.quality_classifier import score, train
@@ -165,3 +171,53 @@ def archive_conversion(spark: SparkSession, archives: str) -> DataFrame:
     return captures.join(originals, F.col("_original") == F.col("_id"), "left").select(
         "page_id", F.coalesce("payload_bytes", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )
+
+
+def conversation_repairs(messages: DataFrame) -> DataFrame:
+    """Faults, edit letters and a digest of the repaired text of every conversation.
+
+    A digest depends on all that comes before, so a conversation's edits
+    stream through one task in order; only its letters are held.
+    """
+    faults, edits = repair_conversations(messages)
+    kind = messages.schema["conv_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, letters, digest, empty = None, [], hashlib.sha256(), True
+        for batch in batches:
+            done = []
+            for conv, edit, line in batch.itertuples(index=False):
+                if letters and conv != current:
+                    done.append((current, "".join(letters), digest.hexdigest()))
+                    letters, digest, empty = [], hashlib.sha256(), True
+                current = conv
+                letters.append(edit)
+                if line is not None:
+                    digest.update((line if empty else "\n" + line).encode())
+                    empty = False
+            yield pd.DataFrame(done, columns=["conv", "audit", "repaired_sha256"])
+        if letters:
+            yield pd.DataFrame([(current, "".join(letters), digest.hexdigest())], columns=["conv", "audit", "repaired_sha256"])
+
+    line = F.when(F.col("edit") != "D", F.concat("role", F.lit(":"), "text"))
+    digests = (
+        edits.withColumn("conv", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
+        .repartition("conv")
+        .sortWithinPartitions("conv", "position")
+        .select("conv", "edit", line.alias("line"))
+        .mapInPandas(run, "conv string, audit string, repaired_sha256 string")
+    )
+    same = F.coalesce(faults["conv_id"].cast("string"), F.lit("")) == digests["conv"]
+    return faults.join(digests, same).select(
+        F.col("conv_id").cast(kind).alias("conv_id"), "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"
+    )
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding, within its label."""
+    return near_embeddings(_table(spark, root, "embeddings"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest rows of every fiftieth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
