@@ -270,7 +270,8 @@ def repair_conversations(
     of_block = blocks.select("first", "conv_id")
     # A message that is not deleted is the only one of its key that is left.
     contents = source.groupBy("key").agg(F.first("role").alias("old_role"), F.first("text").alias("old_text"))
-    left = steps.withColumn("key", F.when(F.col("edit") != "D", F.col("key")))
+    # Steps without a text get keys of their own, so that they don't meet in one task.
+    left = steps.withColumn("key", F.when(F.col("edit").isin("K", "R"), F.col("key")).otherwise(F.concat_ws(":", "first", "step")))
     edits = (
         left.join(contents, "key", "left")
         .join(of_block, "first")
