@@ -46,6 +46,19 @@ CASES = {
     "enrich_zones": (jobs.enrich_zones_job, S.ENRICH_ZONES_SQL),
     "taxi_etl_run": (jobs.taxi_etl_run, S.TAXI_ETL_RUN_SQL),
     "curated_date_range_read": (jobs.curated_date_range_read, S.CURATED_DATE_RANGE_READ_SQL),
+    "taxi_etl_add_month": (jobs.taxi_etl_add_month, S.TAXI_ETL_ADD_MONTH_SQL),
+    "taxi_etl_replace_month": (jobs.taxi_etl_replace_month, S.TAXI_ETL_REPLACE_MONTH_SQL),
+    "reports_refresh_after_restatement": (
+        jobs.reports_refresh_after_restatement,
+        S.REPORTS_REFRESH_AFTER_RESTATEMENT_SQL,
+    ),
+    "net_revenue_weekly_vendor": (jobs.net_revenue_weekly_vendor, S.NET_REVENUE_WEEKLY_VENDOR_SQL),
+    "curated_compaction": (streaming_jobs.curated_compaction, S.CURATED_COMPACTION_SQL),
+    "curated_load_stream_restate": (streaming_jobs.curated_load_stream_restate, S.CURATED_LOAD_STREAM_RESTATE_SQL),
+    "streaming_zone_counts_window_rule": (
+        streaming_jobs.streaming_zone_counts_window_rule,
+        S.STREAMING_ZONE_COUNTS_WINDOW_RULE_SQL,
+    ),
     "hourly_pickups": (jobs.hourly_pickups, S.HOURLY_PICKUPS_SQL),
     "hourly_pickups_borough": (jobs.hourly_pickups_borough, S.HOURLY_PICKUPS_BOROUGH_SQL),
     "daily_zone_trips": (jobs.daily_zone_trips, S.DAILY_ZONE_TRIPS_SQL),

@@ -6,10 +6,19 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tripwright.plans.etl import run_etl
 from tripwright.plans.inputs import enriched, month_files
-from tripwright.sinks.curated import IncompleteOutputError, read_curated, restate_days, write_curated
+from tripwright.sinks.curated import (
+    IncompleteOutputError,
+    curated_dates,
+    curated_snapshot,
+    read_curated,
+    restate_days,
+    write_curated,
+)
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
 
 
@@ -18,21 +27,21 @@ def quarter(spark, sf001):
     return enriched(spark, sf001).persist()
 
 
-def _dates(path):
-    return {d for d in os.listdir(path) if d.startswith("pickup_date=")}
+def _dates(spark, path):
+    return {str(d) for d in curated_dates(curated_snapshot(spark, path))}
 
 
 def test_overwrite_append_and_dynamic(spark, quarter, tmp_root):
     path = os.path.join(tmp_root, "curated")
     write_curated(quarter, path)
-    total, dates = quarter.count(), _dates(path)
+    total, dates = quarter.count(), _dates(spark, path)
     one_day = quarter.where("pickup_date = DATE '2023-02-06'")
     day_rows = one_day.count()
     assert day_rows > 0
 
     write_curated(one_day.limit(1), path, mode="overwrite", dynamic=True)
     assert read_curated(spark, path).count() == total - day_rows + 1
-    assert _dates(path) == dates
+    assert _dates(spark, path) == dates
 
     write_curated(one_day, path, mode="overwrite", dynamic=True)
     assert read_curated(spark, path).count() == total
@@ -42,7 +51,7 @@ def test_overwrite_append_and_dynamic(spark, quarter, tmp_root):
 
     write_curated(one_day, path, mode="overwrite")
     assert read_curated(spark, path).count() == day_rows
-    assert _dates(path) == {"pickup_date=2023-02-06"}
+    assert _dates(spark, path) == {"2023-02-06"}
 
 
 def test_null_dates_round_trip(spark, quarter, tmp_root):
@@ -65,8 +74,8 @@ def test_range_read_prunes_partitions(spark, quarter, tmp_root):
 
 def test_incomplete_output_is_refused(spark, quarter, tmp_root):
     path = os.path.join(tmp_root, "curated")
-    write_curated(quarter, path)
-    os.remove(os.path.join(path, "_SUCCESS"))
+    with pytest.raises(PySparkException, match="stopped part-way"):
+        write_curated(quarter.withColumn("VendorID", F.raise_error(F.lit("stopped part-way")).cast("int")), path)
     with pytest.raises(IncompleteOutputError):
         read_curated(spark, path)
 

@@ -11,8 +11,9 @@ from tripwright.plans import sql as S
 from tripwright.plans.inputs import month_files, zone_lookup
 from tripwright.sinks.curated import is_complete, read_curated
 from tripwright.streaming import jobs as J
-from tripwright.streaming.landing import conform_landed_file, latest_rows
+from tripwright.streaming.landing import conform_landed_file
 from tripwright.streaming.replay import ensure_folder, replay_files
+from tripwright.streaming.totals import latest_rows
 
 
 def _replay_with_restart(spark, root, run, *starts):
@@ -111,31 +112,32 @@ def test_half_published_file_is_completed(spark, sf001, tmp_root, monkeypatch):
 def test_batch_stream_and_restatement_share_one_dataset(spark, sf001, tmp_root, monkeypatch):
     from tripwright.operators.cleaning import clean_trips
     from tripwright.operators.enrichment import enrich_zones
-    from tripwright.sinks import publish
-    from tripwright.sinks.curated import IncompleteOutputError, restate_days, write_curated
+    from tripwright.sinks import snapshots
+    from tripwright.sinks.curated import restate_days, write_curated
     from tripwright.sources.trips import read_drifted_trips
 
     lookup, files = zone_lookup(spark, sf001), month_files(sf001)
     curated, conformed, cp = (f"{tmp_root}/{n}" for n in ("curated", "conformed", "cp"))
     write_curated(enrich_zones(clean_trips(read_drifted_trips(spark, {"2023-01": files["2023-01"]})), lookup), curated)
 
+    january = read_curated(spark, curated).count()
+
     ensure_folder(spark, conformed)
     conform_landed_file(spark, files["2023-02"], conformed, "2023-02")
-    move, moved = publish.move_file, []
-
-    def die_after_three(session, source, target):
-        if len(moved) == 3:
+    publish = snapshots._publish
+    for when in ("before", "after"):
+        # The batch stops just before its rows become visible, then just after.
+        def die(session, root, snapshot, when=when):
+            if when == "after":
+                publish(session, root, snapshot)
             raise OSError("stopped inside the batch")
-        moved.append(target)
-        move(session, source, target)
 
-    monkeypatch.setattr(publish, "move_file", die_after_three)
-    query = J.start_curated_ingest(spark, conformed, lookup, curated, cp)
-    with pytest.raises(Exception, match="stopped inside the batch"):
-        query.processAllAvailable()
-    monkeypatch.undo()
-    with pytest.raises(IncompleteOutputError):
-        read_curated(spark, curated)
+        monkeypatch.setattr(snapshots, "_publish", die)
+        query = J.start_curated_ingest(spark, conformed, lookup, curated, cp)
+        with pytest.raises(Exception, match="stopped inside the batch"):
+            query.processAllAvailable()
+        monkeypatch.undo()
+        assert (read_curated(spark, curated).count() > january) == (when == "after")
 
     rest = {m: files[m] for m in ("2023-02", "2023-03")}
     replay_files(spark, rest, conformed, lambda: J.start_curated_ingest(spark, conformed, lookup, curated, cp))

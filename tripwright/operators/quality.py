@@ -12,11 +12,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions import month_text, wall_clock_micros
+from tripwright.functions import cents, month_text, wall_clock_micros
+from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import zone_roles
-from tripwright.schema import DROPOFF_TS, PICKUP_TS, TRIP_NAMES
-
-SOURCE = "source_month"
+from tripwright.schema import CLEAN_NAMES, DROPOFF_TS, PICKUP_TS, SOURCE, TRIP_NAMES
 
 
 def _count_if(cond: Column) -> Column:
@@ -148,6 +147,38 @@ def voided_trip_pairs(converted: DataFrame, sources: Iterable[str] = ()) -> Data
     return _every_source(per_source, sources).withColumn("unmatched", F.col("void_rows") - F.col("matched"))
 
 
+def net_revenue_weekly_vendor(converted: DataFrame) -> DataFrame:
+    """Weekly revenue per vendor, split into repeated uploads, voided trips and the net amount.
+
+    Of equal clean trips, all but one are repeated. Of those left, voids and
+    the trips they cancel are voided. A void may itself be no clean trip, come
+    in another file, and cancels any trip that equals it in times, places and
+    distance and has its fare and total negated. The parts are exact in cents
+    and add up to the gross revenue.
+
+    Repeats are folded into a count first, so the join with the voids sees each
+    distinct trip once and only the columns that it needs.
+    """
+    negated = ["fare_amount", "total_amount"]
+    voids = (
+        converted.where("total_amount < 0")
+        .select(*_TWIN_KEYS, *[(-F.col(c)).alias(c) for c in negated])
+        .distinct()
+        .withColumn("_cancelled", F.lit(True))
+    )
+    distinct = clean_trips(converted).groupBy(*CLEAN_NAMES).agg(F.count(F.lit(1)).alias("_copies"))
+    judged = distinct.select("vendor_name", "week_of_year", "_copies", *_TWIN_KEYS, *negated).join(voids, [*_TWIN_KEYS, *negated], "left")
+    amount = cents("total_amount")
+    voided = F.col("_cancelled").isNotNull() | F.coalesce(F.col("total_amount") < 0, F.lit(False))
+    parts = {
+        "gross_revenue": amount * F.col("_copies"),
+        "repeated_revenue": amount * (F.col("_copies") - 1),
+        "voided_revenue": F.when(voided, amount).otherwise(0),
+        "net_revenue": F.when(voided, 0).otherwise(amount),
+    }
+    return judged.groupBy("vendor_name", "week_of_year").agg(*[F.sum(v).cast("double").alias(n) for n, v in parts.items()])
+
+
 def deduplicate_trips(df: DataFrame) -> DataFrame:
     """One row per distinct value of all columns (NULL equals NULL)."""
     return df.distinct()

@@ -17,6 +17,10 @@ Order of work:
 Every output is replaced on each run, and readers ignore folders whose write
 did not commit, so a run that stopped part-way and is started again leaves
 the same outputs as one uninterrupted run.
+
+``add_month`` and ``replace_month`` keep these outputs up to date as further
+deliveries come: they read the delivered file alone, and the reports are
+computed again only for the days and weeks it touches.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ import argparse
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,13 +41,25 @@ from tripwright.operators.reports import (
     top_zones_daily,
     weekly_revenue_vendor,
 )
-from tripwright.sinks.curated import read_curated, write_curated, write_rejected
-from tripwright.sinks.reports import write_reports
+from tripwright.schema import SOURCE
+from tripwright.sinks.curated import curated_snapshot, read_curated, replace_delivery, write_curated, write_rejected
+from tripwright.sinks.reports import Report, refresh_reports, write_reports
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
 from tripwright.sources.trips import existing_months, read_drifted_trips
 from tripwright.sources.zones import load_zone_file
 
-REPORT_NAMES = ("hourly_pickups", "top10_zones_daily", "weekly_revenue_vendor")
+
+
+def _top_zones(enriched: DataFrame, k: int = 10) -> DataFrame:
+    return top_zones_daily(daily_zone_trips(enriched), k=k)
+
+
+REPORTS = {
+    "hourly_pickups": Report(hourly_pickups),
+    "top10_zones_daily": Report(_top_zones),
+    "weekly_revenue_vendor": Report(weekly_revenue_vendor, scope="week_of_year"),
+}
+REPORT_NAMES = tuple(REPORTS)
 
 
 @dataclass
@@ -54,11 +71,17 @@ class EtlResult:
 
 def build_reports(enriched: DataFrame, k: int = 10) -> dict[str, DataFrame]:
     """The job's three reports from enriched (or clean, for revenue) trips."""
-    return {
-        "hourly_pickups": hourly_pickups(enriched),
-        "top10_zones_daily": top_zones_daily(daily_zone_trips(enriched), k=k),
-        "weekly_revenue_vendor": weekly_revenue_vendor(enriched),
-    }
+    builds = {name: report.build for name, report in REPORTS.items()} | {"top10_zones_daily": partial(_top_zones, k=k)}
+    return {name: build(enriched) for name, build in builds.items()}
+
+
+def _delivery(source: str) -> str:
+    """Name under which the curated dataset remembers that it holds a delivered file."""
+    return f"delivery {source}"
+
+
+def _enriched(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    return enrich_zones(clean_trips(trips, keep=(SOURCE,)), lookup)
 
 
 def run_etl(
@@ -80,17 +103,17 @@ def run_etl(
     settings.validate()
     if curated_mode not in ("overwrite", "append"):
         raise ValueError(f"curated_mode must be overwrite or append, not {curated_mode!r}")
-    trips = read_drifted_trips(spark, inputs)
-    lookup = load_zone_file(spark, zone_path)
-    enriched = enrich_zones(clean_trips(trips), lookup)
+    trips = read_drifted_trips(spark, inputs, source_column=SOURCE)
+    enriched = _enriched(trips, load_zone_file(spark, zone_path))
 
     if rejected_out:
         write_rejected(trips, rejected_out)
-    write_curated(enriched, curated_out, mode=curated_mode)
+    write_curated(enriched, curated_out, mode=curated_mode, holds=[_delivery(source) for source in inputs])
     # After an append the dataset holds more than this run's trips, so reports
     # scan the inputs again, each only the few columns it needs.
-    source = read_curated(spark, curated_out) if curated_mode == "overwrite" else enriched
-    paths = write_reports(build_reports(source), reports_out)
+    snapshot = curated_snapshot(spark, curated_out) if curated_mode == "overwrite" else None
+    source = read_curated(spark, curated_out, snapshot=snapshot) if snapshot else enriched
+    paths = write_reports(build_reports(source), reports_out, snapshot.version if snapshot else None)
     published = None
     if settings.is_enabled:
         written = {n: spark.read.parquet(p) for n, p in paths.items()}
@@ -98,6 +121,35 @@ def run_etl(
     return EtlResult(curated_out, paths, published)
 
 
+def add_month(
+    spark: SparkSession, month: str, path: str, zone_path: str, curated: str, reports: str
+) -> bool:
+    """Add a newly delivered month to the curated dataset and bring the reports up to date.
+
+    A month that the dataset already holds under this name is not added again,
+    so a load whose outcome is in doubt can be repeated. Returns whether
+    trips were added. Only this month's file is read; trips it dates in other
+    months stand beside those of the other files.
+    """
+    trips = read_drifted_trips(spark, {month: path}, source_column=SOURCE)
+    added = write_curated(_enriched(trips, load_zone_file(spark, zone_path)), curated, mode="append", work=_delivery(month))
+    refresh_reports(spark, curated, reports, REPORTS)
+    return added
+
+
+def replace_month(
+    spark: SparkSession, month: str, path: str, zone_path: str, curated: str, reports: str
+) -> None:
+    """Replace a month loaded from a wrong file by its right one, and the reports with it.
+
+    All trips that came with the wrong file go, whatever their date, and no
+    others. Running it again gives the same outputs.
+    """
+    trips = read_drifted_trips(spark, {month: path}, source_column=SOURCE)
+    replace_delivery(_enriched(trips, load_zone_file(spark, zone_path)), curated, month, holds=[_delivery(month)])
+    refresh_reports(spark, curated, reports, REPORTS)
+
+
 def _parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(description="Monthly trip files to curated dataset and reports")
     p.add_argument("--input_paths", nargs="+")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import enrich_zones
+from tripwright.schema import SOURCE
 from tripwright.sources.trips import month_path, read_drifted_trips
 from tripwright.sources.zones import load_zone_file
 from tripwright.workspace import path_exists
@@ -22,6 +23,9 @@ from tripwright.workspace import path_exists
 # The months the jobs read unless told otherwise: the first quarter of 2023.
 DEFAULT_MONTHS: tuple[str, ...] = ("2023-01", "2023-02", "2023-03")
 
+# Days that February's re-issue restates as a whole.
+RESTATED_DAYS = ("2023-02-06", "2023-02-13", "2023-02-27")
+
 ZONE_FILE_NAMES = ("taxi_zone_lookup.parquet", "taxi_zone_lookup.csv")
 
 
@@ -89,3 +93,9 @@ def enriched(
         pickup=pickup,
         dropoff=dropoff,
     )
+
+
+def reissue(spark: SparkSession, root: str, month: str = "2023-02") -> DataFrame:
+    """Enriched trips of a month's corrected re-issue, marked as a delivery of their own."""
+    trips = read_drifted_trips(spark, {f"{month}-redelivery": redelivery_path(root, month)}, source_column=SOURCE)
+    return enrich_zones(clean_trips(trips, keep=(SOURCE,)), zone_lookup(spark, root))

@@ -24,28 +24,28 @@ from tripwright.operators import reports as R
 from tripwright.operators import sketches as K
 from tripwright.operators.cleaning import passes_rule
 from tripwright.operators.enrichment import enrich_zones
-from tripwright.plans.etl import REPORT_NAMES, run_etl
+from tripwright.plans.etl import REPORT_NAMES, REPORTS, add_month, replace_month, run_etl
 from tripwright.plans.inputs import (
     DEFAULT_MONTHS,
+    RESTATED_DAYS,
     clean,
     converted_trips,
     enriched,
     month_files,
     redelivery_path,
+    reissue,
     zone_file,
     zone_lookup,
 )
 from tripwright.sinks.curated import read_curated, restate_days, write_curated, write_rejected
-from tripwright.sinks.reports import read_report_counts
+from tripwright.sinks.reports import read_report_counts, refresh_reports
 from tripwright.sinks.warehouse import WarehouseSettings
 from tripwright.sources.trips import existing_months, read_drifted_trips, read_months, read_trips, schema_drift_report
 from tripwright.sources.zones import read_zones
 from tripwright.operators.cleaning import clean_trips
-from tripwright.schema import CURATED_NAMES, TRIP_COLUMNS, TRIP_NAMES, struct
+from tripwright.schema import CURATED_NAMES, SOURCE, TRIP_COLUMNS, TRIP_NAMES, struct
 from tripwright.workspace import new_run_dir
 
-SOURCE = "source_month"
-
 
 # Scans and the lookup ---------------------------------------------------------
 
@@ -184,6 +184,35 @@ def taxi_etl_run_by_month(
     return read_curated(spark, f"{out}/curated")
 
 
+def taxi_etl_add_month(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job for January and February, then add March twice, as after a run in doubt."""
+    out, files, zones = new_run_dir(spark, "etl"), month_files(root), zone_file(spark, root)
+    curated, reports = f"{out}/curated", f"{out}/reports"
+    run_etl(spark, {m: files[m] for m in ("2023-01", "2023-02")}, zones, curated, reports)
+    for _ in range(2):
+        add_month(spark, "2023-03", files["2023-03"], zones, curated, reports)
+    return read_curated(spark, curated)
+
+
+def taxi_etl_replace_month(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job with a partial re-issue in February's place, then replace it by the whole month."""
+    out, files, zones = new_run_dir(spark, "etl"), month_files(root), zone_file(spark, root)
+    curated, reports = f"{out}/curated", f"{out}/reports"
+    run_etl(spark, files | {"2023-02": redelivery_path(root, "2023-02")}, zones, curated, reports)
+    replace_month(spark, "2023-02", files["2023-02"], zones, curated, reports)
+    return read_curated(spark, curated)
+
+
+def reports_refresh_after_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Run the job, restate three days, update the reports; return the weekly revenue as read back."""
+    out = new_run_dir(spark, "etl")
+    curated, reports = f"{out}/curated", f"{out}/reports"
+    run_etl(spark, month_files(root), zone_file(spark, root), curated, reports)
+    restate_days(reissue(spark, root), curated, RESTATED_DAYS)
+    refresh_reports(spark, curated, reports, REPORTS)
+    return spark.read.parquet(f"{reports}/weekly_revenue_vendor").select("vendor_name", "week_of_year", "total_revenue")
+
+
 def report_datasets_write(spark: SparkSession, root: str) -> DataFrame:
     """Run the job; return each report folder's row count as read back."""
     out = new_run_dir(spark, "etl")
@@ -207,16 +236,11 @@ def curated_write_append(spark: SparkSession, root: str) -> DataFrame:
     return read_curated(spark, path)
 
 
-RESTATED_DAYS = ("2023-02-06", "2023-02-13", "2023-02-27")
-
-
 def curated_restatement_dynamic_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Load February, then restate three days from its re-issue."""
     path = f"{new_run_dir(spark, 'curated')}/curated"
     write_curated(enriched(spark, root, months=["2023-02"]), path)
-    reissue = read_drifted_trips(spark, [redelivery_path(root, "2023-02")])
-    restated = enrich_zones(clean_trips(reissue), zone_lookup(spark, root))
-    other_days = restate_days(restated, path, RESTATED_DAYS)
+    other_days = restate_days(reissue(spark, root), path, RESTATED_DAYS)
     other_days.write.mode("overwrite").parquet(f"{path}_reissue_other_days")
     return read_curated(spark, path)
 
@@ -291,6 +315,10 @@ def store_and_forward_share(spark: SparkSession, root: str) -> DataFrame:
     return Q.store_and_forward_share(clean(spark, root))
 
 
+def net_revenue_weekly_vendor(spark: SparkSession, root: str) -> DataFrame:
+    return Q.net_revenue_weekly_vendor(converted_trips(spark, root))
+
+
 def restated_days_diff(spark: SparkSession, root: str) -> DataFrame:
     first = read_drifted_trips(spark, [month_files(root, ["2023-02"])["2023-02"]])
     reissue = read_drifted_trips(spark, [redelivery_path(root, "2023-02")])

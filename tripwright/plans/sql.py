@@ -229,6 +229,24 @@ SELECT m.source_month, count(f.source_month) AS void_rows,
 FROM months m LEFT JOIN flagged f ON f.source_month = m.source_month
 GROUP BY m.source_month"""
 
+NET_REVENUE_WEEKLY_VENDOR_SQL = _CLEAN + f""", counted AS (
+  SELECT {CLEAN_COLS}, count(*) AS copies, {_cents('total_amount')} AS amount FROM clean GROUP BY ALL
+), judged AS (
+  SELECT *, total_amount < 0 OR EXISTS (
+    SELECT 1 FROM converted v
+    WHERE v.total_amount < 0 AND v.VendorID = c.VendorID
+      AND v.tpep_pickup_datetime = c.tpep_pickup_datetime AND v.tpep_dropoff_datetime = c.tpep_dropoff_datetime
+      AND v.PULocationID = c.PULocationID AND v.DOLocationID = c.DOLocationID AND v.trip_distance = c.trip_distance
+      AND v.fare_amount = -c.fare_amount AND v.total_amount = -c.total_amount) AS voided
+  FROM counted c
+)
+SELECT vendor_name, week_of_year,
+  CAST(sum(amount * copies) AS DOUBLE) AS gross_revenue,
+  CAST(sum(amount * (copies - 1)) AS DOUBLE) AS repeated_revenue,
+  CAST(sum(CASE WHEN voided THEN amount ELSE 0 END) AS DOUBLE) AS voided_revenue,
+  CAST(sum(CASE WHEN voided THEN 0 ELSE amount END) AS DOUBLE) AS net_revenue
+FROM judged GROUP BY vendor_name, week_of_year"""
+
 DEDUPLICATED_CLEAN_TRIPS_SQL = _CLEAN + f"SELECT DISTINCT {CLEAN_COLS} FROM clean"
 
 UNKNOWN_LOCATION_TRIPS_SQL = _with(CONVERTED_CTE, CLEAN_CTE, ZONES_CTE) + """, roles AS (
@@ -518,6 +536,26 @@ WHERE (source_month = 'first' AND (pickup_date IS NULL OR pickup_date NOT IN {_R
 )
 
 
+# Adding and replacing deliveries, and compaction, end with the trips of all three months.
+TAXI_ETL_ADD_MONTH_SQL = ENRICH_ZONES_SQL
+TAXI_ETL_REPLACE_MONTH_SQL = ENRICH_ZONES_SQL
+CURATED_COMPACTION_SQL = ENRICH_ZONES_SQL
+
+_WITH_REISSUE = _enriched_of([*_MONTH_TABLES, ("reissue", "yellow_tripdata_2023_02_redelivery")])
+
+# Restated before March came: the restated days hold the re-issue's trips and March's.
+CURATED_LOAD_STREAM_RESTATE_SQL = _WITH_REISSUE + f"""SELECT {CURATED_COLS} FROM enriched
+WHERE source_month = '2023-03'
+   OR (source_month = 'reissue') = coalesce(pickup_date IN {_RESTATED}, false)"""
+
+# Restated after March came: the restated days hold the re-issue's trips alone.
+REPORTS_REFRESH_AFTER_RESTATEMENT_SQL = _WITH_REISSUE + f"""SELECT vendor_name, week_of_year,
+  CAST(sum({_cents('total_amount')}) AS DOUBLE) AS total_revenue
+FROM enriched
+WHERE (source_month = 'reissue') = coalesce(pickup_date IN {_RESTATED}, false)
+GROUP BY vendor_name, week_of_year"""
+
+
 def _count_of(name: str, query: str) -> str:
     return f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({query}) q"
 
@@ -554,6 +592,16 @@ STREAMING_WINDOWED_ZONE_COUNTS_SQL = _WATERMARKED + """SELECT
   PULocationID, count(*) AS trip_count
 FROM flagged_late WHERE NOT coalesce(late, false) GROUP BY ALL"""
 
+# A row counts until its hour has ended by the watermark.
+STREAMING_ZONE_COUNTS_WINDOW_RULE_SQL = _WATERMARKED + """SELECT
+  date_trunc('hour', tpep_pickup_datetime) AS window_start,
+  date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+  PULocationID, count(*) AS trip_count
+FROM clean JOIN marks USING (source_month)
+WHERE tpep_pickup_datetime IS NOT NULL
+  AND coalesce(date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR > wm, true)
+GROUP BY ALL"""
+
 STREAMING_LATE_TRIP_REPORT_SQL = _WATERMARKED + """SELECT source_month,
   strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS late_rows
 FROM flagged_late WHERE late GROUP BY ALL"""

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# Name of the column that says which delivered file a trip came from.
+SOURCE = "source_month"
+
 PICKUP_TS = "tpep_pickup_datetime"
 DROPOFF_TS = "tpep_dropoff_datetime"
 

@@ -1,21 +1,30 @@
 """Sinks: the date-partitioned curated dataset, report folders and a SQL warehouse."""
 
 from tripwright.sinks.curated import (
+    ConcurrentChangeError,
     IncompleteOutputError,
+    compact_curated,
     read_curated,
+    replace_delivery,
     restate_days,
     write_curated,
 )
-from tripwright.sinks.reports import read_report_counts, write_reports
+from tripwright.sinks.reports import read_report_counts, refresh_reports, write_reports
+from tripwright.sinks.snapshots import unlisted_folders
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
 
 __all__ = [
+    "ConcurrentChangeError",
     "IncompleteOutputError",
     "WarehouseSettings",
+    "compact_curated",
     "publish_reports",
     "read_curated",
     "read_report_counts",
+    "refresh_reports",
+    "replace_delivery",
     "restate_days",
+    "unlisted_folders",
     "write_curated",
     "write_reports",
 ]

@@ -1,51 +1,68 @@
-"""The curated dataset: enriched trips as Parquet partitioned by pickup_date.
+"""The curated dataset: enriched trips as Parquet, partitioned by pickup_date.
+
+Batch jobs, streams, restatements and compaction write one dataset in any
+order, also at the same time. Each write goes to its own folder and is then
+published as a whole (see ``snapshots``), so readers always see complete
+writes, and a write that fails changes nothing and holds up nobody. A write can
+be named: repeating a named write that was published does nothing.
 
 Writes are rebalanced on pickup_date first, so each date gets a few files of
 the advisory size (adaptive execution splits a large date across tasks)
-instead of one small file per input task and date. Trips with a NULL pickup
-go to Spark's default partition and read back as NULL dates.
-
-Batch jobs and streams write the same plain Parquet dataset, so history can be
-loaded in batch, new months streamed in and days restated in any order, one
-writer at a time. Readers only accept a dataset whose writes all committed: a
-``_SUCCESS`` marker and no ``_pending-`` mark of a write that changes files and
-has not finished. Repeating an interrupted stream batch or restatement settles
-its mark; an interrupted plain append needs a new full write.
+instead of one small file per input task and date. Rows keep the name of the
+file that delivered them, so one delivery can be replaced by another.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.operators.cleaning import rejected_trips, valid_trip
-from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA
-from tripwright.sinks.publish import finish, folder_names, is_published, mark, move_staged, stage
+from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA, SOURCE
+from tripwright.sinks import snapshots
+from tripwright.sinks.snapshots import DATA, Part, Snapshot
 from tripwright.sources.trips import conform_trips
-from tripwright.workspace import hadoop_fs
+from tripwright.workspace import folder_names
 
-PENDING = "_pending-"
+_PREFIX = "pickup_date="
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncompleteOutputError(RuntimeError):
     """An output folder has no record of a completed write."""
 
 
-@contextmanager
-def _pending(spark: SparkSession, path: str, work: str) -> Iterator[None]:
-    """Mark the dataset as unfinished until the block ends without an error."""
-    note = f"{path.rstrip('/')}/{PENDING}{hashlib.sha256(work.encode()).hexdigest()[:12]}"
-    mark(spark, note)
-    yield
-    fs, hpath = hadoop_fs(spark, note)
-    fs.delete(hpath, False)
+class ConcurrentChangeError(RuntimeError):
+    """Rows that a job was about to replace were changed by another job meanwhile."""
+
+
+def _folder(date: dt.date | str | None) -> str:
+    return _PREFIX + (_NO_DATE if date is None else str(date))
+
+
+def _date(folder: str) -> dt.date | None:
+    value = folder.removeprefix(_PREFIX)
+    return None if value == _NO_DATE else dt.date.fromisoformat(value)
+
+
+def _write(rows: DataFrame, path: str, rebalance: bool = True, max_records_per_file: int | None = None) -> tuple[str, list[str]]:
+    """Writes rows to a new folder; its name and its partitions."""
+    load = f"w{uuid.uuid4().hex}"
+    source = F.col(SOURCE) if SOURCE in rows.columns else F.lit(None).cast("string").alias(SOURCE)
+    df = rows.select(*CURATED_NAMES, source)
+    if rebalance:
+        df = df.hint("rebalance", "pickup_date")
+    writer = df.write.partitionBy("pickup_date")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    folder = f"{path}/{DATA}/load={load}"
+    writer.parquet(folder)
+    return load, [n for n in folder_names(rows.sparkSession, folder) if n.startswith(_PREFIX)]
 
 
 def write_curated(
@@ -56,51 +73,62 @@ def write_curated(
     rebalance: bool = True,
     max_records_per_file: int | None = None,
     work: str | None = None,
-) -> None:
-    """Write enriched trips partitioned by pickup_date.
+    batch: int | None = None,
+    holds: Sequence[str] = (),
+) -> bool:
+    """Write enriched trips partitioned by pickup_date; False if that was done before.
 
     ``mode='overwrite'`` replaces the whole dataset; ``'append'`` adds rows and
     removes nothing. ``dynamic=True`` overwrites only the dates present in
-    ``enriched`` and leaves the others alone. ``work`` names a write that can
-    be repeated after an interruption, which then settles the earlier one.
+    ``enriched`` and leaves the others alone. ``work`` names a write that must
+    take effect once, however often it is repeated; with ``batch``, it names a
+    stream, of which each batch takes effect once. ``holds`` names works that
+    this write includes. A full overwrite forgets the works before it.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"curated write mode must be overwrite or append, not {mode!r}")
-    df = enriched.select(*CURATED_NAMES)
-    if rebalance:
-        df = df.hint("rebalance", "pickup_date")
-    writer = df.write.mode(mode).partitionBy("pickup_date")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    if mode == "overwrite" and not dynamic:
-        writer.parquet(path)
-        return
-    with _pending(enriched.sparkSession, path, work or uuid.uuid4().hex):
-        writer.parquet(path)
+    spark, path = enriched.sparkSession, path.rstrip("/")
+    before = snapshots.current(spark, path) or Snapshot()
 
+    def done(snapshot: Snapshot) -> bool:
+        return snapshot.streams.get(work, -1) >= batch if batch is not None else work in snapshot.works
 
-def append_once(enriched: DataFrame, path: str, staging: str) -> None:
-    """Append enriched trips, once however often it is called with this ``staging`` folder.
+    if done(before):
+        return False
+    load, names = _write(enriched, path, rebalance, max_records_per_file)
 
-    ``staging`` stands for one piece of work, such as a micro-batch, and lies
-    on the file system of ``path``.
-    """
-    spark = enriched.sparkSession
-    if is_published(spark, staging):
-        return
-    stage(enriched.select(*CURATED_NAMES).hint("rebalance", "pickup_date"), staging, ["pickup_date"])
-    with _pending(spark, path, staging):
-        move_staged(spark, staging, path)
-        mark(spark, f"{path.rstrip('/')}/_SUCCESS")
-    finish(spark, staging)
+    def change(snapshot: Snapshot) -> bool:
+        if done(snapshot):
+            return False
+        if mode == "overwrite" and not dynamic:
+            for name in snapshot.parts:
+                snapshot.put(name, [])
+            snapshot.works = []
+        for name in names:
+            now = snapshot.parts.get(name, Part()).loads
+            # Rows that another job added to a date meanwhile stay.
+            stay = [old for old in now if mode == "append" or old not in before.parts.get(name, Part()).loads]
+            snapshot.put(name, [*stay, load])
+        snapshot.sizes[load] = len(names)
+        if batch is not None:
+            snapshot.streams[work] = batch
+        snapshot.works += [w for w in dict.fromkeys([*([work] if work and batch is None else []), *holds]) if w not in snapshot.works]
+        return True
+
+    return snapshots.update(spark, path, change)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when every write to ``path`` committed, and there was one."""
-    names = folder_names(spark, path)
-    return "_SUCCESS" in names and not any(n.startswith(PENDING) for n in names)
+    """True once a write to ``path`` was published."""
+    return snapshots.current(spark, path.rstrip("/")) is not None
+
+
+def curated_snapshot(spark: SparkSession, path: str) -> Snapshot:
+    """The dataset's current version, to read it several times unchanged."""
+    snapshot = snapshots.current(spark, path.rstrip("/"))
+    if snapshot is None:
+        raise IncompleteOutputError(f"{path}: no completed write")
+    return snapshot
 
 
 def read_curated(
@@ -108,38 +136,54 @@ def read_curated(
     path: str,
     first: dt.date | str | None = None,
     last: dt.date | str | None = None,
-    extra_partitions: Iterable[str] = (),
+    dates: Iterable[dt.date | None] | None = None,
+    keep: Sequence[str] = (),
+    snapshot: Snapshot | None = None,
 ) -> DataFrame:
     """Read the curated dataset, optionally only pickup dates first..last inclusive.
 
-    The date bounds are partition filters, so only folders inside the range
-    are listed and read; NULL dates fall outside any range.
+    Only folders of dates inside the range are listed and read; NULL dates fall
+    outside any range. ``dates`` names single dates instead, None for the NULL
+    date. ``keep`` can add the column naming each trip's delivery.
     """
-    if not is_complete(spark, path):
-        raise IncompleteOutputError(f"{path}: no completed write, or one was interrupted or is under way")
-    schema = T.StructType(
-        [*CURATED_SCHEMA.fields, *[T.StructField(n, T.StringType(), True) for n in extra_partitions]]
-    )
-    df = spark.read.schema(schema).parquet(path)
+    path = path.rstrip("/")
+    snapshot = snapshot or curated_snapshot(spark, path)
+    names = None if dates is None else [_folder(d) for d in dates]
+    if first is not None or last is not None:
+        low, high = (dt.date.fromisoformat(str(d)) if d is not None else None for d in (first, last))
+        known = ((n, _date(n)) for n in (snapshot.parts if names is None else names))
+        names = [n for n, d in known if d is not None and (low is None or d >= low) and (high is None or d <= high)]
+    schema = T.StructType([*CURATED_SCHEMA.fields, T.StructField(SOURCE, T.StringType()), T.StructField("load", T.StringType())])
+    folders = snapshot.folders(path, names)
+    if not folders:
+        return spark.createDataFrame([], schema).select(*CURATED_NAMES, *keep)
+    df = spark.read.schema(schema).option("basePath", f"{path}/{DATA}").parquet(*folders)
     if first is not None:
         df = df.where(F.col("pickup_date") >= F.lit(first).cast("date"))
     if last is not None:
         df = df.where(F.col("pickup_date") <= F.lit(last).cast("date"))
-    return df.select(*CURATED_NAMES)
+    return df.select(*CURATED_NAMES, *keep)
+
+
+def curated_dates(snapshot: Snapshot, changed_since: int | None = None) -> list[dt.date | None]:
+    """Pickup dates with trips; with ``changed_since``, all that changed after that version."""
+    names = [n for n, p in snapshot.parts.items() if p.loads] if changed_since is None else snapshot.changed_since(changed_since)
+    return [_date(n) for n in names]
 
 
 def restate_days(
     restated: DataFrame,
     path: str,
     days: Iterable[dt.date | str],
+    work: str | None = None,
 ) -> DataFrame:
     """Replace whole pickup dates of the curated dataset with re-issued trips.
 
-    Only rows of the listed ``days`` are written, by dynamic partition
-    overwrite, so every other date stays as it was and a second run gives the
-    same dataset. Re-issued rows of other dates are not written; the returned
-    side report counts them per pickup_date. A listed day with no re-issued
-    row is refused, since overwriting cannot empty a date.
+    Only rows of the listed ``days`` are written, and every other date stays
+    as it was. With ``work``, repeating a restatement that took effect does
+    nothing, also after later writes to the same days. Re-issued rows of other
+    dates are not written; the returned side report counts them per
+    pickup_date. A listed day with no re-issued row is refused.
     """
     wanted = sorted({dt.date.fromisoformat(str(d)) for d in days})
     if not wanted:
@@ -152,7 +196,7 @@ def restate_days(
     empty = [d.isoformat() for d in wanted if d not in present]
     if empty:
         raise ValueError(f"re-issue holds no trip for restated day(s) {', '.join(empty)}")
-    write_curated(restated.where(in_scope), path, mode="overwrite", dynamic=True, work=f"restate {wanted}")
+    write_curated(restated.where(in_scope), path, mode="overwrite", dynamic=True, work=work)
     return (
         restated.where(~in_scope | F.col("pickup_date").isNull())
         .groupBy("pickup_date")
@@ -160,6 +204,94 @@ def restate_days(
     )
 
 
+def _replace(
+    spark: SparkSession,
+    path: str,
+    before: Snapshot,
+    dates: Sequence[str],
+    load: str,
+    names: Sequence[str],
+    packed: int = 0,
+    holds: Sequence[str] = (),
+) -> None:
+    """Publishes ``load`` in place of all that ``before`` lists for ``dates``."""
+
+    def change(snapshot: Snapshot) -> bool:
+        for name in sorted({*dates, *names}):
+            old, now = (s.parts.get(name, Part()).loads for s in (before, snapshot))
+            if not set(old) <= set(now) and name in dates:
+                raise ConcurrentChangeError(f"{path}: {name} was changed by another job; run this one again")
+            stay = [x for x in now if x not in old] if name in dates else now
+            new = [load] if name in names else []
+            snapshot.put(name, [*stay, *new], packed if not stay else 0)
+        snapshot.sizes[load] = len(names)
+        snapshot.works += [w for w in holds if w not in snapshot.works]
+        return True
+
+    snapshots.update(spark, path, change)
+
+
+def replace_delivery(enriched: DataFrame, path: str, source: str, holds: Sequence[str] = ()) -> None:
+    """Replace all trips that the delivery ``source`` brought, whatever their date.
+
+    ``enriched`` holds the right trips, under the same source name. Only dates
+    with a trip of the wrong delivery are rewritten, without those trips.
+    Running it again gives the same rows. ``holds`` names works that the dataset
+    then includes, as for ``write_curated``.
+    """
+    spark, path = enriched.sparkSession, path.rstrip("/")
+    before = curated_snapshot(spark, path)
+    wrong = F.col(SOURCE).eqNullSafe(F.lit(source))
+    held = read_curated(spark, path, keep=[SOURCE], snapshot=before).where(wrong).select("pickup_date").distinct()
+    dates = [r.pickup_date for r in held.collect()]
+    others = read_curated(spark, path, dates=dates, keep=[SOURCE], snapshot=before).where(~wrong)
+    right = enriched.select(*CURATED_NAMES, F.lit(source).alias(SOURCE))
+    load, names = _write(others.unionByName(right), path)
+    _replace(spark, path, before, [_folder(d) for d in dates], load, names, holds=holds)
+
+
+def compact_curated(spark: SparkSession, path: str, last_closed: dt.date | str, target_bytes: int = 128 * 2**20) -> DataFrame:
+    """Merge the files of closed dates into files of about ``target_bytes``.
+
+    Dates up to ``last_closed`` are closed. Rows stay as they are, and a date
+    that fits into one file ends with one. Dates compacted before
+    and unchanged since are left alone, as are those that have no more files
+    than they need. Returns ``pickup_date``, ``files_before`` and
+    ``files_after`` of the dates rewritten.
+    """
+    path, last = path.rstrip("/"), dt.date.fromisoformat(str(last_closed))
+    before = curated_snapshot(spark, path)
+    closed = [n for n, p in before.parts.items() if p.loads and p.packed != target_bytes and _date(n) is not None and _date(n) <= last]
+    report = "pickup_date date, files_before bigint, files_after bigint"
+    if not closed:
+        return spark.createDataFrame([], report)
+    # The binary source lists files; their contents are not asked for.
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    files = listed.load(before.folders(path, closed)).select("length", F.regexp_extract("path", f"{_PREFIX}([0-9-]+)", 1).alias("date"))
+    needed = F.greatest(F.ceil(F.sum("length") / target_bytes), F.lit(1)).cast("int")
+    sizes = files.groupBy("date").agg(F.count(F.lit(1)).alias("files"), needed.alias("needed")).where("files > needed").orderBy("date").collect()
+    if not sizes:
+        return spark.createDataFrame([], report)
+    dates, starts, total = [dt.date.fromisoformat(r.date) for r in sizes], [], 0
+    for r in sizes:
+        starts.append(total)
+        total += r.needed
+    # Each file to write is one task: its number is the date's first plus a share of the rows.
+    plan = spark.createDataFrame(
+        [(d, s, r.needed) for d, s, r in zip(dates, starts, sizes, strict=True)], "pickup_date date, _first int, _files int"
+    )
+    rows = read_curated(spark, path, dates=dates, keep=[SOURCE, "_metadata"], snapshot=before)
+    share = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("_files")).cast("int")
+    dealt = rows.join(F.broadcast(plan), "pickup_date").repartitionById(total, F.col("_first") + share)
+    load, names = _write(dealt, path, rebalance=False)
+    _replace(spark, path, before, [_folder(d) for d in dates], load, names, packed=target_bytes)
+    return spark.createDataFrame([(d, r.files, r.needed) for d, r in zip(dates, sizes, strict=True)], report)
+
+
+def _counted(column: Column) -> Column:
+    return F.count(F.when(column, F.lit(1)))
+
+
 def write_rejected(trips: DataFrame, path: str, source_column: str | None = None) -> dict[str, int]:
     """Quarantine the trips cleaning drops, with their first broken rule, at ``path``.
 
@@ -171,9 +303,7 @@ def write_rejected(trips: DataFrame, path: str, source_column: str | None = None
     keep = (source_column,) if source_column else ()
     rejected = rejected_trips(trips, keep=keep)
     rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
-    counts = conform_trips(trips, keep=keep).agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(valid_trip(), F.lit(1))).alias("clean")
-    ).first()
+    counts = conform_trips(trips, keep=keep).agg(F.count(F.lit(1)).alias("rows"), _counted(valid_trip()).alias("clean")).first()
     written = trips.sparkSession.read.schema(rejected.schema).parquet(path).count()
     result = {"input": counts["rows"], "clean": counts["clean"], "rejected": written}
     if result["clean"] + result["rejected"] != result["input"]:

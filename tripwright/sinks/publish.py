@@ -15,17 +15,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.workspace import hadoop_fs
+from tripwright.workspace import folder_names, hadoop_fs
 
 READY, DONE = "ready-", "done-"
 
 
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files and folders directly in ``path``; none if it does not exist."""
-    fs, hpath = hadoop_fs(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-
-
 def mark(spark: SparkSession, path: str) -> None:
     """An empty file at ``path``."""
     fs, hpath = hadoop_fs(spark, path)

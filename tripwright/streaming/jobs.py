@@ -5,8 +5,8 @@ checkpoint folder holds the source progress and any operator state, so a
 query stopped at any point and started again with the same folders resumes
 without losing or repeating input.
 
-Sinks are exactly-once: a batch of the curated dataset is staged and then moved
-in, which a replayed batch completes instead of repeating; the deduplicated
+Sinks are exactly-once: the curated dataset records which batches it holds, so a
+replayed batch adds nothing; the deduplicated
 trips use Spark's file sink; and running aggregates write each batch's updated
 rows to a per-batch folder of an update log, which a replayed batch overwrites.
 ``latest_rows`` turns an update log into the current state.
@@ -32,9 +32,15 @@ from tripwright.functions import (
 )
 from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import enrich_zones
-from tripwright.schema import CLEAN_SCHEMA, CURATED_NAMES, PICKUP_TS, TRIP_NAMES
-from tripwright.sinks.curated import append_once
-from tripwright.streaming.landing import SOURCE, publish_folder, trip_stream, update_log_writer
+from tripwright.schema import CLEAN_SCHEMA, CURATED_NAMES, PICKUP_TS, SOURCE, TRIP_NAMES
+from tripwright.sinks.curated import write_curated
+from tripwright.streaming.landing import publish_folder, trip_stream
+from tripwright.streaming.totals import update_log_writer
+
+# Keys of the running totals.
+HOURLY_KEYS = ("pickup_date", "pickup_hour", "PU_Zone")
+WEEKLY_KEYS = ("vendor_name", "week_of_year")
+WINDOW_KEYS = ("window_start", "PULocationID")
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,15 +73,15 @@ def start_curated_ingest(
 
     ``trigger_seconds`` sets a processing-time trigger for a long-running
     service; by default each batch starts as soon as the previous one ends.
-    Batches are staged in the checkpoint folder, which lies on the file system
-    of ``curated``; batch jobs may write the same dataset between batches.
+    The dataset records the last batch of each checkpoint folder, so a batch
+    that is repeated after a restart adds nothing. Batch jobs may write the same
+    dataset at any time.
     """
-    staging = f"{checkpoint.rstrip('/')}/appends"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch, curated, f"{staging}/{batch_id}")
+        write_curated(batch, curated, mode="append", work=checkpoint, batch=batch_id)
 
-    enriched = enrich_zones(_clean_stream(spark, conformed_root), lookup).select(*CURATED_NAMES)
+    enriched = enrich_zones(_clean_stream(spark, conformed_root), lookup).select(*CURATED_NAMES, SOURCE)
     writer = enriched.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
@@ -92,7 +98,7 @@ def start_hourly_pickups(
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(updates))
+        .foreachBatch(update_log_writer(updates, HOURLY_KEYS))
         .option("checkpointLocation", checkpoint)
         .start()
     )
@@ -107,7 +113,7 @@ def start_weekly_revenue_vendor(
     )
     return (
         sums.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(updates))
+        .foreachBatch(update_log_writer(updates, WEEKLY_KEYS))
         .option("checkpointLocation", checkpoint)
         .start()
     )
@@ -121,14 +127,15 @@ def start_watermark_split(
     state: str,
     checkpoint: str,
     lateness: dt.timedelta = dt.timedelta(hours=2),
+    window: dt.timedelta | None = None,
 ) -> StreamingQuery:
-    """Split clean streamed trips into on-time and late rows by a row-level watermark.
+    """Split clean streamed trips into on-time and late rows by a watermark.
 
     The watermark of a delivered file is the latest pickup of all earlier
     files minus ``lateness``; a row whose own pickup is at or before it, or
-    which has no pickup time, is late. (Spark's windowed aggregations judge a
-    row by its window's end instead, which keeps late rows of a window still
-    open.) Files are told apart by ``source_month`` and stand in the order of
+    which has no pickup time, is late. With ``window``, a row is late only once
+    the tumbling window of its pickup has ended by the watermark, the rule of
+    Spark's own windowed aggregations. Files are told apart by ``source_month`` and stand in the order of
     their first batch, then by name, so a backlog read in one batch gives the
     same split as files that arrive one by one.
 
@@ -139,13 +146,15 @@ def start_watermark_split(
     outputs already published.
     """
     kept_root, late_root, state_root = kept_out.rstrip("/"), late_out.rstrip("/"), state.rstrip("/")
-    lateness_us = int(lateness.total_seconds() * 1_000_000)
+    lateness_us = lateness // dt.timedelta(microseconds=1)
+    window_us = window and window // dt.timedelta(microseconds=1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         held = batch.persist()
         try:
             pickup_us = wall_clock_micros(PICKUP_TS)
+            counts_until = pickup_us if window is None else pickup_us - F.pmod(pickup_us, F.lit(window_us)) + window_us
             seen = held.groupBy(SOURCE).agg(F.max(pickup_us).alias("max_pickup_us"))
             seen.coalesce(1).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
             files = (
@@ -164,7 +173,7 @@ def start_watermark_split(
                 before = max((v for v in (before, file.latest) if v is not None), default=None)
             marks = session.createDataFrame(watermarks, f"{SOURCE} string, _watermark long")
             judged = held.join(F.broadcast(marks), SOURCE, "left").withColumn(
-                "_late", F.col(PICKUP_TS).isNull() | F.coalesce(pickup_us <= F.col("_watermark"), F.lit(False))
+                "_late", F.col(PICKUP_TS).isNull() | F.coalesce(counts_until <= F.col("_watermark"), F.lit(False))
             )
             late_rows = judged.where("_late").withColumn("pickup_month", month_text(PICKUP_TS))
             publish_batch(late_rows.select(*held.columns, "pickup_month"), late_root, batch_id)
@@ -220,7 +229,7 @@ def start_windowed_zone_counts(
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(updates))
+        .foreachBatch(update_log_writer(updates, WINDOW_KEYS))
         .option("checkpointLocation", checkpoint)
         .start()
     )

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.schema import TRIP_COLUMNS, struct
+from tripwright.schema import SOURCE, TRIP_COLUMNS, struct
 from tripwright.sinks.publish import is_published, publish_once
 from tripwright.sources.trips import read_drifted_trips
 
-SOURCE = "source_month"
 STAGING = "_staging"
 
 
@@ -62,26 +61,6 @@ def trip_stream(spark: SparkSession, conformed_root: str) -> DataFrame:
     )
 
 
-def latest_rows(spark: SparkSession, updates_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Final state from an update log: per key, the values of its latest batch."""
-    log = spark.read.parquet(updates_path)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def update_log_writer(updates_path: str):
-    """A foreachBatch function writing each batch's updated rows to ``batch_id=<id>``.
-
-    A replayed batch overwrites its own folder, so the log is exactly-once.
-    """
-    root = updates_path.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-    return write
-
-
 def start_landing(
     spark: SparkSession,
     landing_glob: str,
