@@ -12,6 +12,7 @@ import pytest
 from tripwright.sources.trips import (
     MissingColumnsError,
     MissingMonthsError,
+    UnusableFilesError,
     read_drifted_trips,
     read_months,
 )
@@ -138,3 +139,29 @@ def test_every_conflicting_zone_is_named(spark):
     with pytest.raises(ConflictingZonesError) as error:
         load_zone_lookup(zones)
     assert all(str(i) in str(error.value) for i in range(100, 125))
+
+
+def test_many_files_of_two_schemas_are_two_scans(spark, drifted_pair, tmp_root):
+    import shutil
+
+    files = {}
+    for k in range(40):
+        name = f"{'ab'[k % 2]} {k} 100%.parquet"
+        files[f"delivery {k}"] = os.path.join(tmp_root, name)
+        shutil.copy(drifted_pair[k % 2], files[f"delivery {k}"])
+    trips = read_drifted_trips(spark, files, source_column="source_month")
+    plan = trips._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+    counts = {r.source_month: r["count"] for r in trips.groupBy("source_month").count().collect()}
+    assert counts == {f"delivery {k}": 2 - k % 2 for k in range(40)}
+
+
+def test_one_error_names_every_unusable_file(spark, drifted_pair, tmp_root):
+    cut, gone = os.path.join(tmp_root, "cut.parquet"), os.path.join(tmp_root, "gone.parquet")
+    with open(drifted_pair[0], "rb") as whole, open(cut, "wb") as part:
+        part.write(whole.read()[:-40])
+    short = _write(os.path.join(tmp_root, "short.parquet"), {"VendorID": pa.array([1])})
+    with pytest.raises(UnusableFilesError) as error:
+        read_drifted_trips(spark, [drifted_pair[0], cut, short, drifted_pair[1], gone])
+    assert all(name in str(error.value) for name in ("cut.parquet", "short.parquet", "gone.parquet"))
+    assert "a.parquet" not in str(error.value)

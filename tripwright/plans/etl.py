@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwright.operators.cleaning import clean_trips
 from tripwright.operators.enrichment import enrich_zones
@@ -121,6 +122,16 @@ def run_etl(
     return EtlResult(curated_out, paths, published)
 
 
+def load_record(spark: SparkSession, inputs: Sequence[str] | Mapping[str, str], curated: str) -> DataFrame:
+    """What each input file contributed: its ``input_rows`` and the ``clean_rows`` in the curated dataset.
+
+    Both counts read a single column. A file without a clean trip has 0.
+    """
+    delivered = read_drifted_trips(spark, inputs, source_column=SOURCE).groupBy(SOURCE).agg(F.count(F.lit(1)).alias("input_rows"))
+    clean = read_curated(spark, curated, keep=[SOURCE]).groupBy(SOURCE).agg(F.count(F.lit(1)).alias("clean_rows"))
+    return delivered.join(clean, SOURCE, "left").fillna(0, ["clean_rows"])
+
+
 def add_month(
     spark: SparkSession, month: str, path: str, zone_path: str, curated: str, reports: str
 ) -> bool:

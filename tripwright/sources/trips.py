@@ -3,11 +3,11 @@
 Monthly files do not share one physical schema: a column may be int64 in one
 month and int32 or double in another, and a name may change letter case.
 Parquet cannot read such files through one scan, not even with an explicit
-schema, so each file gets its own scan whose columns are matched to the target
-layout by name (ignoring case) and converted with ``try_cast``. The scans are
-then unioned by name. Finding the schemas costs one footer read per file on
-the driver (cached per file version, see ``metadata``); no rows are read
-before the plan runs.
+schema, so each schema gets a scan of its own whose columns are matched to the
+target layout by name (ignoring case) and converted with ``try_cast``. The
+scans are then unioned by name. Finding the schemas costs one footer read per
+file (many at a time, cached per file version, see ``metadata``); no rows are
+read before the plan runs.
 """
 
 from __future__ import annotations
@@ -15,23 +15,34 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.schema import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
 from tripwright.sources.metadata import is_folder, parquet_files, parquet_schema, remember, remembered
-from tripwright.workspace import path_exists
+from tripwright.workspace import hadoop_fs, path_exists
 
 # File name of one month of trips under a landing folder; {year} and {month}
 # are filled from the 'YYYY-MM' month text.
 DEFAULT_MONTH_FILE = "yellow_tripdata_{year}_{month}.parquet"
 
+# Footers read at a time; each is a small job on the cluster.
+FOOTER_READS = 16
+
 _MONTH_RE = re.compile(r"^(\d{4})-(\d{2})$")
 
 
-class MissingColumnsError(ValueError):
+class UnusableFilesError(ValueError):
+    """Trip files that cannot be read as trips."""
+
+
+class MissingColumnsError(UnusableFilesError):
     """A trip file lacks columns the job needs."""
 
 
@@ -72,10 +83,7 @@ def conform_trips(
     ``MissingColumnsError`` naming ``source`` when a required column is absent.
     Columns named in ``keep`` pass through unchanged after the target columns.
     """
-    stored = _resolve(df.schema, source)
-    missing = [name for name in required if name.lower() not in stored]
-    if missing:
-        raise MissingColumnsError(f"{source}: missing required column(s) {', '.join(missing)}")
+    stored = _check_columns(df.schema, source, required)
     out: list[Column] = []
     for name, dtype in columns:
         field = stored.get(name.lower())
@@ -98,30 +106,85 @@ def read_drifted_trips(
     paths: Sequence[str] | Mapping[str, str],
     source_column: str | None = None,
 ) -> DataFrame:
-    """Read monthly files with differing schemas into the target trip layout.
+    """Read trip files with differing schemas into the target trip layout.
 
     ``paths`` is a list of files, or a mapping from a source label (such as
     the month text) to its file. With ``source_column`` set, each row carries
     its label (its path when a list was given). Every row is kept, repeats
-    and strays included. All schema checks run before any row is read, so a
-    file lacking a required column fails the job with its name.
+    and strays included. Files of one schema share a scan, so a thousand
+    files in two layouts are two scans.
+
+    All files are checked before any row is read: one ``UnusableFilesError``
+    names every file that cannot be read or lacks a required column.
     """
     labelled = list(paths.items()) if isinstance(paths, Mapping) else [(p, p) for p in paths]
     if not labelled:
         raise ValueError("no trip files given")
-    scans = []
-    for label, path in labelled:
-        for group in _schema_groups(spark, path):
-            files, schema = group
-            source = files[0] if len(files) == 1 else path
-            scan = conform_trips(spark.read.schema(schema).parquet(*files), source=source)
-            if source_column is not None:
-                scan = scan.withColumn(source_column, F.lit(label))
-            scans.append(scan)
-    out = scans[0]
-    for scan in scans[1:]:
-        out = out.unionByName(scan)
-    return out
+    groups: dict[str, tuple[T.StructType, list[tuple[str, str]]]] = {}
+    for label, files, schema in _checked_files(spark, labelled):
+        groups.setdefault(schema.json(), (schema, []))[1].extend((label, file) for file in files)
+    return reduce(
+        DataFrame.unionByName, (_scan_group(spark, schema, files, source_column) for schema, files in groups.values())
+    )
+
+
+def _scan_group(
+    spark: SparkSession, schema: T.StructType, files: list[tuple[str, str]], source_column: str | None
+) -> DataFrame:
+    """One scan over files of one schema, in the target layout, with their labels if asked for."""
+    scan = spark.read.schema(schema).parquet(*[path for _, path in files])
+    if source_column is None:
+        return conform_trips(scan)
+    labels = {label for label, _ in files}
+    if len(labels) == 1:
+        return conform_trips(scan).withColumn(source_column, F.lit(labels.pop()))
+    # One row per file, never per trip.
+    each = [(label, file) for label, path in files for file in (parquet_files(spark, path) if is_folder(spark, path) else [path])]
+    known = spark.createDataFrame([(_reported_path(spark, file), label) for label, file in each], "_file string, _label string")
+    tagged = conform_trips(scan.select("*", F.col("_metadata.file_path").alias("_file")), keep=["_file"])
+    label = F.coalesce("_label", F.raise_error(F.concat(F.lit("no label for file "), "_file")).cast("string"))
+    return tagged.join(F.broadcast(known), "_file", "left").select(*[n for n, _ in TRIP_COLUMNS], label.alias(source_column))
+
+
+def _reported_path(spark: SparkSession, path: str) -> str:
+    """A file's path as Spark reports it for the file's rows."""
+    fs, place = hadoop_fs(spark, path)
+    # Made again from its text, as Spark does: that decides how many slashes follow the scheme.
+    _, same = hadoop_fs(spark, fs.makeQualified(place).toString())
+    return str(same.toUri().toString())
+
+
+def _checked_files(spark: SparkSession, labelled: Sequence[tuple[str, str]]) -> list[tuple[str, list[str], T.StructType]]:
+    """(label, files, schema) of every input, by many small footer reads side by side."""
+
+    def look(item: tuple[str, str]) -> list[tuple[str, list[str], T.StructType]] | Exception:
+        label, path = item
+        try:
+            groups = _schema_groups(spark, path)
+            for files, schema in groups:
+                _check_columns(schema, files[0] if len(files) == 1 else path)
+            return [(label, files, schema) for files, schema in groups]
+        except UnusableFilesError as error:
+            return error
+        except (PySparkException, Py4JJavaError) as error:
+            return UnusableFilesError(f"{path}: cannot be read ({str(error).strip().splitlines()[0]})")
+
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        looked = list(pool.map(look, labelled))
+    errors = [found for found in looked if isinstance(found, Exception)]
+    if errors:
+        kind = MissingColumnsError if all(isinstance(e, MissingColumnsError) for e in errors) else UnusableFilesError
+        raise kind("; ".join(map(str, errors)))
+    return [group for found in looked for group in found]
+
+
+def _check_columns(schema: T.StructType, source: str, required: Iterable[str] = REQUIRED_TRIP_COLUMNS) -> dict[str, T.StructField]:
+    """Stored fields by lower-cased name; an error if a required one is absent."""
+    stored = _resolve(schema, source)
+    missing = [name for name in required if name.lower() not in stored]
+    if missing:
+        raise MissingColumnsError(f"{source}: missing required column(s) {', '.join(missing)}")
+    return stored
 
 
 def _schema_groups(spark: SparkSession, path: str) -> list[tuple[list[str], T.StructType]]:
