@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.text import let, split_words
+from tripwright.llm.text import let, set_aside, split_words
 from tripwright.workspace import checkpoint_root
 
 WINDOW = 10
@@ -93,6 +93,7 @@ def find_overlaps(
     same result.
     """
     checkpoint_root(docs.sparkSession)
+    docs, restore = set_aside(docs, "_content", "_hit_id", "_hit_content")
     bench = benchmark_windows(items, item_id, text, window).checkpoint()
     sizes = {r["size"]: r["n"] for r in bench.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
     content = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
@@ -121,7 +122,7 @@ def find_overlaps(
         "*", content.alias("_content"), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(_WORD)).cast("bigint").alias("n_words")
     )
     if not found:
-        return rest.drop("_content").select("*", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("hit_items"))
+        return restore(rest.drop("_content")).select("*", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("hit_items"))
     covered = F.aggregate(
         F.sort_array("spans"),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("at")),
@@ -143,8 +144,10 @@ def find_overlaps(
         )
     )
     same = rest[doc_id].eqNullSafe(hits["_hit_id"]) & (rest["_content"] == hits["_hit_content"])
-    return rest.join(hits, same, "left").select(
-        *[F.col(f"`{c}`") for c in rest.columns if c != "_content"],
-        F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
-        F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items"),
+    return restore(
+        rest.join(hits, same, "left").select(
+            *[F.col(f"`{c}`") for c in rest.columns if c != "_content"],
+            F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
+            F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items"),
+        )
     )

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright.llm.text import set_aside
+
 BLOCK_WORDS = 16
 SHARD_DOCS = 10_000
 MAX_REPEATS = 3
@@ -128,6 +130,7 @@ def mix_sources(
     The result depends on the rows and ``seed`` alone, not on how they are
     partitioned; rows equal in ID and text are interchangeable.
     """
+    docs, restore = set_aside(docs, "_draw", "_source", "_pieces", "_shard", "_end", "_of", "_part", "_words", "_quota")
     content = F.coalesce(F.col(text), F.lit(""))
     spark = docs.sparkSession
     pieces = docs.groupBy(F.col(source).alias("_source")).agg(F.ceil(F.count(F.lit(1)) / shard_docs).cast("int").alias("_pieces"))
@@ -160,7 +163,7 @@ def mix_sources(
         start - length, start + rest - length
     )
     same = placed["_source"].eqNullSafe(quotas["_of"]) & (placed["_shard"] == quotas["_part"])
-    return (
+    return restore(
         placed.withColumn("_end", after)
         .join(quotas, same)
         .withColumn("taken", F.when(F.col("size") > 0, taken).otherwise(0).cast("bigint"))

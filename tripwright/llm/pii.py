@@ -1,12 +1,11 @@
-"""Personal data: patterns, plus words that give a protected identity away.
+"""Personal data: patterns, plus terms that give a protected identity away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. A word
-that stands beside one such identifier nearly every time it is used tells a
-reader who is meant even after the identifier is masked. How much it tells is
-measured on the corpus: with P(e) the share of all words that stand beside
-identifier e and P(e|t) the share of t's uses that do, the word reveals
-log2(P(e|t) / P(e)) of the identifier's -log2(P(e)) bits. Words revealing more
-than a set part of those bits are removed where they stand beside it.
+Patterns find e-mail addresses, IP addresses, card and phone numbers. A name
+that is used with one such identifier and hardly anywhere else tells a reader
+who is meant even after the identifier is masked. How surely it does is
+measured on the whole corpus (see ``revealing_terms``); names above a threshold
+are removed and other words generalised, wherever they stand in the texts that
+hold the identifier.
 
 All steps are Spark expressions, joins and aggregations. Counts combine before
 each shuffle, so an identifier printed on a third of all documents is cheap.
@@ -14,15 +13,15 @@ each shuffle, so an identifier printed on a third of all documents is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.llm.text import find_spans, let, split_words
+from tripwright.llm.text import find_spans, let, locate_all, set_aside, split_words
 from tripwright.workspace import stored
 
 _SPANS = "array<struct<kind:string,start:int,end:int,hit:string>>"
 
-KINDS = ["email", "ip", "card", "phone", "term"]
+KINDS = ["email", "ip", "card", "phone", "term", "word"]
 
 # A match may start only where the last one ended or where a run of its first
 # characters begins: it would fail everywhere else in that run too. This keeps
@@ -40,9 +39,12 @@ _BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 _BREAK_CHARS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
-# Terms are looked for this many characters to either side of an identifier.
+# A term within this many characters of an identifier stands beside it.
 REACH = 40
 
+# How unlikely, in bits, a term's surroundings with an identifier must be by chance.
+SURPRISE_BITS = 4
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -85,28 +87,6 @@ def identifier_spans(text: Column) -> Column:
     )
 
 
-def _neighbours(text: Column, span: Column, reach: int) -> Column:
-    """Whole terms within ``reach`` characters of ``span``, with their places in the text."""
-    size, start, end = F.char_length(text), span.getField("start"), span.getField("end")
-
-    def within(low: Column, high: Column) -> Column:
-        part = F.substring(text, low + 1, high - low)
-        found = F.transform(
-            find_spans(part, _TERM, "term"),
-            lambda t: F.struct(
-                F.lower(t.getField("hit")).alias("term"), (low + t.getField("start")).alias("start"), (low + t.getField("end")).alias("end")
-            ),
-        )
-        uncut = lambda t: ((t.getField("start") > low) | (low == 0) | (low == end)) & (
-            (t.getField("end") < high) | (high == size) | (high == start)
-        )
-        return F.filter(found, uncut)
-
-    before = within(F.greatest(start - reach, F.lit(0)), start)
-    after = within(end, F.least(end + reach, size))
-    return F.concat(before, after)
-
-
 def _content(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
@@ -115,103 +95,163 @@ def _content_key(text: str) -> Column:
     return F.sha2(_content(text).cast("binary"), 256)
 
 
-def scan_identifiers(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
-    """``content_key`` and ``found`` of every text: identifiers with the terms ``near`` them.
+def scan_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``content_key``, ``found`` and, where identifiers were found, the text itself as ``body``.
 
     The patterns are the costly part of the work, so this runs them once and
     stores the result, which is small beside the texts.
     """
+    scanned = docs.select(_content_key(text).alias("content_key"), _content(text).alias("body"), let(_content(text), identifier_spans).alias("found"))
+    return stored(scanned.withColumn("body", F.when(F.size("found") > 0, F.col("body"))), "identifiers")
+
+
+def _capital(term: Column) -> Column:
+    return F.left(term, F.lit(1)) != F.lower(F.left(term, F.lit(1)))
 
-    def with_terms(body: Column) -> Column:
+
+def _term_places(body: Column) -> Column:
+    """Terms of a text with their places, their neighbours' hash, and whether a capital shows a name."""
+
+    def described(found: Column) -> Column:
+        near = lambda i: F.lower(F.get(found, i).getField("hit"))
         return F.transform(
-            identifier_spans(body),
-            lambda s: F.struct(s.getField("kind").alias("kind"), s.getField("start").alias("start"), s.getField("end").alias("end"), s.getField("hit").alias("hit"), _neighbours(body, s, reach).alias("near")),
+            found,
+            lambda t, i: F.struct(
+                F.lower(t.getField("hit")).alias("term"),
+                t.getField("start").alias("start"),
+                t.getField("end").alias("end"),
+                F.xxhash64(near(i - 1), near(i + 1)).alias("context"),
+                # At the start of a sentence, any word has a capital.
+                (_capital(t.getField("hit")) & (i > 0) & ~F.regexp_like(t.getField("gap"), F.lit(r"[.!?:\n]"))).alias("name"),
+            ),
         )
 
-    found = let(_content(text), with_terms).alias("found")
-    return stored(docs.select(_content_key(text).alias("content_key"), found), "identifiers")
+    return let(locate_all(body, _TERM), described)
 
 
 def revealing_terms(
-    docs: DataFrame, scanned: DataFrame, text: str = "text", threshold: float = 0.9
+    docs: DataFrame,
+    scanned: DataFrame,
+    text: str = "text",
+    reach: int = REACH,
+    name_threshold: float = 0.5,
+    word_threshold: float = 0.9,
 ) -> DataFrame:
-    """Places of revealing words per distinct text: ``content_key``, ``terms``.
-
-    ``scanned`` comes from ``scan_identifiers``. ``threshold`` is the part of
-    an identifier's information a word must reveal. P(e|t) is discounted by
-    half a surrounding of all the different ones the two share: a word met
-    beside the identifier once, or in copies of one document, counts half. It
-    is revealing only where the corpus is large enough to show that the word is
-    rare. Words under three characters and numbers are never counted as
-    revealing.
+    """Places of revealing terms per distinct text: ``content_key``, ``terms``.
+
+    ``scanned`` comes from ``scan_identifiers``. A use of a term counts for the
+    nearest identifier of each kind before and after it, at any distance. Of
+    all uses of the term, the part that counts for an identifier is how
+    surely the term tells it. That is discounted by what could be chance: by
+    1/c for c different surroundings, or half that if the term also stands within
+    ``reach`` characters of the identifier. So copies of one text prove no
+    more than one, and an ordinary word used once proves nothing.
+
+    Names (terms with a capital inside sentences, and nearly always) are
+    removed from ``name_threshold`` on. Other words are generalised from
+    ``word_threshold`` on if they mostly stand beside the identifier. Either
+    happens in every text that holds it, and neither threshold depends on the corpus size. Terms under three characters and
+    numbers are never revealing.
     """
-    mentions = (
-        scanned.select("content_key", F.explode("found").alias("span"))
-        .select("content_key", F.lower("span.hit").alias("entity"), F.col("span.near").alias("near"))
-        .withColumn("context", F.xxhash64(F.transform("near", lambda t: t.getField("term"))))
-        .select("content_key", "entity", "context", F.explode("near").alias("t"))
-        .select("content_key", "entity", "context", "t.*")
-    )
-    term_uses = stored(
+    uses = stored(
         docs.select(F.explode(split_words(_content(text), _BREAK_CHARS, _BREAKS + "+")).alias("term"))
         .groupBy(F.lower("term").alias("term"))
-        .agg(F.count(F.lit(1)).alias("uses")),
+        .agg(F.count(F.lit(1)).alias("uses"), F.count_if(_capital(F.col("term"))).alias("capitals")),
         "term-uses",
     )
+    holders = scanned.where(F.size("found") > 0)
+    texts = holders.groupBy("content_key").agg(F.count(F.lit(1)).alias("copies"), F.first("body").alias("body"), F.first("found").alias("found"))
+    places = (
+        texts.select("content_key", "copies", F.explode(_term_places(F.col("body"))).alias("t"))
+        .select("content_key", "copies", "t.*")
+        .where((F.char_length("term") >= 3) & ~F.col("term").rlike("^[0-9]+$"))
+    )
+    # Only terms used mostly beside identifiers of any kind can tell a single one.
+    concentrated = (
+        places.groupBy("term")
+        .agg(F.sum("copies").alias("held"), F.max("name").alias("name"))
+        .join(uses, "term")
+        .where(F.col("held") >= name_threshold * F.col("uses"))
+        .select("term", "uses", (F.col("name") & (F.col("capitals") >= 0.8 * F.col("uses"))).alias("is_name"))
+    )
+    candidates = stored(places.drop("name").join(concentrated, "term"), "candidate-terms")
+
+    marks = texts.select("content_key", F.explode("found").alias("s")).select(
+        "content_key", F.lower("s.hit").alias("entity"), F.col("s.kind").alias("kind"), F.col("s.start").alias("start"), F.col("s.end").alias("end")
+    )
+    both = candidates.unionByName(marks, allowMissingColumns=True)
+    order = Window.partitionBy("content_key").orderBy("start", "end")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    place = lambda kind: F.when(F.col("kind") == kind, F.struct("entity", "start", "end"))
+    nearest = [
+        pick(place(kind), ignorenulls=True).over(side) for kind in KINDS[:4] for pick, side in ((F.last, before), (F.first, after))
+    ]
+    beside = F.least(F.abs(F.col("start") - F.col("e.end")), F.abs(F.col("e.start") - F.col("end"))) <= reach
     pairs = (
-        mentions.where((F.char_length("term") >= 3) & ~F.col("term").rlike("^[0-9]+$"))
-        .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
+        both.withColumn("near", F.array_compact(F.array(*nearest)))
+        .where("term IS NOT NULL")
+        .select("content_key", "copies", "term", "uses", "is_name", "context", "start", "end", F.explode("near").alias("e"))
+        .select("content_key", "copies", "term", "uses", "is_name", "context", "start", F.col("e.entity").alias("entity"), beside.alias("beside"))
+        .groupBy("content_key", "copies", "term", "uses", "is_name", "context", "start", "entity")
+        .agg(F.max("beside").alias("beside"))
+        .groupBy("entity", "term", "uses", "is_name")
+        .agg(F.sum("copies").alias("together"), F.count_distinct("context").alias("contexts"), F.avg(F.col("beside").cast("int")).alias("beside"))
     )
-    entity_uses = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
-    # An identifier's bits are -log2(beside / total).
-    total = term_uses.agg(F.sum("uses").alias("total")).first()["total"] or 1
-    bits = F.log2(F.lit(total) / F.col("beside"))
-    certainty = (F.col("contexts") - 0.5) / F.col("contexts")
-    revealed = F.log2(certainty * F.col("together") / F.col("uses")) + bits
+    chance = F.when(F.col("beside") > 0, 0.5).otherwise(1.0) / F.col("contexts")
+    told = F.col("together") / F.col("uses") * (1 - chance)
+    told = F.when(F.col("is_name") | (F.col("beside") >= 0.5), told).otherwise(0)
+    # An identifier printed on many texts stands beside many terms by chance. A thousand
+    # further texts without it are assumed, so that a small corpus proves something too.
+    held_by = marks.groupBy("entity").agg(F.count_distinct("content_key").alias("texts"))
+    number = docs.count() + 1_000
+    surprising = F.col("contexts") * F.log2(number / F.col("texts")) >= SURPRISE_BITS
     revealing = (
-        pairs.join(term_uses, "term")
-        .join(entity_uses, "entity")
-        .where(revealed >= threshold * bits)
+        pairs.where(told >= F.when(F.col("is_name"), name_threshold).otherwise(word_threshold))
+        .join(held_by, "entity")
+        .where(surprising)
         .select("entity", "term")
     )
+    held = candidates.select("content_key", "term").distinct().join(revealing, "term")
+    known = held.join(marks.select("content_key", "entity").distinct(), ["content_key", "entity"], "left_semi").select("content_key", "term").distinct()
+    kind = F.when(F.col("is_name"), "term").otherwise("word").alias("kind")
     return (
-        mentions.join(revealing, ["entity", "term"])
+        candidates.join(known, ["content_key", "term"])
         .groupBy("content_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "term"))).alias("terms"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "term", kind))).alias("terms"))
     )
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", reach: int = REACH, **disclosure) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", **disclosure) -> DataFrame:
     """``docs`` plus ``spans``: identifiers by kind and start, then revealing terms.
 
     One row per input row; NULL text counts as empty and has no spans. Equal
-    texts get equal spans. ``disclosure`` goes to ``revealing_terms``.
+    texts get equal spans, and an empty table gives an empty result.
+    ``disclosure`` goes to ``revealing_terms``.
     """
-    scanned = scan_identifiers(docs, text, reach)
+    scanned = scan_identifiers(docs, text)
     terms = revealing_terms(docs, scanned, text, **disclosure)
-    identifiers = F.transform("found", lambda s: F.struct(*[s.getField(c).alias(c) for c in ("kind", "start", "end", "hit")]))
     as_spans = F.transform(
-        F.coalesce(F.col("terms"), F.array().cast("array<struct<start:int,end:int,term:string>>")),
-        lambda t: F.struct(F.lit("term").alias("kind"), t.getField("start").alias("start"), t.getField("end").alias("end"), t.getField("term").alias("hit")),
+        F.coalesce(F.col("terms"), F.array().cast("array<struct<start:int,end:int,term:string,kind:string>>")),
+        lambda t: F.struct(*[t.getField(c).alias(n) for c, n in (("kind", "kind"), ("start", "start"), ("end", "end"), ("term", "hit"))]),
     )
+    rest, restore = set_aside(docs.drop("spans"), "_key", "_same", "_found")
     by_content = (
         scanned.where(F.size("found") > 0)
-        .select("content_key", identifiers.alias("found"))
+        .select("content_key", "found")
         .dropDuplicates(["content_key"])
         .join(terms, "content_key", "left")
-        .select(F.col("content_key").alias("_content_key"), F.concat("found", as_spans).cast(_SPANS).alias("_spans"))
+        .select(F.col("content_key").alias("_same"), F.concat("found", as_spans).cast(_SPANS).alias("_found"))
     )
-    keyed = docs.drop("spans").withColumn("_key", _content_key(text))
-    return (
-        keyed.join(by_content, F.col("_key") == F.col("_content_key"), "left")
-        .withColumn("spans", F.coalesce("_spans", F.array().cast(_SPANS)))
-        .drop("_spans", "_key", "_content_key")
+    return restore(
+        rest.withColumn("_key", _content_key(text))
+        .join(by_content, F.col("_key") == F.col("_same"), "left")
+        .withColumn("spans", F.coalesce("_found", F.array().cast(_SPANS)))
+        .drop("_key", "_same", "_found")
     )
 
 
 def sanitise(found: DataFrame, text: str = "text") -> DataFrame:
-    """Replaces identifiers by their kind (``<email>``) and removes revealing terms.
+    """Replaces identifiers by their kind (``<email>``), names by nothing, other revealing words by ``<word>``.
 
     ``found`` comes from ``find_personal_data``. Overlapping spans are
     masked as one, by the kind of the one starting first, the longer one on

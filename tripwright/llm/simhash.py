@@ -33,6 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.llm.text import set_aside
 from tripwright.operators.graph import component_labels
 from tripwright.workspace import stored
 
@@ -237,8 +238,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """``docs`` with one document of each near-duplicate component left."""
     kept = near_duplicates(docs, doc_id, text, **search).where("keep")
     kept = kept.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
+    docs, restore = set_aside(docs, "_text_hash", "_id", "_content")
     keyed = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    return (
+    return restore(
         keyed.join(kept, keyed[doc_id].eqNullSafe(kept["_id"]) & (keyed["_text_hash"] == kept["_content"]), "left_semi")
         .dropDuplicates([doc_id, "_text_hash"])
         .drop("_text_hash")
