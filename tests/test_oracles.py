@@ -52,6 +52,8 @@ CASES = {
         jobs.reports_refresh_after_restatement,
         S.REPORTS_REFRESH_AFTER_RESTATEMENT_SQL,
     ),
+    "public_trip_release": (jobs.public_trip_release, S.PUBLIC_TRIP_RELEASE_SQL),
+    "pooled_ride_potential": (jobs.pooled_rides, S.POOLED_RIDE_POTENTIAL_SQL),
     "net_revenue_weekly_vendor": (jobs.net_revenue_weekly_vendor, S.NET_REVENUE_WEEKLY_VENDOR_SQL),
     "curated_compaction": (streaming_jobs.curated_compaction, S.CURATED_COMPACTION_SQL),
     "curated_load_stream_restate": (streaming_jobs.curated_load_stream_restate, S.CURATED_LOAD_STREAM_RESTATE_SQL),

@@ -24,6 +24,7 @@ from tripwright.operators import reports as R
 from tripwright.operators import sketches as K
 from tripwright.operators.cleaning import passes_rule
 from tripwright.operators.enrichment import enrich_zones
+from tripwright.operators.release import pooled_ride_potential, public_trips
 from tripwright.plans.etl import REPORT_NAMES, REPORTS, add_month, replace_month, run_etl
 from tripwright.plans.inputs import (
     DEFAULT_MONTHS,
@@ -269,6 +270,17 @@ def curated_date_range_read(spark: SparkSession, root: str) -> DataFrame:
     return read_curated(spark, f"{out}/curated", first="2023-02-10", last="2023-02-16")
 
 
+def public_trip_release(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarter's trips for outside users to a folder of their own; return them as read back."""
+    path = f"{new_run_dir(spark, 'public')}/trips"
+    public_trips(enriched(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def pooled_rides(spark: SparkSession, root: str) -> DataFrame:
+    return pooled_ride_potential(clean(spark, root), zone_lookup(spark, root))
+
+
 # Data quality -------------------------------------------------------------------
 
 

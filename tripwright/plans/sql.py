@@ -507,6 +507,48 @@ APPROX_DISTINCT_OD_PAIRS_DAILY_EXACT_SQL = _CLEAN + """SELECT pickup_date,
 FROM clean WHERE pickup_date IS NOT NULL GROUP BY ALL"""
 
 
+# Release and pooling ---------------------------------------------------------------
+
+PUBLIC_TRIP_RELEASE_SQL = _ENRICHED + f""", trips AS (
+  SELECT DISTINCT {CURATED_COLS} FROM enriched
+), first AS (
+  SELECT *, count(*) OVER (PARTITION BY pickup_date, pickup_hour, PU_Zone, DO_Zone) AS n1 FROM trips
+), second AS (
+  SELECT *, count(*) FILTER (WHERE n1 < 5)
+    OVER (PARTITION BY pickup_date, pickup_hour, PU_Borough, DO_Borough) AS n2 FROM first
+), third AS (
+  SELECT *, count(*) FILTER (WHERE n1 < 5 AND n2 < 5)
+    OVER (PARTITION BY pickup_date, PU_Borough, DO_Borough) AS n3 FROM second
+), levels AS (
+  SELECT *, CASE WHEN n1 >= 5 THEN 1 WHEN n2 >= 5 THEN 2 WHEN n3 >= 5 THEN 3 END AS level FROM third
+)
+SELECT level,
+  CASE WHEN level < 3 THEN date_trunc('hour', tpep_pickup_datetime)
+       ELSE CAST(pickup_date AS TIMESTAMP) END AS pickup_from,
+  CASE WHEN level = 1 THEN PU_Zone ELSE PU_Borough END AS pickup_area,
+  CASE WHEN level = 1 THEN DO_Zone ELSE DO_Borough END AS dropoff_area,
+  CAST(floor(trip_distance) AS DOUBLE) AS trip_miles, CAST(floor(fare_amount) AS DOUBLE) AS fare_dollars
+FROM levels WHERE level IS NOT NULL"""
+
+POOLED_RIDE_POTENTIAL_SQL = _with(CONVERTED_CTE, CLEAN_CTE, ZONES_CTE) + f""", known AS (
+  SELECT LocationID FROM zones WHERE Borough NOT IN ('Unknown', 'N/A')
+), trips AS (
+  SELECT DISTINCT {CLEAN_COLS} FROM clean
+  WHERE PULocationID IN (FROM known) AND DOLocationID IN (FROM known)
+), gaps AS (
+  SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS pickup,
+    coalesce(pickup - lag(pickup) OVER pair > INTERVAL 5 MINUTES, true) AS opens
+  FROM trips WINDOW pair AS (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime)
+), runs AS (
+  SELECT PULocationID, DOLocationID, count(*) AS n FROM (
+    SELECT *, count(*) FILTER (WHERE opens)
+      OVER (PARTITION BY PULocationID, DOLocationID ORDER BY pickup) AS run FROM gaps)
+  GROUP BY PULocationID, DOLocationID, run
+)
+SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trip_count, CAST(sum(n // 2) AS BIGINT) AS pooled_pairs
+FROM runs GROUP BY PULocationID, DOLocationID"""
+
+
 # Writes, reruns and streams: results that equal a batch computation ----------------
 
 
