@@ -242,7 +242,7 @@ def tip_rate_by_hour(clean: DataFrame) -> DataFrame:
     return card.groupBy("pickup_hour").agg(
         _count().alias("trips"),
         _count_if(F.col("tip_amount") > 0).alias("tipped"),
-        (F.sum(cents("tip_amount")) / F.sum(cents("fare_amount"))).cast("double").alias("tip_rate"),
+        (exact_sum("tip_amount") / exact_sum("fare_amount")).alias("tip_rate"),
     )
 
 
