@@ -129,6 +129,40 @@ def test_a_repeated_restatement_keeps_later_trips(spark, sf001, months, tmp_root
     assert read_curated(spark, path).count() == before
 
 
+def test_a_new_column_is_kept_through_every_later_change(spark, sf001, tmp_root):
+    # The fee columns are made up for the test.
+    files, zones = month_files(sf001), f"{sf001}/taxi_zone_lookup.parquet"
+    curated, reports = f"{tmp_root}/curated", f"{tmp_root}/reports"
+    run_etl(spark, {JANUARY: files[JANUARY]}, zones, curated, reports)
+    with_fee, other_case = f"{tmp_root}/with_fee", f"{tmp_root}/other_case"
+    spark.read.parquet(files[FEBRUARY]).withColumn("night_fee", F.col("extra").cast("double")).write.parquet(with_fee)
+    spark.read.parquet(files[MARCH]).withColumn("Night_Fee", F.lit(2)).withColumn("pickup_date", F.lit("x")).write.parquet(other_case)
+    add_month(spark, FEBRUARY, with_fee, zones, curated, reports)
+    add_month(spark, MARCH, other_case, zones, curated, reports)
+    fee = {JANUARY: F.lit(None), FEBRUARY: F.col("extra"), MARCH: F.lit(2)}
+    parts = [enriched(spark, sf001, months=[m]).withColumn("night_fee", f.cast("double")) for m, f in fee.items()]
+    wanted = sum(map(_rows, parts), Counter())
+
+    def check():
+        held = read_curated(spark, curated)
+        assert held.columns == parts[0].columns and _rows(held) == wanted
+        _assert_reports_fresh(spark, curated, reports)
+
+    check()
+    compact_curated(spark, curated, "2023-03-31")
+    check()
+    replace_month(spark, MARCH, other_case, zones, curated, reports)
+    check()
+    # A value that the column's type can't hold stops the write and changes nothing.
+    bad = enriched(spark, sf001, months=[MARCH]).withColumn("night_fee", F.lit("none"))
+    with pytest.raises(PySparkException, match="night_fee"):
+        write_curated(bad, curated, mode="append")
+    check()
+    # A full overwrite starts from the layout of its own rows.
+    write_curated(enriched(spark, sf001, months=[MARCH]), curated)
+    assert "night_fee" not in read_curated(spark, curated).columns
+
+
 def _files(spark, path, date):
     return read_curated(spark, path, dates=[date]).select("VendorID").inputFiles()
 

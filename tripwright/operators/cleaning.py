@@ -73,7 +73,7 @@ def clean_trips(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     named in ``keep`` (such as a source tag) pass through after the others.
     """
     typed = conform_trips(trips, keep=keep)
-    return derive_columns(typed.where(valid_trip())).select(*CLEAN_NAMES, *keep)
+    return derive_columns(typed.where(valid_trip())).select(*CLEAN_NAMES, *[F.col(f"`{k}`") for k in keep])
 
 
 def rejected_trips(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

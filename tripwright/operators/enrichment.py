@@ -50,7 +50,7 @@ def enrich_zones(
     pickup zones pass ``dropoff=False`` and skip the second join.
     """
     side = zone_roles(lookup, broadcast_max_rows)
-    out, names = clean, [F.col(c) for c in clean.columns]
+    out, names = clean, [F.col(f"`{c}`") for c in clean.columns]
     roles = [("PU", "PULocationID", pickup), ("DO", "DOLocationID", dropoff)]
     for prefix, id_col, wanted in roles:
         if not wanted:

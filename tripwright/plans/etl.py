@@ -21,6 +21,9 @@ the same outputs as one uninterrupted run.
 ``add_month`` and ``replace_month`` keep these outputs up to date as further
 deliveries come: they read the delivered file alone, and the reports are
 computed again only for the days and weeks it touches.
+
+A column that a file brings and the job doesn't know is kept: the curated
+dataset gains it, NULL for the trips of files without it. Reports stay as they are.
 """
 
 from __future__ import annotations
@@ -42,7 +45,7 @@ from tripwright.operators.reports import (
     top_zones_daily,
     weekly_revenue_vendor,
 )
-from tripwright.schema import SOURCE
+from tripwright.schema import SOURCE, TRIP_NAMES
 from tripwright.sinks.curated import curated_snapshot, read_curated, replace_delivery, write_curated, write_rejected
 from tripwright.sinks.reports import Report, refresh_reports, write_reports
 from tripwright.sinks.warehouse import WarehouseSettings, publish_reports
@@ -82,7 +85,7 @@ def _delivery(source: str) -> str:
 
 
 def _enriched(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    return enrich_zones(clean_trips(trips, keep=(SOURCE,)), lookup)
+    return enrich_zones(clean_trips(trips, keep=[c for c in trips.columns if c not in TRIP_NAMES]), lookup)
 
 
 def run_etl(
@@ -104,7 +107,7 @@ def run_etl(
     settings.validate()
     if curated_mode not in ("overwrite", "append"):
         raise ValueError(f"curated_mode must be overwrite or append, not {curated_mode!r}")
-    trips = read_drifted_trips(spark, inputs, source_column=SOURCE)
+    trips = read_drifted_trips(spark, inputs, source_column=SOURCE, unknown_columns=True)
     enriched = _enriched(trips, load_zone_file(spark, zone_path))
 
     if rejected_out:
@@ -142,7 +145,7 @@ def add_month(
     trips were added. Only this month's file is read; trips it dates in other
     months stand beside those of the other files.
     """
-    trips = read_drifted_trips(spark, {month: path}, source_column=SOURCE)
+    trips = read_drifted_trips(spark, {month: path}, source_column=SOURCE, unknown_columns=True)
     added = write_curated(_enriched(trips, load_zone_file(spark, zone_path)), curated, mode="append", work=_delivery(month))
     refresh_reports(spark, curated, reports, REPORTS)
     return added
@@ -156,7 +159,7 @@ def replace_month(
     All trips that came with the wrong file go, whatever their date, and no
     others. Running it again gives the same outputs.
     """
-    trips = read_drifted_trips(spark, {month: path}, source_column=SOURCE)
+    trips = read_drifted_trips(spark, {month: path}, source_column=SOURCE, unknown_columns=True)
     replace_delivery(_enriched(trips, load_zone_file(spark, zone_path)), curated, month, holds=[_delivery(month)])
     refresh_reports(spark, curated, reports, REPORTS)
 

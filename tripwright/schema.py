@@ -65,6 +65,10 @@ ZONE_NAMES: list[str] = [name for name, _ in ZONE_COLUMNS]
 ENRICH_NAMES: list[str] = ["PU_Borough", "PU_Zone", "DO_Borough", "DO_Zone"]
 CURATED_NAMES: list[str] = CLEAN_NAMES + ENRICH_NAMES
 
+# Names with a meaning of their own in the curated dataset, in lower case. Any
+# other column that a delivery brings is kept as it comes.
+OWN_NAMES: frozenset[str] = frozenset(n.lower() for n in [*CURATED_NAMES, SOURCE, "load"])
+
 # Vendor codes with a published name; any other code is shown as its number.
 VENDOR_NAMES: dict[int, str] = {1: "Creative", 2: "VeriFone"}
 UNKNOWN_VENDOR = "Unknown"

@@ -10,6 +10,9 @@ Writes are rebalanced on pickup_date first, so each date gets a few files of
 the advisory size (adaptive execution splits a large date across tasks)
 instead of one small file per input task and date. Rows keep the name of the
 file that delivered them, so one delivery can be replaced by another.
+
+The dataset grows columns: one that a write brings beyond the curated layout is
+added to the dataset, NULL for all rows without it. No earlier file is touched.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.operators.cleaning import rejected_trips, valid_trip
-from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA, SOURCE
+from tripwright.schema import CURATED_NAMES, CURATED_SCHEMA, OWN_NAMES, SOURCE
 from tripwright.sinks import snapshots
 from tripwright.sinks.snapshots import DATA, Part, Snapshot
 from tripwright.sources.trips import conform_trips
@@ -50,11 +53,49 @@ def _date(folder: str) -> dt.date | None:
     return None if value == _NO_DATE else dt.date.fromisoformat(value)
 
 
-def _write(rows: DataFrame, path: str, rebalance: bool = True, max_records_per_file: int | None = None) -> tuple[str, list[str]]:
-    """Writes rows to a new folder; its name and its partitions."""
-    load = f"w{uuid.uuid4().hex}"
+def _added(snapshot: Snapshot) -> list[T.StructField]:
+    """Columns of the dataset beyond the curated layout."""
+    return [T.StructField.fromJson(f) for f in snapshot.columns]
+
+
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _unchanged(column: T.StructField, known: T.StructField) -> Column:
+    """A column in the type the dataset knows it by; values which that would change are an error."""
+    value = _quoted(column.name)
+    if column.dataType == known.dataType:
+        return value.alias(known.name)
+    as_known = value.try_cast(known.dataType)
+    problem = f"column {column.name}: a value does not fit the dataset's type {known.dataType.simpleString()}"
+    same = as_known.try_cast(column.dataType).eqNullSafe(value)
+    return F.when(same, as_known).otherwise(F.raise_error(F.lit(problem)).cast(known.dataType)).alias(known.name)
+
+
+def _in_layout(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Rows in the dataset's layout; its added columns match ignoring case, further ones follow."""
+    known = {f.name.lower(): f for f in _added(snapshot)}
+    more = [_unchanged(f, known.get(f.name.lower(), f)) for f in rows.schema.fields if f.name.lower() not in OWN_NAMES]
     source = F.col(SOURCE) if SOURCE in rows.columns else F.lit(None).cast("string").alias(SOURCE)
-    df = rows.select(*CURATED_NAMES, source)
+    return rows.select(*CURATED_NAMES, source, *more)
+
+
+def _gain(snapshot: Snapshot, rows: DataFrame, path: str) -> None:
+    """Adds the new columns of written ``rows`` to a snapshot."""
+    known = {f.name.lower(): f for f in _added(snapshot)}
+    for f in rows.schema.fields:
+        if f.name.lower() in OWN_NAMES:
+            continue
+        column = T.StructField(f.name, f.dataType)
+        if known.setdefault(f.name.lower(), column) != column:
+            raise ConcurrentChangeError(f"{path}: another job added column {f.name} otherwise; run this one again")
+    snapshot.columns = [f.jsonValue() for f in known.values()]
+
+
+def _write(df: DataFrame, path: str, rebalance: bool = True, max_records_per_file: int | None = None) -> tuple[str, list[str]]:
+    """Writes rows in the dataset's layout to a new folder; its name and its partitions."""
+    load = f"w{uuid.uuid4().hex}"
     if rebalance:
         df = df.hint("rebalance", "pickup_date")
     writer = df.write.partitionBy("pickup_date")
@@ -62,7 +103,7 @@ def _write(rows: DataFrame, path: str, rebalance: bool = True, max_records_per_f
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     folder = f"{path}/{DATA}/load={load}"
     writer.parquet(folder)
-    return load, [n for n in folder_names(rows.sparkSession, folder) if n.startswith(_PREFIX)]
+    return load, [n for n in folder_names(df.sparkSession, folder) if n.startswith(_PREFIX)]
 
 
 def write_curated(
@@ -84,6 +125,10 @@ def write_curated(
     take effect once, however often it is repeated; with ``batch``, it names a
     stream, of which each batch takes effect once. ``holds`` names works that
     this write includes. A full overwrite forgets the works before it.
+
+    Columns of ``enriched`` beyond the curated layout are added to the dataset.
+    A later write fills the column of the same name, whatever its case; a value
+    that the column's type can't hold unchanged stops the write.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"curated write mode must be overwrite or append, not {mode!r}")
@@ -95,15 +140,18 @@ def write_curated(
 
     if done(before):
         return False
-    load, names = _write(enriched, path, rebalance, max_records_per_file)
+    anew = mode == "overwrite" and not dynamic
+    rows = _in_layout(enriched, Snapshot() if anew else before)
+    load, names = _write(rows, path, rebalance, max_records_per_file)
 
     def change(snapshot: Snapshot) -> bool:
         if done(snapshot):
             return False
-        if mode == "overwrite" and not dynamic:
+        if anew:
             for name in snapshot.parts:
                 snapshot.put(name, [])
-            snapshot.works = []
+            snapshot.works, snapshot.columns = [], []
+        _gain(snapshot, rows, path)
         for name in names:
             now = snapshot.parts.get(name, Part()).loads
             # Rows that another job added to a date meanwhile stay.
@@ -144,7 +192,8 @@ def read_curated(
 
     Only folders of dates inside the range are listed and read; NULL dates fall
     outside any range. ``dates`` names single dates instead, None for the NULL
-    date. ``keep`` can add the column naming each trip's delivery.
+    date. Columns that writes added come after the curated layout. ``keep`` can
+    add the column naming each trip's delivery.
     """
     path = path.rstrip("/")
     snapshot = snapshot or curated_snapshot(spark, path)
@@ -153,16 +202,20 @@ def read_curated(
         low, high = (dt.date.fromisoformat(str(d)) if d is not None else None for d in (first, last))
         known = ((n, _date(n)) for n in (snapshot.parts if names is None else names))
         names = [n for n, d in known if d is not None and (low is None or d >= low) and (high is None or d <= high)]
-    schema = T.StructType([*CURATED_SCHEMA.fields, T.StructField(SOURCE, T.StringType()), T.StructField("load", T.StringType())])
+    added = _added(snapshot)
+    schema = T.StructType(
+        [*CURATED_SCHEMA.fields, *added, T.StructField(SOURCE, T.StringType()), T.StructField("load", T.StringType())]
+    )
+    columns = [*CURATED_NAMES, *[_quoted(f.name) for f in added], *keep]
     folders = snapshot.folders(path, names)
     if not folders:
-        return spark.createDataFrame([], schema).select(*CURATED_NAMES, *keep)
+        return spark.createDataFrame([], schema).select(*columns)
     df = spark.read.schema(schema).option("basePath", f"{path}/{DATA}").parquet(*folders)
     if first is not None:
         df = df.where(F.col("pickup_date") >= F.lit(first).cast("date"))
     if last is not None:
         df = df.where(F.col("pickup_date") <= F.lit(last).cast("date"))
-    return df.select(*CURATED_NAMES, *keep)
+    return df.select(*columns)
 
 
 def curated_dates(snapshot: Snapshot, changed_since: int | None = None) -> list[dt.date | None]:
@@ -209,12 +262,13 @@ def _replace(
     path: str,
     before: Snapshot,
     dates: Sequence[str],
-    load: str,
-    names: Sequence[str],
+    rows: DataFrame,
+    rebalance: bool = True,
     packed: int = 0,
     holds: Sequence[str] = (),
 ) -> None:
-    """Publishes ``load`` in place of all that ``before`` lists for ``dates``."""
+    """Writes ``rows`` and publishes them in place of all that ``before`` lists for ``dates``."""
+    load, names = _write(rows, path, rebalance)
 
     def change(snapshot: Snapshot) -> bool:
         for name in sorted({*dates, *names}):
@@ -224,6 +278,7 @@ def _replace(
             stay = [x for x in now if x not in old] if name in dates else now
             new = [load] if name in names else []
             snapshot.put(name, [*stay, *new], packed if not stay else 0)
+        _gain(snapshot, rows, path)
         snapshot.sizes[load] = len(names)
         snapshot.works += [w for w in holds if w not in snapshot.works]
         return True
@@ -245,9 +300,9 @@ def replace_delivery(enriched: DataFrame, path: str, source: str, holds: Sequenc
     held = read_curated(spark, path, keep=[SOURCE], snapshot=before).where(wrong).select("pickup_date").distinct()
     dates = [r.pickup_date for r in held.collect()]
     others = read_curated(spark, path, dates=dates, keep=[SOURCE], snapshot=before).where(~wrong)
-    right = enriched.select(*CURATED_NAMES, F.lit(source).alias(SOURCE))
-    load, names = _write(others.unionByName(right), path)
-    _replace(spark, path, before, [_folder(d) for d in dates], load, names, holds=holds)
+    right = _in_layout(enriched.withColumn(SOURCE, F.lit(source)), before)
+    rows = others.unionByName(right, allowMissingColumns=True)
+    _replace(spark, path, before, [_folder(d) for d in dates], rows, holds=holds)
 
 
 def compact_curated(spark: SparkSession, path: str, last_closed: dt.date | str, target_bytes: int = 128 * 2**20) -> DataFrame:
@@ -283,8 +338,8 @@ def compact_curated(spark: SparkSession, path: str, last_closed: dt.date | str,
     rows = read_curated(spark, path, dates=dates, keep=[SOURCE, "_metadata"], snapshot=before)
     share = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("_files")).cast("int")
     dealt = rows.join(F.broadcast(plan), "pickup_date").repartitionById(total, F.col("_first") + share)
-    load, names = _write(dealt, path, rebalance=False)
-    _replace(spark, path, before, [_folder(d) for d in dates], load, names, packed=target_bytes)
+    packed = _in_layout(dealt.drop("_metadata", "_first", "_files"), before)
+    _replace(spark, path, before, [_folder(d) for d in dates], packed, rebalance=False, packed=target_bytes)
     return spark.createDataFrame([(d, r.files, r.needed) for d, r in zip(dates, sizes, strict=True)], report)
 
 

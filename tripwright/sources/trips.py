@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripwright.schema import REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
+from tripwright.schema import OWN_NAMES, REQUIRED_TRIP_COLUMNS, TRIP_COLUMNS
 from tripwright.sources.metadata import is_folder, parquet_files, parquet_schema, remember, remembered
 from tripwright.workspace import hadoop_fs, path_exists
 
@@ -105,6 +105,7 @@ def read_drifted_trips(
     spark: SparkSession,
     paths: Sequence[str] | Mapping[str, str],
     source_column: str | None = None,
+    unknown_columns: bool = False,
 ) -> DataFrame:
     """Read trip files with differing schemas into the target trip layout.
 
@@ -114,6 +115,10 @@ def read_drifted_trips(
     and strays included. Files of one schema share a scan, so a thousand
     files in two layouts are two scans.
 
+    With ``unknown_columns``, columns that the target layout lacks come last,
+    as they are stored, NULL for files without them. Left out are names that
+    the curated dataset derives itself, such as ``pickup_date``.
+
     All files are checked before any row is read: one ``UnusableFilesError``
     names every file that cannot be read or lacks a required column.
     """
@@ -123,27 +128,29 @@ def read_drifted_trips(
     groups: dict[str, tuple[T.StructType, list[tuple[str, str]]]] = {}
     for label, files, schema in _checked_files(spark, labelled):
         groups.setdefault(schema.json(), (schema, []))[1].extend((label, file) for file in files)
-    return reduce(
-        DataFrame.unionByName, (_scan_group(spark, schema, files, source_column) for schema, files in groups.values())
-    )
+    scans = [_scan_group(spark, schema, files, source_column, unknown_columns) for schema, files in groups.values()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=unknown_columns), scans)
 
 
 def _scan_group(
-    spark: SparkSession, schema: T.StructType, files: list[tuple[str, str]], source_column: str | None
+    spark: SparkSession, schema: T.StructType, files: list[tuple[str, str]], source_column: str | None, unknown_columns: bool
 ) -> DataFrame:
     """One scan over files of one schema, in the target layout, with their labels if asked for."""
     scan = spark.read.schema(schema).parquet(*[path for _, path in files])
+    more = [f.name for f in schema.fields if f.name.lower() not in OWN_NAMES] if unknown_columns else []
     if source_column is None:
-        return conform_trips(scan)
+        return conform_trips(scan, keep=more)
     labels = {label for label, _ in files}
     if len(labels) == 1:
-        return conform_trips(scan).withColumn(source_column, F.lit(labels.pop()))
+        return conform_trips(scan, keep=more).withColumn(source_column, F.lit(labels.pop()))
     # One row per file, never per trip.
     each = [(label, file) for label, path in files for file in (parquet_files(spark, path) if is_folder(spark, path) else [path])]
     known = spark.createDataFrame([(_reported_path(spark, file), label) for label, file in each], "_file string, _label string")
-    tagged = conform_trips(scan.select("*", F.col("_metadata.file_path").alias("_file")), keep=["_file"])
+    tagged = conform_trips(scan.select("*", F.col("_metadata.file_path").alias("_file")), keep=["_file", *more])
     label = F.coalesce("_label", F.raise_error(F.concat(F.lit("no label for file "), "_file")).cast("string"))
-    return tagged.join(F.broadcast(known), "_file", "left").select(*[n for n, _ in TRIP_COLUMNS], label.alias(source_column))
+    return tagged.join(F.broadcast(known), "_file", "left").select(
+        *[n for n, _ in TRIP_COLUMNS], *[F.col(f"`{n}`") for n in more], label.alias(source_column)
+    )
 
 
 def _reported_path(spark: SparkSession, path: str) -> str:
