@@ -24,6 +24,7 @@ from tripwright.operators import reports as R
 from tripwright.operators import sketches as K
 from tripwright.operators.cleaning import passes_rule
 from tripwright.operators.enrichment import enrich_zones
+from tripwright.operators.positions import position_values
 from tripwright.operators.release import pooled_ride_potential, public_trips
 from tripwright.plans.etl import REPORT_NAMES, REPORTS, add_month, replace_month, run_etl
 from tripwright.plans.inputs import (
@@ -465,6 +466,10 @@ def zone_flow_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return G.pagerank(clean(spark, root))
 
 
+def driver_position_value(spark: SparkSession, root: str) -> DataFrame:
+    return position_values(clean(spark, root))
+
+
 def zone_flow_components(spark: SparkSession, root: str) -> DataFrame:
     return G.connected_components(clean(spark, root), min_share=0.0001)
 
