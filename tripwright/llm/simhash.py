@@ -5,11 +5,12 @@ vote of its hashed word shingles; documents whose fingerprints differ in few
 bits are near duplicates. The search for such pairs runs on distinct
 fingerprints, so exact copies cost nothing:
 
-1. Shards. A fingerprint is cut into ``max_bits + 1`` slices. Two fingerprints
-   within ``max_bits`` differ in at most ``max_bits`` slices, so they agree on
-   at least one. Every fingerprint goes to one shard per slice, chosen by the
-   leading bits of that slice; these overlapping shards keep every pair
-   together somewhere. The number of bits grows with the data, so a shard
+1. Shards. A fingerprint is cut into more than ``max_bits`` slices. Two
+   fingerprints within ``max_bits`` differ in at most ``max_bits`` slices and
+   agree on all others. Every fingerprint goes to one shard per choice of so
+   many agreeing slices, found by their leading bits; these overlapping shards
+   keep every pair together somewhere. The number of bits grows with the data
+   and, once one slice has too few, so does the number of slices: a shard
    stays about as large at any scale.
 2. Trees. A task builds a vantage-point tree over its shard: a node splits its
    points at the median Hamming distance from a vantage point. A search
@@ -26,11 +27,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.text import set_aside
@@ -152,20 +155,33 @@ def spanning_links(points: np.ndarray, queries: np.ndarray, reach: int) -> list[
     return links
 
 
+def _shard_shape(rows: int, max_bits: int) -> tuple[int, int]:
+    """Slices to cut a fingerprint into, and the leading bits of each that choose a shard."""
+    wanted = max(0, round(math.log2(max(1, rows) / _SHARD_TARGET)))
+    for slices in range(max_bits + 1, 2 * max_bits + 2):
+        lead = math.ceil(wanted / (slices - max_bits))
+        if lead <= 64 // slices:
+            break
+    return slices, min(lead, 64 // slices)
+
+
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (``a``, ``b``) connecting all fingerprints at most ``max_bits`` apart.
 
     ``prints`` holds distinct values in a bigint column ``fingerprint``.
     """
-    slices = max_bits + 1
+    slices, lead = _shard_shape(prints.count(), max_bits)
     width = 64 // slices
-    lead = min(width, max(0, round(math.log2(max(1, prints.count()) / _SHARD_TARGET))))
+
+    def leading(k: int) -> Column:
+        return F.shiftrightunsigned(F.col("fingerprint"), k * width + width - lead).bitwiseAND((1 << lead) - 1)
+
     keys = [
         F.struct(
-            F.lit(k).alias("slice"),
-            F.shiftrightunsigned(F.col("fingerprint"), k * width + width - lead).bitwiseAND((1 << lead) - 1).alias("lead"),
+            F.lit(choice).alias("slice"),
+            reduce(Column.bitwiseOR, [F.shiftleft(leading(k), i * lead) for i, k in enumerate(agreeing)]).alias("lead"),
         )
-        for k in range(slices)
+        for choice, agreeing in enumerate(combinations(range(slices), slices - max_bits))
     ]
     placed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("shard"))
     large = (
