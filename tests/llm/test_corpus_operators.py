@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwright.llm import arc, quality_classifier, simhash
 from tripwright.llm.mixing import capped_targets, mix_sources, sainte_lague
-from tripwright.llm.substring_dedup import remove_repeats
+from tripwright.llm.substring_dedup import _digest, _judge, remove_repeats
 from tripwright.llm.token_counts import MARK, TokenCounter, UnigramVocabulary, count_tokens
 
 SCHEMA = "doc_id long, text string, source string"
@@ -51,8 +51,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(want.values()))
 
 
-@pytest.mark.parametrize("shard_rows", [50_000, 40])
-def test_search_links_all_near_fingerprints(spark, shard_rows):
+def test_shards_stay_small_at_any_size():
+    for rows in (0, 10**4, 10**7, 10**10, 10**12):
+        slices, lead = simhash._shard_shape(rows, 3)
+        assert slices * lead <= 64 and rows / 2 ** (lead * (slices - 3)) <= 2 * 4_096
+
+
+@pytest.mark.parametrize(("shard_rows", "shard_target"), [(50_000, 4_096), (40, 4_096), (50_000, 2**-10)])
+def test_search_links_all_near_fingerprints(spark, monkeypatch, shard_rows, shard_target):
+    # The tiny target gives the shards of a table four million times as large.
+    monkeypatch.setattr(simhash, "_SHARD_TARGET", shard_target)
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 2**63, 30, dtype=np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (30, 20, 2), dtype=np.uint64)
@@ -183,3 +191,10 @@ def test_repeated_passages_in_rows_that_share_or_lack_an_id(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA).repartition(5)
     got = sorted((r.doc_id or 0, r.n_removed, r.kept) for r in remove_repeats(docs).collect())
     assert got == sorted([(1, 0, first), (1, 0, second), (2, 30, own[0]), (2, 30, own[1]), (0, 30, ""), (0, 30, own[2])])
+
+
+def test_no_words_go_unless_they_equal_their_source():
+    here = [f"w{i}".encode() for i in range(50)]
+    source = [*here[:25], b"other", *here[26:]]
+    assert _judge(here, 20, [(0, 31, _digest(source, 0, 50))]) == (0, b" ".join(here))
+    assert _judge(here, 20, [(0, 6, _digest(source, 0, 25))]) == (25, b" ".join(here[25:]))

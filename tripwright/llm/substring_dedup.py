@@ -14,9 +14,9 @@ than once.
    holds each, and joined back to all their places.
 3. Compaction. Neighbouring windows that continue each other in the same first
    document, place by place, are one nonbranching path: one row, however long.
-4. Verification. A path is checked against its coordinates in the source: a run
-   of windows by their agreement place by place, a single window by a 128-bit
-   digest of the words at the source, before anything is removed.
+4. Verification. Every path is checked against its coordinates in the source:
+   a 128-bit digest of all its words there must equal that of the words here
+   before anything is removed.
 
 Repeats inside one document need no exchange. Counts and minimums combine
 before each shuffle, and joins on very common passages can be split.
@@ -28,7 +28,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -42,7 +41,7 @@ ANCHOR = 8
 # Bits of the anchor bitmap: 16 MB, whatever the size of the corpus.
 SIEVE_BITS = 1 << 27
 
-# Documents to look up single windows in that are broadcast to the texts, at most.
+# Source documents to look up passages in that are broadcast to the texts, at most.
 BROADCAST_MAX_ROWS = 200_000
 
 # Words handled at a time within a task.
@@ -159,14 +158,15 @@ def _first_in_doc(w: _Windows) -> np.ndarray:
     return first
 
 
-def _digest(words: list[bytes], start: int, window: int) -> bytes:
-    return xxhash.xxh3_128_digest(b" ".join(words[start : start + window]))
+def _digest(words: list[bytes], start: int, end: int) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words[start:end]))
 
 
 def _judge(words: list[bytes], window: int, paths: list) -> tuple[int, bytes]:
     """How many words go, and the rest joined by single spaces.
 
-    ``paths`` are (first window, windows, digest of the source or None).
+    ``paths`` are (first window, windows, digest of the words at the source). A
+    path whose words differ from its source's stays.
     """
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     w = _Windows([hashes], window)
@@ -176,7 +176,7 @@ def _judge(words: list[bytes], window: int, paths: list) -> tuple[int, bytes]:
     np.add.at(change, again + window, -1)
     for start, n, source in paths:
         end = start + n - 1 + window
-        if end <= len(words) and (source is None or bytes(source) == _digest(words, start, window)):
+        if end <= len(words) and bytes(source) == _digest(words, start, end):
             change[start] += 1
             change[end] -= 1
     gone = np.cumsum(change)[: len(words)] > 0
@@ -295,35 +295,37 @@ def _records(ids: pa.Array, done: list, **more: pa.Array) -> pa.RecordBatch:
 
 
 def _with_source_digest(paths: DataFrame, rows: DataFrame, window: int, kind: str) -> DataFrame:
-    """``paths`` plus ``digest``: the source's words where coordinates alone prove nothing.
+    """``paths`` plus ``digest``, that of all their words at the source.
 
-    Two or more windows in a row that agree with neighbouring places of one
-    source cannot do so by a chance collision of hashes. A single window can,
-    so its words at the source are digested and compared.
+    Equal hashes of windows do not prove equal words, not even many in a row:
+    two different passages whose hashes collide do so in every window around them.
     """
-    wanted = paths.where("n = 1").select("source", "source_content", "source_start").distinct()
-    starts = stored(
-        wanted.groupBy("source", "source_content").agg(F.collect_list("source_start").alias("starts")), "repeat-sources"
-    )
-    if starts.count() <= BROADCAST_MAX_ROWS:
-        starts = F.broadcast(starts)
-
-    place = ["source", "source_content", "source_start"]
+    place = ["source", "source_content", "source_start", "n"]
+    spots = F.collect_list(F.struct("source_start", "n")).alias("spots")
+    wanted = stored(paths.select(*place).distinct().groupBy("source", "source_content").agg(spots), "repeat-sources")
+    if wanted.count() <= BROADCAST_MAX_ROWS:
+        wanted = F.broadcast(wanted)
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for source, content, body, at in zip(*[batch[c] for c in ("source", "source_content", "body", "starts")], strict=True):
-                words = _words(body)
-                found += [(source, content, int(s), _digest(words, int(s), window)) for s in at]
-            yield pd.DataFrame(found, columns=[*place, "digest"])
+            for row in range(batch.num_rows):
+                words = _words(batch.column("body")[row].as_py())
+                found = [(s["source_start"], s["n"]) for s in batch.column("spots")[row].as_py()]
+                own = pa.array([row] * len(found), pa.int32())
+                yield pa.record_batch(
+                    {
+                        "source": batch.column("source").take(own),
+                        "source_content": batch.column("source_content").take(own),
+                        "source_start": pa.array([s for s, _ in found], pa.int32()),
+                        "n": pa.array([n for _, n in found], pa.int32()),
+                        "digest": pa.array([_digest(words, s, s + n - 1 + window) for s, n in found], pa.binary()),
+                    }
+                )
 
     digests = (
-        rows.join(starts, (F.col("id") == F.col("source")) & (F.col("content") == F.col("source_content")))
-        .select("source", "source_content", "body", "starts")
-        .mapInPandas(digest, f"source {kind}, source_content bigint, source_start int, digest binary")
+        rows.join(wanted, (F.col("id") == F.col("source")) & (F.col("content") == F.col("source_content")))
+        .select("source", "source_content", "body", "spots")
+        .mapInArrow(digest, f"source {kind}, source_content bigint, source_start int, n int, digest binary")
         .dropDuplicates(place)
     )
-    single = paths.where("n = 1").join(digests, place, "left").select("id", "content", "start", "n", "digest")
-    several = paths.where("n > 1").select("id", "content", "start", "n", F.lit(None).cast("binary").alias("digest"))
-    return single.unionByName(several)
+    return paths.join(digests, place).select("id", "content", "start", "n", "digest")
