@@ -41,7 +41,7 @@ ANCHOR = 8
 # Bits of the anchor bitmap: 16 MB, whatever the size of the corpus.
 SIEVE_BITS = 1 << 27
 
-# Source documents to look up passages in that are broadcast to the texts, at most.
+# Source documents to look up passages in, and digests found there, that are broadcast, at most.
 BROADCAST_MAX_ROWS = 200_000
 
 # Words handled at a time within a task.
@@ -322,10 +322,14 @@ def _with_source_digest(paths: DataFrame, rows: DataFrame, window: int, kind: st
                     }
                 )
 
-    digests = (
+    digests = stored(
         rows.join(wanted, (F.col("id") == F.col("source")) & (F.col("content") == F.col("source_content")))
         .select("source", "source_content", "body", "spots")
         .mapInArrow(digest, f"source {kind}, source_content bigint, source_start int, n int, digest binary")
-        .dropDuplicates(place)
+        .dropDuplicates(place),
+        "repeat-digests",
     )
+    # All copies of a text refer to one place, so its paths should not have to meet in one task.
+    if digests.count() <= BROADCAST_MAX_ROWS:
+        digests = F.broadcast(digests)
     return paths.join(digests, place).select("id", "content", "start", "n", "digest")
