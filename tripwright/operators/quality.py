@@ -55,8 +55,11 @@ def _every_source(counts: DataFrame, sources: Iterable[str]) -> DataFrame:
     sources = list(sources)
     if not sources:
         return counts
-    known = counts.sparkSession.createDataFrame([(s,) for s in sources], f"{SOURCE} string")
-    return known.join(counts, SOURCE, "full").fillna(0)
+    known = counts.sparkSession.range(1).select(F.explode(F.array(*[F.lit(s) for s in sources])).alias(SOURCE))
+    numbers = [c for c in counts.columns if c != SOURCE]
+    zeros = known.select(SOURCE, *[F.lit(0).cast("bigint").alias(c) for c in numbers])
+    # A second sum over a row or two per file; a join would wait for both sides.
+    return counts.unionByName(zeros).groupBy(SOURCE).agg(*[F.sum(c).alias(c) for c in numbers])
 
 
 def trip_quality_profile(converted: DataFrame, lookup: DataFrame, sources: Iterable[str] = ()) -> DataFrame:
