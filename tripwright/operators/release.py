@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions import wall_clock_micros
 from tripwright.operators.enrichment import zone_roles
-from tripwright.schema import PICKUP_TS
+from tripwright.schema import DERIVED_COLUMNS, PICKUP_TS
 
 MIN_GROUP = 5
 
@@ -56,19 +56,21 @@ def pooled_ride_potential(clean: DataFrame, lookup: DataFrame, minutes: int = 5)
     a run of pickups without a longer gap, neighbours can always be paired, so
     a run of n trips gives n / 2 pairs, rounded down, and no more exist.
     Pickups at one moment are counted first; the window sees moments, not trips.
+    Each moment adds the pairs that its trips complete in their run, so runs are
+    never gathered: most trips are a run of their own.
     """
     pair = ["PULocationID", "DOLocationID"]
-    moments = clean.distinct().groupBy(*pair, wall_clock_micros(PICKUP_TS).alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    # Derived columns follow from the others, so trips are as distinct without them.
+    trips = clean.drop(*[name for name, _ in DERIVED_COLUMNS]).distinct()
+    moments = trips.groupBy(*pair, wall_clock_micros(PICKUP_TS).alias("at")).agg(F.count(F.lit(1)).alias("n"))
     zones = zone_roles(lookup).where(~F.coalesce(F.col("Borough").isin("Unknown", "N/A"), F.lit(False)))
     for column in pair:
         moments = moments.join(zones.select(F.col("LocationID").alias("known")), F.col(column).cast("bigint") == F.col("known"), "left_semi")
     order = Window.partitionBy(*pair).orderBy("at")
     gap = F.col("at") - F.lag("at").over(order) > minutes * 60 * 1_000_000
-    runs = (
-        moments.withColumn("opens", F.coalesce(gap, F.lit(True)).cast("int"))
-        .withColumn("run", F.sum("opens").over(order))
-        .groupBy(*pair, "run")
-        .agg(F.sum("n").alias("n"), F.count("at").alias("timed"))
-    )
-    pairs = F.when(F.col("timed") > 0, F.floor(F.col("n") / 2)).otherwise(0)
-    return runs.groupBy(*pair).agg(F.sum("n").alias("trip_count"), F.sum(pairs).cast("bigint").alias("pooled_pairs"))
+    placed = moments.withColumns(
+        {"opens": F.coalesce(gap, F.lit(True)), "before": F.sum("n").over(order) - F.col("n")}
+    ).withColumn("place", F.col("before") - F.max(F.when(F.col("opens"), F.col("before"))).over(order))
+    completed = F.floor((F.col("place") + F.col("n")) / 2) - F.floor(F.col("place") / 2)
+    pairs = F.when(F.col("at").isNotNull(), completed).otherwise(0)
+    return placed.groupBy(*pair).agg(F.sum("n").alias("trip_count"), F.sum(pairs).cast("bigint").alias("pooled_pairs"))
