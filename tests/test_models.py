@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tripwright.functions import hour_start, seconds_between
+from tripwright.operators import models
 from tripwright.plans import jobs
 from tripwright.plans.inputs import clean
 
@@ -62,3 +64,30 @@ def test_kmeans_and_anomalies_cover_every_trip(spark, sf001):
     scores = jobs.fare_anomaly_scores(spark, sf001)
     assert scores.count() == n and scores.where("anomaly_score < 0 OR anomaly_score IS NULL").count() == 0
     assert scores.where("total_amount < 0 AND NOT is_anomaly").count() == 0
+
+
+@pytest.mark.parametrize("fit", ["trees"])
+def test_training_rows_are_held_in_small_parts(spark, sf001, monkeypatch, fit):
+    held = []
+
+    class Stop(Exception):
+        pass
+
+    def look(self, rows):
+        held.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise Stop
+
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(models.Pipeline, "fit", look)
+    trips = clean(spark, sf001).coalesce(1)
+    with pytest.raises(Stop):
+        models.trip_duration_regression(trips) if fit == "trees" else models.kmeans_segments(trips)
+    assert sum(held) > 1000 and max(held) < 150
+
+
+def test_small_parts_keep_every_row(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id % 10 AS x", "CAST(NULL AS DOUBLE) AS y")
+    parts = models.in_small_parts(rows, most=100)
+    assert parts.rdd.getNumPartitions() == 10
+    assert {tuple(r) for r in parts.groupBy("x", "y").count().collect()} == {(x, None, 100) for x in range(10)}
+    assert models.in_small_parts(rows, most=1000) is rows
