@@ -66,7 +66,7 @@ def test_kmeans_and_anomalies_cover_every_trip(spark, sf001):
     assert scores.where("total_amount < 0 AND NOT is_anomaly").count() == 0
 
 
-@pytest.mark.parametrize("fit", ["trees"])
+@pytest.mark.parametrize("fit", ["trees", "segments"])
 def test_training_rows_are_held_in_small_parts(spark, sf001, monkeypatch, fit):
     held = []
 
