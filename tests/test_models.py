@@ -66,7 +66,7 @@ def test_kmeans_and_anomalies_cover_every_trip(spark, sf001):
     assert scores.where("total_amount < 0 AND NOT is_anomaly").count() == 0
 
 
-@pytest.mark.parametrize("fit", ["trees", "segments"])
+@pytest.mark.parametrize("fit", ["trees", "segments", "tips"])
 def test_training_rows_are_held_in_small_parts(spark, sf001, monkeypatch, fit):
     held = []
 
@@ -80,8 +80,10 @@ def test_training_rows_are_held_in_small_parts(spark, sf001, monkeypatch, fit):
     monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
     monkeypatch.setattr(models.Pipeline, "fit", look)
     trips = clean(spark, sf001).coalesce(1)
+    train = {"trees": models.trip_duration_regression, "segments": models.kmeans_segments,
+             "tips": models.tip_given_classifier}[fit]
     with pytest.raises(Stop):
-        models.trip_duration_regression(trips) if fit == "trees" else models.kmeans_segments(trips)
+        train(trips)
     assert sum(held) > 1000 and max(held) < 150
 
 
